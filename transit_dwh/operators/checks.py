@@ -76,7 +76,7 @@ def missing_required(raw: dict[str, DataFrame]) -> DataFrame:
             ).alias("s")
         )
         frames.append(
-            stacked.select(F.lit(table).alias("table_name"), "s.column_name", F.col("s.null_rows").cast("long"))
+            stacked.select(F.lit(table).alias("table_name"), "s.column_name", F.col("s.null_rows").cast("long").alias("null_rows"))
         )
     return _union(frames)
 

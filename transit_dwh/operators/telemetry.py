@@ -121,7 +121,7 @@ def movement_fact(resolved: DataFrame, run_ts: dt.datetime, id_floor: int = 0) -
         "events_count",
         ts_literal(run_ts).alias("load_dt"),
     )
-    keyed = assign_surrogate_keys(rows, "id", ["vehicle_sk", "route_sk", "time_sk"], id_floor)
+    keyed = assign_surrogate_keys(rows, "id", ["vehicle_sk", "route_sk", "time_sk"], id_floor, ordered=False)
     return keyed.select(
         "id", "vehicle_sk", "route_sk", "time_sk", "avg_speed_kmh", "max_speed_kmh",
         "avg_passengers_estimated", "events_count", "load_dt",
