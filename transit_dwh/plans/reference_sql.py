@@ -304,3 +304,148 @@ UNION ALL SELECT route_id_nk, 'open_not_current', valid_from FROM v
   WHERE valid_to = TIMESTAMP '9999-12-31 00:00:00' AND NOT is_current
 UNION ALL SELECT route_id_nk, 'closed_current', valid_from FROM v
   WHERE valid_to <> TIMESTAMP '9999-12-31 00:00:00' AND is_current"""
+
+# Telemetry: JSON typing per field, then the first failing rule.
+MESSAGE_CTES = """
+msgs AS (
+  SELECT kafka_partition, kafka_offset, received_at, payload,
+    CASE WHEN payload IS NOT NULL AND json_valid(payload) THEN payload::JSON END AS j
+  FROM position_messages),
+typed AS (
+  SELECT *, json_type(j) AS jt, json_type(j, '$.event_id') AS t_eid, json_type(j, '$.vehicle_id') AS t_vid,
+    json_type(j, '$.event_time') AS t_et, json_type(j, '$.route_number') AS t_rn,
+    json_type(j, '$.coordinates') AS t_co, json_type(j, '$.coordinates.latitude') AS t_lat,
+    json_type(j, '$.coordinates.longitude') AS t_lon, json_type(j, '$.speed_kmh') AS t_sp,
+    json_type(j, '$.passengers_estimated') AS t_pe, json_extract_string(j, '$.event_time') AS et_s
+  FROM msgs),
+checked AS (
+  SELECT *,
+    CASE WHEN j IS NULL OR jt <> 'OBJECT' THEN 'not_json'
+      WHEN coalesce(t_eid, 'NULL') = 'NULL' OR coalesce(t_vid, 'NULL') = 'NULL' OR coalesce(t_et, 'NULL') = 'NULL'
+        THEN 'missing_field'
+      WHEN t_eid <> 'VARCHAR' OR t_vid NOT IN ('BIGINT', 'UBIGINT') OR t_et <> 'VARCHAR'
+        OR NOT regexp_full_match(et_s, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')
+        OR try_strptime(et_s, '%Y-%m-%dT%H:%M:%SZ') IS NULL
+        OR coalesce(t_rn, 'NULL') NOT IN ('NULL', 'VARCHAR')
+        OR (coalesce(t_co, 'NULL') <> 'NULL' AND (t_co <> 'OBJECT'
+            OR coalesce(t_lat, '') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            OR coalesce(t_lon, '') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')))
+        OR coalesce(t_sp, 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+        OR coalesce(t_pe, 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+        THEN 'bad_value' END AS reason
+  FROM typed),
+positions AS (
+  SELECT kafka_partition, kafka_offset, received_at, json_extract_string(j, '$.event_id') AS event_id,
+    CAST(json_extract(j, '$.vehicle_id') AS BIGINT) AS vehicle_id,
+    json_extract_string(j, '$.route_number') AS route_number,
+    strptime(et_s, '%Y-%m-%dT%H:%M:%SZ') AS event_time,
+    CAST(json_extract_string(j, '$.coordinates.latitude') AS DECIMAL(9,6)) AS latitude,
+    CAST(json_extract_string(j, '$.coordinates.longitude') AS DECIMAL(9,6)) AS longitude,
+    CAST(json_extract_string(j, '$.speed_kmh') AS DECIMAL(6,2)) AS speed_kmh,
+    CAST(json_extract_string(j, '$.passengers_estimated') AS INTEGER) AS passengers_estimated
+  FROM checked WHERE reason IS NULL),
+events AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id
+    ORDER BY received_at, kafka_partition, kafka_offset) AS rn FROM positions) WHERE rn = 1),
+windows AS (
+  SELECT vehicle_id, route_number, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+    CASE WHEN sn > 0 THEN CAST(sign(ss) * ((2 * abs(ss * 100)::HUGEINT + sn) // (2 * sn)) / 100 AS DECIMAL(6,2)) END
+      AS avg_speed_kmh,
+    max_speed_kmh,
+    CASE WHEN pn > 0 THEN CAST(sign(ps) * ((2 * abs(ps * 100)::HUGEINT + pn) // (2 * pn)) / 100 AS DECIMAL(10,2)) END
+      AS avg_passengers_estimated,
+    events_count
+  FROM (SELECT vehicle_id, route_number,
+      to_timestamp(floor(epoch(event_time) / 300) * 300)::TIMESTAMP AS window_start,
+      sum(speed_kmh) AS ss, count(speed_kmh) AS sn, max(speed_kmh) AS max_speed_kmh,
+      sum(passengers_estimated) AS ps, count(passengers_estimated) AS pn, count(*)::INT AS events_count
+    FROM events GROUP BY ALL))
+"""
+TELEMETRY = "WITH " + MESSAGE_CTES
+
+PARSE_POSITION_MESSAGES_SQL = TELEMETRY + "SELECT * FROM positions"
+MALFORMED_POSITION_MESSAGES_SQL = TELEMETRY + """
+SELECT kafka_partition, kafka_offset, received_at, payload, reason FROM checked WHERE reason IS NOT NULL"""
+POSITION_WINDOW_STATS_SQL = TELEMETRY + "SELECT * FROM windows"
+POSITION_DUPLICATE_EVENTS_SQL = TELEMETRY + """
+SELECT event_id, count(*) AS copies,
+  count(DISTINCT (vehicle_id, route_number, event_time, latitude, longitude, speed_kmh, passengers_estimated))
+    AS distinct_contents,
+  min(received_at) AS first_received, max(received_at) AS last_received
+FROM positions GROUP BY event_id HAVING count(*) >= 2"""
+POSITION_LATENESS_PROFILE_SQL = TELEMETRY + """
+, p AS (SELECT c.kafka_partition, c.kafka_offset, c.received_at, c.reason, ps.event_time
+  FROM checked c LEFT JOIN positions ps USING (kafka_partition, kafka_offset))
+SELECT date_trunc('hour', received_at) AS received_hour, count(*) AS messages,
+  count(*) FILTER (WHERE reason IS NULL) AS well_formed,
+  count(*) FILTER (WHERE reason IS NULL AND epoch_us(received_at) - epoch_us(event_time) > 600000000) AS late_messages,
+  max(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000)) FILTER (WHERE reason IS NULL)::BIGINT
+    AS max_delay_sec
+FROM p GROUP BY ALL"""
+VEHICLES_IN_SERVICE_BY_HOUR_SQL = TELEMETRY + """
+SELECT route_number, date_trunc('hour', event_time) AS event_hour, count(DISTINCT vehicle_id) AS vehicles,
+  count(*) AS events
+FROM events WHERE route_number IS NOT NULL GROUP BY ALL"""
+VEHICLE_SERVICE_SESSIONS_SQL = TELEMETRY + """
+, marked AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+    OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) >= 600000000 THEN 1 ELSE 0 END AS starts
+  FROM events WINDOW w AS (PARTITION BY vehicle_id ORDER BY event_time)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY vehicle_id ORDER BY event_time
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM marked)
+SELECT vehicle_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events_count,
+  avg(speed_kmh)::DOUBLE AS avg_speed_kmh, max(speed_kmh) AS max_speed_kmh
+FROM numbered GROUP BY vehicle_id, session_no"""
+APPROX_SPEED_EXACT_COUNTS_SQL = TELEMETRY + """
+SELECT route_number, count(*) AS events FROM events
+WHERE speed_kmh IS NOT NULL AND route_number IS NOT NULL GROUP BY ALL"""
+
+MOVEMENT = "WITH " + ",".join([CLEAN_CTES, ROUTE_CTES, DIM_CTES, KEYED_CTES, MESSAGE_CTES]) + """
+, matched AS (
+  SELECT w.*, v.vehicle_sk, v.capacity, count(d.route_sk) AS route_matches, min(d.route_sk) AS route_sk,
+    min(d.route_id_nk) AS route_id_nk
+  FROM windows w LEFT JOIN dim_vehicle v ON v.vehicle_id_nk = w.vehicle_id
+  LEFT JOIN dim_route d ON d.route_number = w.route_number AND d.valid_from <= w.window_start
+    AND w.window_start < d.valid_to
+  GROUP BY ALL),
+movement AS (SELECT * FROM matched WHERE vehicle_sk IS NOT NULL AND route_matches = 1)
+"""
+UNRESOLVED_MOVEMENT_WINDOWS_SQL = MOVEMENT + """
+SELECT vehicle_id, route_number, window_start, events_count,
+  CASE WHEN vehicle_sk IS NULL THEN 'unknown_vehicle' WHEN route_matches = 0 THEN 'no_route'
+       ELSE 'ambiguous_route' END AS reason
+FROM matched WHERE vehicle_sk IS NULL OR route_matches <> 1"""
+SPEED_BY_ROUTE_HOUR_SQL = MOVEMENT + """
+SELECT route_id_nk, hour(window_start)::INT AS hour,
+  (sum(avg_speed_kmh * events_count) / sum(events_count))::DOUBLE AS avg_speed_kmh,
+  count(*) AS windows, sum(events_count)::BIGINT AS events
+FROM movement WHERE avg_speed_kmh IS NOT NULL GROUP BY ALL"""
+VEHICLE_OCCUPANCY_SQL = MOVEMENT + """
+SELECT vehicle_id AS vehicle_id_nk, any_value(capacity) AS capacity,
+  (sum(avg_passengers_estimated * events_count) / sum(events_count))::DOUBLE AS mean_passengers,
+  CASE WHEN any_value(capacity) > 0 THEN
+    (sum(avg_passengers_estimated * events_count) / sum(events_count))::DOUBLE / any_value(capacity) END AS occupancy,
+  count(*) AS windows
+FROM movement WHERE avg_passengers_estimated IS NOT NULL GROUP BY vehicle_id"""
+SPEED_DELAY_CORRELATION_SQL = MOVEMENT + """
+, speed AS (SELECT route_id_nk, CAST(window_start AS DATE) AS date, hour(window_start) AS hour,
+    (sum(avg_speed_kmh * events_count) / sum(events_count))::DOUBLE AS speed
+  FROM movement WHERE avg_speed_kmh IS NOT NULL GROUP BY ALL),
+med AS (SELECT route_id_nk, median(ride_duration_sec)::DOUBLE AS m FROM star
+  WHERE ride_duration_sec IS NOT NULL GROUP BY ALL),
+delay AS (SELECT s.route_id_nk, CAST(start_time AS DATE) AS date, hour(start_time) AS hour,
+    avg(ride_duration_sec - m) AS delay
+  FROM star s JOIN med USING (route_id_nk) WHERE ride_duration_sec IS NOT NULL GROUP BY ALL),
+cells AS (SELECT * FROM speed JOIN delay USING (route_id_nk, date, hour))
+SELECT route_id_nk, count(*) AS cells,
+  CASE WHEN count(*) >= 2 AND var_pop(speed) > 0 AND var_pop(delay) > 0
+    THEN covar_pop(speed, delay) / sqrt(var_pop(speed) * var_pop(delay)) END AS correlation
+FROM cells GROUP BY route_id_nk
+UNION ALL
+SELECT NULL, count(*), CASE WHEN count(*) >= 2 AND var_pop(speed) > 0 AND var_pop(delay) > 0
+    THEN covar_pop(speed, delay) / sqrt(var_pop(speed) * var_pop(delay)) END
+FROM cells"""
+EXTEND_CALENDAR_WITH_WINDOWS_SQL = (
+    "WITH " + ",".join([CLEAN_CTES, MESSAGE_CTES]) + "," + _INSTANTS.format(grain="second")
+    + ", all_instants AS (SELECT ts FROM instants UNION SELECT window_start FROM windows)"
+    + _CALENDAR_SELECT + " FROM all_instants"
+)
