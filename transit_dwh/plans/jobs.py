@@ -6,13 +6,15 @@ The load writes into a fresh warehouse folder below ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 from transit_dwh.functions import messages
 from transit_dwh.operators import checks
 from transit_dwh.plans.load import published_tables, run_batch_load
-from transit_dwh.plans.model import BATCH_TABLES, REPORT_RUN_TS
+from transit_dwh.plans.model import BATCH_TABLES, REPORT_RUN_TS, TransitModel
 from transit_dwh.session import configure, scratch_path
 from transit_dwh.sources.raw import read_extract
 from transit_dwh.sources.warehouse import Warehouse
@@ -75,3 +77,59 @@ def stage_raw_extracts(spark: SparkSession, root: str) -> DataFrame:
     return checks.table_counts({name: spark.read.parquet(p) for name, p in written.items()})
 
 
+
+
+def position_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every delivered message through the ingest job; the typed position rows it wrote."""
+    from transit_dwh.sources.raw import extract_path
+    from transit_dwh.sources.messages import message_files_stream
+    from transit_dwh.streaming.positions import read_ingested, start_position_ingest
+
+    configure(spark)
+    out, ckpt = scratch_path(spark, "position-ingest"), scratch_path(spark, "position-ingest-ckpt")
+    source = message_files_stream(spark, extract_path(root, "position_messages"))
+    for q in start_position_ingest(source, out, ckpt):
+        q.awaitTermination()
+    return read_ingested(spark, out)[0]
+
+
+def vehicle_movement_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every delivered message through the window job; the final window values."""
+    from transit_dwh.sources.raw import extract_path
+    from transit_dwh.sources.messages import message_files_stream
+    from transit_dwh.streaming.positions import read_movement_windows, start_movement_stream
+
+    configure(spark)
+    out, ckpt = scratch_path(spark, "movement"), scratch_path(spark, "movement-ckpt")
+    source = message_files_stream(spark, extract_path(root, "position_messages"))
+    start_movement_stream(source, out, ckpt).awaitTermination()
+    return read_movement_windows(spark, out)
+
+
+def jdbc_warehouse_sync(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Push dimensions and facts to a relational warehouse and read the keys back in parallel.
+
+    Without ``url`` an in-process, in-memory Derby database stands in for the
+    warehouse (no server, no port). Returns per table the rows appended and
+    the rows read back through partitioned key reads.
+    """
+    from transit_dwh.sources.jdbc import append_rows, read_keys
+
+    configure(spark)
+    m = TransitModel(spark, root)
+    url = url or f"jdbc:derby:memory:transit_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
+    pushed = {
+        "dim_user": (m.dim_user.select("user_sk", "user_id_nk"), "user_sk"),
+        "fact_ride": (m.ride_fact.drop("load_dt"), "user_sk"),
+        "fact_payment": (m.payment_fact.drop("load_dt"), "user_sk"),
+    }
+    rows = []
+    for table, (df, part) in pushed.items():
+        df = df.persist()
+        appended = df.count()
+        append_rows(df, url, table, props)
+        back = read_keys(spark, url, table, [part], part, 4, props).count()
+        df.unpersist()
+        rows.append((table, appended, back))
+    return spark.createDataFrame(rows, "table_name string, rows_appended long, rows_read_back long")

@@ -449,3 +449,9 @@ EXTEND_CALENDAR_WITH_WINDOWS_SQL = (
     + ", all_instants AS (SELECT ts FROM instants UNION SELECT window_start FROM windows)"
     + _CALENDAR_SELECT + " FROM all_instants"
 )
+
+POSITION_STREAM_INGEST_SQL = PARSE_POSITION_MESSAGES_SQL
+VEHICLE_MOVEMENT_STREAM_SQL = TELEMETRY.replace(
+    "FROM positions) WHERE rn = 1)",
+    "FROM positions WHERE epoch_us(received_at) - epoch_us(event_time) <= 600000000) WHERE rn = 1)",
+) + "SELECT * FROM windows"
