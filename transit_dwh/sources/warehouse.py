@@ -45,8 +45,14 @@ MANIFEST = StructType(
     ]
 )
 
+
+def _start_date():
+    """Ride start date from the yyyyMMddHHmmss start key."""
+    return F.to_date((F.col("start_time_sk") / 1_000_000).cast("long").cast("string"), "yyyyMMdd")
+
+
 # Tables partitioned on write, by a column derived from the data.
-PARTITIONING = {"fact_ride": ("start_date", F.to_date(F.to_timestamp(F.col("start_time_sk").cast("string"), "yyyyMMddHHmmss")))}
+PARTITIONING = {"fact_ride": ("start_date", _start_date)}
 
 
 @dataclass
@@ -113,7 +119,7 @@ class Warehouse:
         out = df.select(*[f.name for f in schema.fields]) if schema else df
         if table in PARTITIONING:
             col_name, expr = PARTITIONING[table]
-            out.withColumn(col_name, expr).write.mode("errorifexists").partitionBy(col_name).parquet(path)
+            out.withColumn(col_name, expr()).write.mode("errorifexists").partitionBy(col_name).parquet(path)
         else:
             out.write.mode("errorifexists").parquet(path)
         return path
