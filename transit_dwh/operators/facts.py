@@ -23,20 +23,30 @@ ROUTE_BROADCAST_ROWS = 1_000_000
 VEHICLE_BROADCAST_ROWS = 1_000_000
 
 
-def key_rides(rides: DataFrame, dim_user: DataFrame, dim_route: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
+def key_rides(
+    rides: DataFrame,
+    dim_user: DataFrame,
+    dim_route: DataFrame,
+    dim_vehicle: DataFrame,
+    route_bound: DataFrame | None = None,
+    vehicle_bound: DataFrame | None = None,
+) -> DataFrame:
     """Clean rides with every lookup applied; unresolved keys are NULL.
 
     Output: the ride's own columns, user_sk and city, the route version's
     route_sk, route_id_nk, route_number, vehicle_type, base_fare, valid_from,
     and the vehicle's vehicle_sk, vehicle_id_nk, license_plate, capacity.
     The rider lookup is a shuffle join; a hot rider (a shared guest account)
-    is split across tasks by adaptive skew-join handling.
+    is split across tasks by adaptive skew-join handling. ``route_bound`` and
+    ``vehicle_bound`` are frames at least as large as the route and vehicle
+    dimensions, counted to prove them small enough to broadcast.
     """
     routes = broadcast_if_small(
         dim_route.select(
             "route_sk", "route_id_nk", "route_number", "vehicle_type", "base_fare", "valid_from", "valid_to"
         ),
         ROUTE_BROADCAST_ROWS,
+        route_bound,
     )
     keyed = rides.join(
         routes,
@@ -47,6 +57,7 @@ def key_rides(rides: DataFrame, dim_user: DataFrame, dim_route: DataFrame, dim_v
         keyed, dim_vehicle, "vehicle_id", "vehicle_id_nk",
         ["vehicle_sk", "vehicle_id_nk", "license_plate", "capacity"],
         broadcast_rows=VEHICLE_BROADCAST_ROWS,
+        bound=vehicle_bound,
     )
     keyed = lookup_key(keyed, dim_user, "user_id", "user_id_nk", ["user_sk", "city"])
     return keyed

@@ -11,19 +11,27 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast only after proving the side holds at most ``max_rows`` rows.
 
-    The proof is a bounded count (``limit(max_rows + 1)``), so a side that has
-    grown with the data falls back to a shuffle join instead of exhausting
-    executor memory.
+    The proof is a bounded count (``limit(max_rows + 1)``) of ``df`` or of
+    ``bound``, a cheaper frame with at least as many rows (such as the raw
+    extract a dimension is derived from, whose count Parquet answers from
+    file footers). A side that has grown with the data falls back to a
+    shuffle join instead of exhausting executor memory.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (bound if bound is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
 def lookup_key(
-    df: DataFrame, dim: DataFrame, on: str, nk_col: str, carry: list[str], broadcast_rows: int | None = None
+    df: DataFrame,
+    dim: DataFrame,
+    on: str,
+    nk_col: str,
+    carry: list[str],
+    broadcast_rows: int | None = None,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Left join that adds ``carry`` columns of the dimension row whose ``nk_col`` equals ``on``.
 
@@ -32,7 +40,7 @@ def lookup_key(
     """
     side = dim.select(F.col(nk_col).alias("_lk_nk"), *carry)
     if broadcast_rows is not None:
-        side = broadcast_if_small(side, broadcast_rows)
+        side = broadcast_if_small(side, broadcast_rows, bound)
     joined = df.join(side, F.col(on) == F.col("_lk_nk"), "left")
     return joined.drop("_lk_nk")
 

@@ -61,9 +61,7 @@ def ride_duration_stats(star: DataFrame) -> DataFrame:
 
 def revenue_per_route_version(star: DataFrame) -> DataFrame:
     """Rides, fare total and mean fare per route version, beside that version's tariff."""
-    agg = star.groupBy("route_sk").agg(
-        F.first("route_id").alias("route_id_nk"),
-        F.first("valid_from").alias("valid_from"),
+    agg = star.groupBy(F.col("route_id").alias("route_id_nk"), "valid_from").agg(
         F.first("base_fare").alias("base_fare"),
         F.count(F.lit(1)).alias("rides"),
         F.sum("fare_amount").alias("_sum"),
@@ -130,7 +128,7 @@ def peak_offpeak_demand(star: DataFrame, peak_hours=PEAK_HOURS) -> DataFrame:
 
 def vehicle_daily_rides(star: DataFrame) -> DataFrame:
     return (
-        star.where(F.col("vehicle_sk").isNotNull())
+        star.where(F.col("vehicle_id").isNotNull())
         .groupBy("vehicle_id", F.to_date("start_time").alias("ride_date"))
         .agg(F.count(F.lit(1)).alias("rides"), F.count_distinct("user_id").alias("riders"), _fare_total())
     )

@@ -47,11 +47,14 @@ def scd2_apply_series(
     applied_through: dt.datetime | None = None,
     key_floor: int = 0,
     validate: bool = True,
+    with_keys: bool = True,
 ) -> Scd2Result:
     """Apply snapshots (one row per key and time) in time order to a stored dimension.
 
     ``applied_through`` skips snapshots already applied, so re-running a series
-    adds nothing. With ``validate``, a change whose time is not after the
+    adds nothing. Without ``with_keys`` new versions carry no surrogate key
+    (for analyses that identify a version by key and valid_from). With
+    ``validate``, a change whose time is not after the
     valid_from of the version it closes raises :class:`HistoryOrderError`
     (checked with one small action, only when a stored dimension is given).
     """
@@ -124,7 +127,10 @@ def scd2_apply_series(
         floor_value = max(int(dim.agg(F.max(sk_col)).first()[0] or 0), key_floor)
     else:
         floor_value = key_floor
-    opened = assign_surrogate_keys(opened, sk_col, [nk_col, "valid_from"], floor_value)
+    if with_keys:
+        opened = assign_surrogate_keys(opened, sk_col, [nk_col, "valid_from"], floor_value)
+    else:
+        opened = opened.withColumn(sk_col, F.lit(None).cast("long"))
 
     cols = [sk_col, nk_col, *tracked, "valid_from", "valid_to", "is_current"]
     parts = [kept.select(*cols), opened.select(*cols)]

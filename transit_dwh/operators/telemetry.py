@@ -59,7 +59,13 @@ def window_stats(events: DataFrame) -> DataFrame:
     return finish_window_measures(window_measures(grouped))
 
 
-def resolve_windows(windows: DataFrame, dim_vehicle: DataFrame, dim_route: DataFrame) -> DataFrame:
+def resolve_windows(
+    windows: DataFrame,
+    dim_vehicle: DataFrame,
+    dim_route: DataFrame,
+    route_bound: DataFrame | None = None,
+    vehicle_bound: DataFrame | None = None,
+) -> DataFrame:
     """Windows with vehicle_sk, the number of matching route versions and the match.
 
     A route version matches when its route_number equals the window's exactly
@@ -72,6 +78,7 @@ def resolve_windows(windows: DataFrame, dim_vehicle: DataFrame, dim_route: DataF
             F.col("route_number").alias("_rn"), "route_sk", "route_id_nk", "valid_from", "valid_to"
         ),
         ROUTE_BROADCAST_ROWS,
+        route_bound,
     )
     cond = (
         (F.col("route_number") == F.col("_rn"))
@@ -88,7 +95,9 @@ def resolve_windows(windows: DataFrame, dim_vehicle: DataFrame, dim_route: DataF
         F.min("route_id_nk").alias("route_id_nk"),
     )
     vehicles = broadcast_if_small(
-        dim_vehicle.select(F.col("vehicle_id_nk").alias("_vid"), "vehicle_sk", "capacity"), VEHICLE_BROADCAST_ROWS
+        dim_vehicle.select(F.col("vehicle_id_nk").alias("_vid"), "vehicle_sk", "capacity"),
+        VEHICLE_BROADCAST_ROWS,
+        vehicle_bound,
     )
     return per_window.join(vehicles, F.col("vehicle_id") == F.col("_vid"), "left").drop("_vid")
 

@@ -12,6 +12,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transit_dwh.functions import messages
 from transit_dwh.operators import calendar, clean, dimensions, facts, scd, telemetry
@@ -91,10 +92,45 @@ class TransitModel:
     def dim_route(self) -> DataFrame:
         return self.route_history.dimension
 
+    # Lookups for analyses: the same members and versions as the dimensions,
+    # marked by natural key instead of a surrogate key, so analysis plans
+    # skip key assignment entirely.
+    @cached_property
+    def user_lookup(self) -> DataFrame:
+        return self.riders.select(
+            F.col("user_id").alias("user_sk"), F.col("user_id").alias("user_id_nk"), "city"
+        )
+
+    @cached_property
+    def route_lookup(self) -> DataFrame:
+        versions = scd.scd2_apply_series(self.route_snapshots, with_keys=False).dimension
+        return versions.withColumn("route_sk", F.col("route_id_nk"))
+
+    @cached_property
+    def vehicle_lookup(self) -> DataFrame:
+        return self.vehicles.select(
+            F.col("vehicle_id").alias("vehicle_sk"), F.col("vehicle_id").alias("vehicle_id_nk"),
+            "license_plate", "capacity",
+        )
+
+    @cached_property
+    def bounds(self) -> dict[str, DataFrame]:
+        """Raw extracts whose row counts bound the small dimensions (footer-only counts)."""
+        return {"route": self.raw("route_snapshots"), "vehicle": self.raw("vehicles")}
+
     # facts
     @cached_property
     def keyed_rides(self) -> DataFrame:
-        return facts.key_rides(self.rides, self.dim_user, self.dim_route, self.dim_vehicle)
+        return facts.key_rides(
+            self.rides, self.dim_user, self.dim_route, self.dim_vehicle, self.bounds["route"], self.bounds["vehicle"]
+        )
+
+    @cached_property
+    def looked_up_rides(self) -> DataFrame:
+        return facts.key_rides(
+            self.rides, self.user_lookup, self.route_lookup, self.vehicle_lookup,
+            self.bounds["route"], self.bounds["vehicle"],
+        )
 
     @cached_property
     def ride_fact(self) -> DataFrame:
@@ -106,7 +142,7 @@ class TransitModel:
 
     @cached_property
     def star(self) -> DataFrame:
-        return facts.ride_star(self.keyed_rides)
+        return facts.ride_star(self.looked_up_rides)
 
     @cached_property
     def keyed_payments(self) -> DataFrame:
@@ -117,11 +153,11 @@ class TransitModel:
         return facts.payment_fact(self.keyed_payments, self.run_ts)
 
     @cached_property
-    def paid_rows(self) -> DataFrame:
-        """Payment fact rows with the payment time kept (for daily money reports)."""
-        return self.payment_fact.join(
-            self.payments.select("payment_id", "created_at").withColumnRenamed("payment_id", "payment_id_nk"),
-            "payment_id_nk",
+    def payment_rows(self) -> DataFrame:
+        """Payment fact rows for analyses (payer known), with the payment time kept."""
+        keyed = facts.key_payments(self.payments, self.user_lookup)
+        return facts.payment_fact(keyed, self.run_ts).join(
+            self.payments.select(F.col("payment_id").alias("payment_id_nk"), "created_at"), "payment_id_nk"
         )
 
     @cached_property
@@ -151,12 +187,20 @@ class TransitModel:
 
     @cached_property
     def resolved_windows(self) -> DataFrame:
-        return telemetry.resolve_windows(self.windows, self.dim_vehicle, self.dim_route)
+        return telemetry.resolve_windows(
+            self.windows, self.dim_vehicle, self.dim_route, self.bounds["route"], self.bounds["vehicle"]
+        )
+
+    @cached_property
+    def looked_up_windows(self) -> DataFrame:
+        return telemetry.resolve_windows(
+            self.windows, self.vehicle_lookup, self.route_lookup, self.bounds["route"], self.bounds["vehicle"]
+        )
 
     @cached_property
     def movement(self) -> DataFrame:
         """Resolved windows with natural keys (for the telemetry marts)."""
-        return telemetry.resolved_only(self.resolved_windows)
+        return telemetry.resolved_only(self.looked_up_windows)
 
     @cached_property
     def movement_fact(self) -> DataFrame:

@@ -190,7 +190,7 @@ def revenue_per_route_version(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return marts.payment_breakdown(_model(spark, root).payment_fact)
+    return marts.payment_breakdown(_model(spark, root).payment_rows)
 
 
 def city_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -219,17 +219,17 @@ def ride_fare_deviations(spark: SparkSession, root: str) -> DataFrame:
 
 def fare_collection_by_day(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return marts.fare_collection_by_day(m.star, m.paid_rows)
+    return marts.fare_collection_by_day(m.star, m.payment_rows)
 
 
 def riders_with_unpaid_rides(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return marts.riders_with_unpaid_rides(m.star, m.payment_fact)
+    return marts.riders_with_unpaid_rides(m.star, m.payment_rows)
 
 
 def payment_amount_mismatches(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return marts.payment_amount_mismatches(m.star, m.payment_fact)
+    return marts.payment_amount_mismatches(m.star, m.payment_rows)
 
 
 def approx_distinct_riders_by_route_day(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +264,7 @@ def domain_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def ride_payment_mismatches(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return checks.ride_payment_mismatches(m.ride_fact.select(F.col("ride_id_nk").alias("ride_id")), m.payment_fact)
+    return checks.ride_payment_mismatches(m.star.select("ride_id"), m.payment_rows)
 
 
 def route_history_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -285,11 +285,11 @@ def warehouse_table_counts(spark: SparkSession, root: str) -> DataFrame:
     return checks.table_counts(
         {
             "dim_datetime": m.calendar,
-            "dim_user": m.dim_user,
-            "dim_route": m.dim_route,
-            "dim_vehicle": m.dim_vehicle,
-            "fact_ride": m.ride_fact,
-            "fact_payment": m.payment_fact,
+            "dim_user": m.user_lookup,
+            "dim_route": m.route_lookup,
+            "dim_vehicle": m.vehicle_lookup,
+            "fact_ride": m.star,
+            "fact_payment": m.payment_rows,
         }
     )
 
