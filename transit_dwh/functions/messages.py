@@ -25,6 +25,19 @@ POSITION_FIELDS = [
 ]
 
 
+FIELD_PATHS = {
+    "event_id": "$.event_id",
+    "vehicle_id": "$.vehicle_id",
+    "route_number": "$.route_number",
+    "event_time": "$.event_time",
+    "coordinates": "$.coordinates",
+    "latitude": "$.coordinates.latitude",
+    "longitude": "$.coordinates.longitude",
+    "speed_kmh": "$.speed_kmh",
+    "passengers_estimated": "$.passengers_estimated",
+}
+
+
 def typed_messages(raw: DataFrame) -> DataFrame:
     """Raw messages with typed fields and ``reason`` (NULL when well formed).
 
@@ -32,74 +45,74 @@ def typed_messages(raw: DataFrame) -> DataFrame:
     not an object), 'missing_field' (event_id, vehicle_id or event_time absent
     or null), 'bad_value' (a field of the wrong type, an event_time in another
     form, or a number that does not fit its column).
+
+    Each payload is parsed once; each field's JSON type and typed value are
+    computed once in their own projection, and the rules read those columns.
     """
-    v = raw.select(
+    parsed = raw.select(
         "kafka_partition", "kafka_offset", "received_at", "payload",
         F.expr("try_parse_json(payload)").alias("_v"),
     )
-
-    def kind(path: str) -> Column:
-        return F.expr(f"schema_of_variant(variant_get(_v, '{path}'))")
+    kinds = [F.expr(f"schema_of_variant(variant_get(_v, '{p}'))").alias(f"_k_{n}") for n, p in FIELD_PATHS.items()]
 
     def get(path: str, dtype: str) -> Column:
         return F.expr(f"try_variant_get(_v, '{path}', '{dtype}')")
 
-    def absent(path: str) -> Column:
-        k = kind(path)
-        return k.isNull() | (k == "VOID")
+    event_time_text = get("$.event_time", "string")
+    fields = parsed.select(
+        "kafka_partition", "kafka_offset", "received_at", "payload",
+        F.expr("schema_of_variant(_v)").alias("_k_root"),
+        *kinds,
+        get("$.event_id", "string").alias("event_id"),
+        get("$.vehicle_id", "bigint").alias("vehicle_id"),
+        get("$.route_number", "string").alias("route_number"),
+        event_time_text.alias("_event_time_text"),
+        F.try_to_timestamp(event_time_text, F.lit(EVENT_TIME_FORMAT)).alias("event_time"),
+        get("$.coordinates.latitude", "decimal(9,6)").alias("latitude"),
+        get("$.coordinates.longitude", "decimal(9,6)").alias("longitude"),
+        get("$.speed_kmh", "decimal(6,2)").alias("speed_kmh"),
+        get("$.passengers_estimated", "int").alias("passengers_estimated"),
+    )
+
+    def kind(name: str) -> Column:
+        return F.col(f"_k_{name}")
 
-    def is_int(path: str) -> Column:
-        return kind(path).isin(*INTEGER_TYPES)
+    def absent(name: str) -> Column:
+        return kind(name).isNull() | (kind(name) == "VOID")
 
-    def is_number(path: str) -> Column:
-        k = kind(path)
-        return k.isin(*INTEGER_TYPES, "FLOAT", "DOUBLE") | k.startswith("DECIMAL")
+    def is_int(name: str) -> Column:
+        return kind(name).isin(*INTEGER_TYPES)
 
-    root_kind = F.expr("schema_of_variant(_v)")
-    not_json = F.col("_v").isNull() | ~root_kind.startswith("OBJECT")
-    missing = absent("$.event_id") | absent("$.vehicle_id") | absent("$.event_time")
+    def is_number(name: str) -> Column:
+        return kind(name).isin(*INTEGER_TYPES, "FLOAT", "DOUBLE") | kind(name).startswith("DECIMAL")
 
-    event_time_text = get("$.event_time", "string")
-    event_time = F.try_to_timestamp(event_time_text, F.lit(EVENT_TIME_FORMAT))
-    latitude = get("$.coordinates.latitude", "decimal(9,6)")
-    longitude = get("$.coordinates.longitude", "decimal(9,6)")
-    speed = get("$.speed_kmh", "decimal(6,2)")
-    passengers = get("$.passengers_estimated", "int")
-
-    coords_ok = absent("$.coordinates") | (
-        kind("$.coordinates").startswith("OBJECT")
-        & is_number("$.coordinates.latitude")
-        & is_number("$.coordinates.longitude")
-        & latitude.isNotNull()
-        & longitude.isNotNull()
+    not_json = F.col("_k_root").isNull() | ~F.col("_k_root").startswith("OBJECT")
+    missing = absent("event_id") | absent("vehicle_id") | absent("event_time")
+    coords_ok = absent("coordinates") | (
+        kind("coordinates").startswith("OBJECT")
+        & is_number("latitude")
+        & is_number("longitude")
+        & F.col("latitude").isNotNull()
+        & F.col("longitude").isNotNull()
     )
     good = (
-        (kind("$.event_id") == "STRING")
-        & is_int("$.vehicle_id")
-        & (kind("$.event_time") == "STRING")
-        & event_time_text.rlike(EVENT_TIME_PATTERN)
-        & event_time.isNotNull()
-        & (absent("$.route_number") | (kind("$.route_number") == "STRING"))
+        (kind("event_id") == "STRING")
+        & is_int("vehicle_id")
+        & (kind("event_time") == "STRING")
+        & F.col("_event_time_text").rlike(EVENT_TIME_PATTERN)
+        & F.col("event_time").isNotNull()
+        & (absent("route_number") | (kind("route_number") == "STRING"))
         & coords_ok
-        & (absent("$.speed_kmh") | (is_number("$.speed_kmh") & speed.isNotNull()))
-        & (absent("$.passengers_estimated") | (is_int("$.passengers_estimated") & passengers.isNotNull()))
+        & (absent("speed_kmh") | (is_number("speed_kmh") & F.col("speed_kmh").isNotNull()))
+        & (absent("passengers_estimated") | (is_int("passengers_estimated") & F.col("passengers_estimated").isNotNull()))
     )
     reason = (
         F.when(not_json, F.lit("not_json"))
         .when(missing, F.lit("missing_field"))
         .when(~F.coalesce(good, F.lit(False)), F.lit("bad_value"))
     )
-    return v.select(
-        "kafka_partition", "kafka_offset", "received_at", "payload",
-        get("$.event_id", "string").alias("event_id"),
-        get("$.vehicle_id", "bigint").alias("vehicle_id"),
-        get("$.route_number", "string").alias("route_number"),
-        event_time.alias("event_time"),
-        latitude.alias("latitude"),
-        longitude.alias("longitude"),
-        speed.alias("speed_kmh"),
-        passengers.alias("passengers_estimated"),
-        reason.alias("reason"),
+    return fields.select(
+        "kafka_partition", "kafka_offset", "received_at", "payload", *POSITION_FIELDS, reason.alias("reason")
     )
 
 
