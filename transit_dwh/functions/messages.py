@@ -111,9 +111,13 @@ def typed_messages(raw: DataFrame) -> DataFrame:
         .when(missing, F.lit("missing_field"))
         .when(~F.coalesce(good, F.lit(False)), F.lit("bad_value"))
     )
-    return fields.select(
+    typed = F.struct(
         "kafka_partition", "kafka_offset", "received_at", "payload", *POSITION_FIELDS, reason.alias("reason")
     )
+    # A one-row generator per message: filters on ``reason`` stay above it, so
+    # the optimizer cannot push them down and re-inline the parse into every
+    # type check.
+    return fields.select(F.inline(F.array(typed)))
 
 
 def well_formed(typed: DataFrame) -> DataFrame:
