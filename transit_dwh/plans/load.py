@@ -62,7 +62,7 @@ def run_batch_load(
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     model = TransitModel(spark, raw_root, run_ts)
     wh = Warehouse(spark, warehouse_root, QUARANTINE_SCHEMAS)
-    prev = wh.init_schema(run_ts)
+    prev = wh.init_schema(run_ts, write_empty=False)
     run_id = prev.run_id + 1
     marks = dict(prev.marks)
     paths: dict[str, list[str]] = {}

@@ -135,11 +135,17 @@ class Warehouse:
         df = df.select("run_id", ts_literal(run_ts).alias("run_ts"), "table_name", "paths", "marks")
         df.coalesce(1).write.mode("append").parquet(self.manifest_path)
 
-    def init_schema(self, run_ts: dt.datetime) -> Published:
-        """Create the declared tables, empty, unless the warehouse already exists."""
+    def init_schema(self, run_ts: dt.datetime, write_empty: bool = True) -> Published:
+        """Create the declared tables, empty, unless the warehouse already exists.
+
+        Without ``write_empty`` nothing is written: the result describes an
+        empty warehouse (run 0, no folders) for a first load to build on.
+        """
         pub = self.latest()
         if pub is not None:
             return pub
+        if not write_empty:
+            return Published(run_id=0, run_ts=None, paths={name: [] for name in WAREHOUSE_SCHEMAS})
         paths = {}
         for name, schema in WAREHOUSE_SCHEMAS.items():
             empty = self.spark.createDataFrame([], schema)
