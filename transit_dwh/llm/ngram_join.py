@@ -6,10 +6,13 @@ partial counts are summed:
 
 1. Summed per document, they tell how many n-grams it shares with any other.
    Who shares fewer than the threshold asks for has no partner and leaves.
-2. The rest are few. They are gathered into families by the rare ends of their
-   n-gram sets (two sets that reach the threshold share one of their rarest
-   n-grams), and summed per pair of a family the partial overlaps give the exact
-   similarity.
+2. The rest are few. Two sets that reach the threshold share one of their rarest
+   n-grams, so only sets that meet in such an n-gram are compared. Summed per
+   pair, the partial overlaps give the exact similarity.
+
+An n-gram in which few sets meet yields its pairs. Where many meet, as in large
+groups of near copies, the sets are gathered into families and compared block by
+block, and only a star of links per linked group leaves a task.
 
 Documents with equal sets are one set throughout, so that copies cost nothing.
 """
@@ -22,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transit_dwh.llm.bloom import build_bloom
 from transit_dwh.llm.components import connected_components
 from transit_dwh.llm.store import stored
 from transit_dwh.llm.words import Words, mix, sequences, whole_sequence, word_slices
@@ -30,6 +34,8 @@ from transit_dwh.llm.words import Words, mix, sequences, whole_sequence, word_sl
 FRAGMENT_NGRAMS = 4_000_000
 # Sets compared with one another in one task; larger families go block by block.
 BLOCK_SETS = 512
+# Up to so many sets that meet in an n-gram are paired one by one.
+PAIRED_SETS = 64
 # So many of the most frequent n-grams are moved to the end of the global order.
 FREQUENT_NGRAMS = 1 << 16
 # Width of the fragments in which the overlaps of a block are counted.
@@ -170,12 +176,12 @@ def _frequent(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _rare_ends(sets: DataFrame, percent: int) -> DataFrame:
-    """(gram, set_id): the rarest n-grams of each set, enough to meet any partner."""
+    """(gram, set_id, size): the rarest n-grams of each set, enough to meet any partner."""
     frequent, often = _frequent(sets)
 
     def prefix(batches):
         for batch in batches:
-            ids, ends = [], []
+            ids, ends, sizes = [], [], []
             for set_id, grams in zip(batch.column(0).to_pylist(), _array(batch.column(1), np.int64)):
                 weight = np.zeros(len(grams), np.int64)
                 if len(frequent):
@@ -184,10 +190,12 @@ def _rare_ends(sets: DataFrame, percent: int) -> DataFrame:
                 needed = -(-percent * len(grams) // 100)
                 ends.append(grams[np.lexsort((grams, weight))[: len(grams) - needed + 1]])
                 ids.append(np.full(len(ends[-1]), set_id))
+                sizes.append(np.full(len(ends[-1]), len(grams)))
             if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ends)), pa.array(np.concatenate(ids))], ["gram", "set_id"])
+                columns = [pa.array(np.concatenate(c), pa.int64()) for c in (ends, ids, sizes)]
+                yield pa.RecordBatch.from_arrays(columns, ["gram", "set_id", "size"])
 
-    return sets.select("set_id", "grams").mapInArrow(prefix, "gram bigint, set_id bigint")
+    return sets.select("set_id", "grams").mapInArrow(prefix, "gram bigint, set_id bigint, size bigint")
 
 
 def _links(percent: int):
@@ -230,6 +238,48 @@ def _links(percent: int):
     return compare
 
 
+def _small_meetings(ends: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Distinct pairs of sets that meet in an n-gram of few sets.
+
+    N-grams in which the same sets meet yield their pairs once.
+    """
+    once = meetings.where(F.col("n") <= PAIRED_SETS).groupBy("n", "who").agg(F.min("gram").alias("gram"))
+    met = ends.join(once, "gram").select("gram", "set_id", "size")
+    other = met.withColumnsRenamed({"set_id": "b", "size": "b_size"})
+    return met.withColumnsRenamed({"set_id": "a", "size": "a_size"}).join(other, "gram").where("a < b")
+
+
+def _pair_links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the threshold."""
+
+    def verify(batches):
+        for batch in batches:
+            linked = []
+            for first, second in zip(_array(batch.column(2), np.uint64), _array(batch.column(3), np.uint64)):
+                both = len(np.intersect1d(first, second, assume_unique=True))
+                linked.append(100 * both >= percent * (len(first) + len(second) - both))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    left = sets.withColumnsRenamed({"set_id": "a", "grams": "a_grams"})
+    right = sets.withColumnsRenamed({"set_id": "b", "grams": "b_grams"})
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "a_grams", "b_grams").mapInArrow(verify, "a bigint, b bigint")
+
+
+def _block_links(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Links within families (node, component), each cut into blocks of BLOCK_SETS."""
+    sized = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    grouped = (
+        sets.join(families, F.col("set_id") == F.col("node")).join(sized, "component")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+        .select(
+            F.col("component").alias("family"), F.least(block, "other").alias("low"),
+            F.greatest(block, "other").alias("high"), "set_id", "grams",
+        )
+    )
+    return grouped.groupBy("family", "low", "high").applyInArrow(_links(percent), "a bigint, b bigint")
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -248,33 +298,29 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         .groupBy("fragment").applyInArrow(_unshared, "slice bigint, sets binary, sizes binary, unshared binary")
         .groupBy("slice").applyInArrow(_partnered(percent), "set_id bigint").distinct()
     )
-    chosen = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(partnered, "set_id")
-    chosen = docs.join(chosen, "doc_id").select("set_id", "text")
+    chosen = stored(members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(partnered, "set_id"), "partnered")
 
-    def keep_sets(batches):
+    def take_sets(batches):
         for batch in batches:
             for at, to, w in word_slices(batch.column(1), fold_case=True):
                 grams, counts = ngram_sets(w, size)
                 sets = [x.tobytes() for x in np.split(grams, np.cumsum(counts)[:-1])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, to - at), pa.array(sets, pa.binary())], ["set_id", "grams"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, to - at), pa.array(sets, pa.binary())], ["doc_id", "grams"])
+
+    # The filter spares the texts of all other documents a shuffle.
+    wanted = build_bloom(chosen.select("doc_id"), chosen.count())
+    taken = docs.where(wanted.may_hold(F.col("doc_id"))).mapInArrow(take_sets, "doc_id bigint, grams binary")
+    sets = stored(taken.join(chosen, "doc_id").select("set_id", "grams"), "partnered-sets")
 
-    sets = stored(chosen.mapInArrow(keep_sets, "set_id bigint, grams binary"), "partnered-sets")
     ends = stored(_rare_ends(sets, percent), "rare-ends")
-    hubs = ends.groupBy("gram").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    families = connected_components(ends.join(hubs, "gram").select("set_id", "hub"))
-    sized = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    bundles = sets.count() // BLOCK_SETS + 1
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    grouped = (
-        sets.join(families, F.col("set_id") == F.col("node")).join(sized, "component")
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-        .select(
-            F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(bundles))).alias("task"),
-            F.least(block, "other").alias("low"), F.greatest(block, "other").alias("high"),
-            (F.col("blocks") > 1).alias("large"), F.col("component").alias("family"), "set_id", "grams",
-        )
-    )
-    links = grouped.groupBy("task", "low", "high", "large").applyInArrow(_links(percent), "a bigint, b bigint")
+    who = F.sum(F.xxhash64("set_id").cast("decimal(38,0)"))
+    meetings = ends.groupBy("gram").agg(F.count("*").alias("n"), F.min("set_id").alias("hub"), who.alias("who")).where("n > 1")
+    meetings = stored(meetings, "meetings")
+    alike = F.least("a_size", "b_size") * 100 >= percent * F.greatest("a_size", "b_size")
+    pairs = _small_meetings(ends, meetings).where(alike).select("a", "b").distinct()
+    families = connected_components(ends.join(meetings.where(F.col("n") > PAIRED_SETS), "gram").select("set_id", "hub"))
+    links = _pair_links(sets, pairs, percent).union(_block_links(sets, families, percent))
+
     groups = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "linked"})
     placed = members.join(groups, "set_id", "left").withColumn("linked", F.coalesce("linked", "set_id"))
     least = placed.where("linked is not null").groupBy("linked").agg(F.min("doc_id").alias("component_id"))

@@ -14,10 +14,9 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transit_dwh.llm.bloom import Bloom, build_bloom
 from transit_dwh.llm.store import stored
 
-HASHES = 4
-BITS_PER_KEY = 10
 # Up to so many listed hosts a cascade is sent to every task (1.25 bytes each);
 # longer lists are joined.
 MOST_LISTED = 50_000_000
@@ -44,50 +43,22 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"://[^/?#]*([^?#]*)", 1)
 
 
-def _places(key: Column, level: int, words: int) -> list[Column]:
-    """The bits of a key in the filter of a level."""
-    return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(n)), F.lit(words * 64)) for n in range(HASHES)]
-
-
-def _build(keys: DataFrame, level: int, count: int) -> tuple[DataFrame, int]:
-    """One row with a filter of the keys as an array of 64-bit words."""
-    words = count * BITS_PER_KEY // 64 + 1
-    bits = (
-        keys.select(F.explode(F.array(*_places(F.col("host"), level, words))).alias("place"))
-        .select(F.floor(F.col("place") / 64).alias("word"), F.expr("shiftleft(1L, cast(place % 64 as int))").alias("bit"))
-        .groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    )
-    every = keys.sparkSession.range(words).join(bits, F.col("id") == F.col("word"), "left")
-    ordered = F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("bigint")).alias("bits"))))
-    return stored(every.agg(ordered.getField("bits").alias("filter")), f"filter-{level}"), words
-
-
-def _knows(filter_: tuple[DataFrame, int], level: int, key: Column) -> Column:
-    table, words = filter_
-    held = table.scalar()
-    known = F.lit(True)
-    for place in _places(key, level, words):
-        word = F.element_at(held, (F.floor(place / 64) + 1).cast("int"))
-        known = known & (F.getbit(word, (place % 64).cast("int")) == 1)
-    return known
-
-
-def build_cascade(listed: DataFrame, others: DataFrame) -> list[tuple[DataFrame, int]]:
+def build_cascade(listed: DataFrame, others: DataFrame) -> list[Bloom]:
     """Filters that tell listed from other hosts. Both frames have one column host."""
     levels, encoded, tested = [], listed, others
     while (count := encoded.count()) or not levels:
         level = len(levels)
-        levels.append(_build(encoded, level, count))
-        mistaken = stored(tested.where(_knows(levels[-1], level, F.col("host"))), f"mistaken-{level}")
+        levels.append(build_bloom(encoded, count, level))
+        mistaken = stored(tested.where(levels[-1].may_hold(F.col("host"))), f"mistaken-{level}")
         encoded, tested = mistaken, encoded
     return levels
 
 
-def is_listed(levels: list[tuple[DataFrame, int]], key: Column) -> Column:
+def is_listed(levels: list[Bloom], key: Column) -> Column:
     """Exact for every key that the cascade was built over."""
     answer = F.lit(len(levels) % 2 == 1)
     for level in reversed(range(len(levels))):
-        answer = F.when(_knows(levels[level], level, key), answer).otherwise(F.lit(level % 2 == 1))
+        answer = F.when(levels[level].may_hold(key), answer).otherwise(F.lit(level % 2 == 1))
     return answer
 
 
