@@ -31,7 +31,7 @@ from transit_dwh.llm.store import stored
 from transit_dwh.llm.words import Words, mix, sequences, whole_sequence, word_slices
 
 # N-grams that a fragment holds on average; 8 bytes each.
-FRAGMENT_NGRAMS = 4_000_000
+FRAGMENT_NGRAMS = 1_500_000
 # Sets compared with one another in one task; larger families go block by block.
 BLOCK_SETS = 512
 # Up to so many sets that meet in an n-gram are paired one by one.
