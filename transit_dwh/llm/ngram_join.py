@@ -92,6 +92,8 @@ def _scatter(docs: DataFrame, size: int, fragments: int) -> DataFrame:
 
     An n-gram that several sets of a slice hold is known to be shared; it travels
     once and without an owner, so a frequent one meets one row per slice at most.
+    `held` counts the n-grams per set, first those without an owner. Only the
+    slice's first row carries the sets' fingerprints and sizes.
     """
 
     def cut(batches):
@@ -99,9 +101,9 @@ def _scatter(docs: DataFrame, size: int, fragments: int) -> DataFrame:
         for batch in batches:
             for _, _, w in word_slices(batch.column(0), fold_case=True):
                 grams, counts = ngram_sets(w, size)
-                ids, first = np.unique(_set_ids(grams, counts), return_index=True)
+                ids, ends = _set_ids(grams, counts), np.cumsum(counts)
+                first = np.unique(ids, return_index=True)[1]
                 first = first[counts[first] > 0]
-                ids, ends = _set_ids(grams, counts)[first], np.cumsum(counts)
                 if not len(first):
                     continue
                 grams = np.concatenate([grams[ends[i] - counts[i] : ends[i]] for i in first])
@@ -115,13 +117,15 @@ def _scatter(docs: DataFrame, size: int, fragments: int) -> DataFrame:
                 grams, owner = grams[fresh], np.where(alone, owner, 0)[fresh]
                 fragment = ((grams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
                 cuts = np.searchsorted(fragment, np.arange(fragments + 1, dtype=np.uint64))
-                rows = []
+                rows, about = [], (ids[first].tobytes(), counts[first].astype(np.int32).tobytes())
                 for f in np.flatnonzero(np.diff(cuts)):
                     own, part_grams = owner[cuts[f] : cuts[f + 1]], grams[cuts[f] : cuts[f + 1]]
-                    held = np.bincount(own, minlength=len(ids) + 1).astype(np.int32)
+                    held = np.bincount(own, minlength=len(first) + 1).astype(np.int32)
                     by_owner = part_grams[np.argsort(own, kind="stable")]
-                    rows.append((int(f), part + number, ids.tobytes(), counts[first].astype(np.int32).tobytes(), held.tobytes(), by_owner.tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+                    rows.append((int(f), part + number, *about, held.tobytes(), by_owner.tobytes()))
+                    about = (None, None)
+                kinds = (pa.int64(), pa.int64(), *[pa.binary()] * 4)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
                 number += 1
 
     names = ["fragment", "slice", "sets", "sizes", "held", "grams"]
@@ -132,19 +136,18 @@ def _scatter(docs: DataFrame, size: int, fragments: int) -> DataFrame:
 
 def _unshared(table: pa.Table) -> pa.Table:
     """Within a fragment: how many n-grams of each set no other set holds."""
-    sets, held = _array(table["sets"], np.uint64), _array(table["held"], np.int32)
+    held = _array(table["held"], np.int32)
+    firsts = np.cumsum([0, *map(len, held)])
+    places = np.repeat(np.arange(firsts[-1], dtype=np.int32), np.concatenate(held))
     grams = np.concatenate(_array(table["grams"], np.uint64))
-    owners = np.concatenate([np.repeat(np.append(np.uint64(0), s), h) for s, h in zip(sets, held)])
-    places = np.repeat(np.arange(sum(map(len, held))), np.concatenate(held))
     order = np.argsort(grams)
-    ordered, owners, places = grams[order], owners[order], places[order]
-    runs = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    lowest, highest = np.minimum.reduceat(owners, runs), np.maximum.reduceat(owners, runs)
-    single = np.repeat((lowest == highest) & (lowest > 0), np.diff(np.append(runs, len(ordered))))
-    found = np.split(np.bincount(places[single], minlength=sum(map(len, held))), np.cumsum([len(h) for h in held])[:-1])
+    grams = grams[order]
+    differs = np.concatenate([[True], grams[1:] != grams[:-1], [True]])
+    single = differs[1:] & differs[:-1]
+    found = np.bincount(places[order[single]], minlength=firsts[-1])
     return pa.table({
         "slice": table["slice"], "sets": table["sets"], "sizes": table["sizes"],
-        "unshared": [x[1:].astype(np.int32).tobytes() for x in found],
+        "unshared": [found[a + 1 : b].astype(np.int32).tobytes() for a, b in zip(firsts, firsts[1:])],
     })
 
 
@@ -152,7 +155,7 @@ def _partnered(percent: int):
     """Sum the fragments' counts per set and keep sets that may have a partner."""
 
     def add_up(table: pa.Table) -> pa.Table:
-        sets, sizes = _array(table["sets"].slice(0, 1), np.int64)[0], _array(table["sizes"].slice(0, 1), np.int32)[0]
+        sets, sizes = _array(table["sets"].drop_null(), np.int64)[0], _array(table["sizes"].drop_null(), np.int32)[0]
         shared = sizes - np.sum(_array(table["unshared"], np.int32), axis=0)
         return pa.table({"set_id": pa.array(sets[100 * shared >= percent * sizes.astype(np.int64)], pa.int64())})
 
@@ -293,12 +296,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     members = stored(_with_sets(docs, size), "ngram-sets")
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     fragments = total // FRAGMENT_NGRAMS + 1
+    # Copies would pass for partners. The filter keeps nearly all of them away; one
+    # that slips through is compared for nothing.
+    firsts = stored(members.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "first-copies")
+    distinct = build_bloom(firsts.select("doc_id"), firsts.count())
     partnered = (
-        _scatter(docs, size, fragments)
+        _scatter(docs.where(distinct.may_hold(F.col("doc_id"))), size, fragments)
         .groupBy("fragment").applyInArrow(_unshared, "slice bigint, sets binary, sizes binary, unshared binary")
         .groupBy("slice").applyInArrow(_partnered(percent), "set_id bigint").distinct()
     )
-    chosen = stored(members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(partnered, "set_id"), "partnered")
+    chosen = stored(firsts.join(partnered, "set_id"), "partnered")
 
     def take_sets(batches):
         for batch in batches:
