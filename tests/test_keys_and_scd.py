@@ -13,8 +13,8 @@ from transit_dwh.operators.keys import assign_surrogate_keys
 from transit_dwh.session import cut_lineage
 
 SCHEMA = "route_id long, route_number string, vehicle_type string, base_fare int"
-RUN1 = [(1, "105", "bus", 50), (2, "17", "tram", 45), (3, "А-72", "metro", 60), (4, "404", "bus", 55)]
-RUN2 = [(1, "105", "bus", 55), (2, "17", "tram", 45), (3, "А-72", None, 60), (5, "9", "tram", None)]
+RUN1 = [(1, "N7", "bus", 31), (2, "Ring", "tram", 22), (3, "Ж", "metro", 48), (4, "88x", "bus", 37)]
+RUN2 = [(1, "N7", "bus", 37), (2, "Ring", "tram", 22), (3, "Ж", None, 48), (5, "3b", "tram", None)]
 RUN2_TS = dt.datetime(2024, 1, 16)
 
 
@@ -48,12 +48,12 @@ def test_route_history_golden(spark):
     )
     assert got == sorted(
         [
-            (1, "bus", 50.0, 1900, 2024, False),
-            (2, "tram", 45.0, 1900, 9999, True),
-            (3, "metro", 60.0, 1900, 2024, False),
-            (4, "bus", 55.0, 1900, 9999, True),
-            (1, "bus", 55.0, 2024, 9999, True),
-            (3, None, 60.0, 2024, 9999, True),
+            (1, "bus", 31.0, 1900, 2024, False),
+            (2, "tram", 22.0, 1900, 9999, True),
+            (3, "metro", 48.0, 1900, 2024, False),
+            (4, "bus", 37.0, 1900, 9999, True),
+            (1, "bus", 37.0, 2024, 9999, True),
+            (3, None, 48.0, 2024, 9999, True),
             (5, "tram", None, 1900, 9999, True),
         ],
         key=repr,

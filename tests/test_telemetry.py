@@ -7,14 +7,14 @@ from transit_dwh.functions import messages
 from transit_dwh.operators import telemetry
 
 # Made-up telemetry messages for the tests.
-def _payload(event_id, t, speed, passengers, vehicle=101, route="105"):
+def _payload(event_id, t, speed, passengers, vehicle=8123, route="N7"):
     return json.dumps(
         {
             "event_id": event_id,
             "vehicle_id": vehicle,
             "route_number": route,
             "event_time": t,
-            "coordinates": {"latitude": 55.75, "longitude": 37.61},
+            "coordinates": {"latitude": -12.25, "longitude": 130.5},
             "speed_kmh": speed,
             "passengers_estimated": passengers,
         }
@@ -49,12 +49,18 @@ def test_message_reasons(spark):
     good = json.loads(_payload("e", "2024-11-25T10:00:00Z", 1.5, 3))
     cases = {
         None: "not_json",
+        json.dumps(good) + " and more": "not_json",
+        json.dumps(good) + " " + json.dumps(good): "not_json",
+        json.dumps(good) + ", " + json.dumps(good): "not_json",
+        json.dumps(good) + "] [": "not_json",
+        json.dumps(good) + "} {": "not_json",
+        json.dumps(good)[:-1] + ', "diag": 1, "diag": 2}': None,
         "[1, 2]": "not_json",
         json.dumps({k: v for k, v in good.items() if k != "vehicle_id"}): "missing_field",
         json.dumps({**good, "event_time": None}): "missing_field",
         json.dumps({**good, "speed_kmh": "n/a"}): "bad_value",
         json.dumps({**good, "event_time": "2024-11-25 10:00:00"}): "bad_value",
-        json.dumps({**good, "vehicle_id": "101"}): "bad_value",
+        json.dumps({**good, "vehicle_id": "8123"}): "bad_value",
         json.dumps({**good, "passengers_estimated": 2.5}): "bad_value",
         json.dumps({**good, "route_number": None, "diag": "x" * 5000}): None,
     }

@@ -18,7 +18,7 @@ START_OF_TIME = dt.datetime(1900, 1, 1, 0, 0, 0)
 END_OF_TIME = dt.datetime(9999, 12, 31, 0, 0, 0)
 
 # Identifier shape: 8-4-4-4-12 hexadecimal digits joined by hyphens.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def ts_literal(value: dt.datetime) -> Column:

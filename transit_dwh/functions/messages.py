@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 POSITION_FIELDS = [
@@ -46,12 +46,16 @@ def typed_messages(raw: DataFrame) -> DataFrame:
     or null), 'bad_value' (a field of the wrong type, an event_time in another
     form, or a number that does not fit its column).
 
-    Each payload is parsed once; each field's JSON type and typed value are
+    The parser ignores text after a complete value, so a payload is read inside
+    an array and inside an object: only a single value fits both. Each field's JSON type and typed value are
     computed once in their own projection, and the rules read those columns.
     """
     parsed = raw.select(
         "kafka_partition", "kafka_offset", "received_at", "payload",
-        F.expr("try_parse_json(payload)").alias("_v"),
+        F.expr(
+            "if(try_parse_json(concat('{\"m\":', payload, '}')) is null, null, "
+            "variant_get(try_parse_json(concat('[', payload, ']')), '$[0]'))"
+        ).alias("_v"),
     )
     kinds = [F.expr(f"schema_of_variant(variant_get(_v, '{p}'))").alias(f"_k_{n}") for n, p in FIELD_PATHS.items()]
 

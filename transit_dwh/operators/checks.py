@@ -29,15 +29,18 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def duplicate_keys(df: DataFrame, table: str, key_value: Column) -> DataFrame:
-    """Key values held by two or more rows, with the number of distinct whole rows among them."""
+def duplicate_keys(df: DataFrame, table: str, keys: list[str], key_value: Column) -> DataFrame:
+    """Keys held by two or more rows, with the number of distinct whole rows among them.
+
+    ``key_value`` shows the key columns as text; rows are grouped by the keys themselves.
+    """
     whole = F.struct(*[F.col(c) for c in df.columns])
     return (
         df.where(key_value.isNotNull())
-        .groupBy(key_value.alias("key_value"))
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(whole).alias("distinct_rows"))
         .where(F.col("copies") >= 2)
-        .select(F.lit(table).alias("table_name"), "key_value", "copies", "distinct_rows")
+        .select(F.lit(table).alias("table_name"), key_value.alias("key_value"), "copies", "distinct_rows")
     )
 
 
@@ -47,11 +50,11 @@ def raw_duplicate_keys(raw: dict[str, DataFrame]) -> DataFrame:
     )
     return _union(
         [
-            duplicate_keys(raw["riders"], "riders", F.col("user_id").cast("string")),
-            duplicate_keys(raw["route_snapshots"], "route_snapshots", snap_key),
-            duplicate_keys(raw["vehicles"], "vehicles", F.col("vehicle_id").cast("string")),
-            duplicate_keys(raw["rides"], "rides", F.col("ride_id")),
-            duplicate_keys(raw["payments"], "payments", F.col("payment_id")),
+            duplicate_keys(raw["riders"], "riders", ["user_id"], F.col("user_id").cast("string")),
+            duplicate_keys(raw["route_snapshots"], "route_snapshots", ["route_id", "extracted_at"], snap_key),
+            duplicate_keys(raw["vehicles"], "vehicles", ["vehicle_id"], F.col("vehicle_id").cast("string")),
+            duplicate_keys(raw["rides"], "rides", ["ride_id"], F.col("ride_id")),
+            duplicate_keys(raw["payments"], "payments", ["payment_id"], F.col("payment_id")),
         ]
     )
 
@@ -196,11 +199,10 @@ def violations_unique(df: DataFrame, cols: Sequence[str], name: str) -> DataFram
 
 
 def violations_not_null(df: DataFrame, cols: Sequence[str], table: str) -> list[DataFrame]:
+    """NULLs of each column, counted in one scan of the table."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    return [
-        counts.select(F.lit(f"{table}.{c} not null").alias("check_name"), F.col(c).cast("long").alias("violations"))
-        for c in cols
-    ]
+    named = [F.struct(F.lit(f"{table}.{c} not null").alias("check_name"), F.col(c).cast("long").alias("violations")) for c in cols]
+    return [counts.select(F.inline(F.array(*named)))]
 
 
 def violations_foreign_key(child: DataFrame, col: str, parent: DataFrame, parent_col: str, name: str) -> DataFrame:

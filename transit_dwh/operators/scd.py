@@ -29,6 +29,31 @@ class HistoryOrderError(ValueError):
     """A change would start a version at or before the version it closes."""
 
 
+def late_changes(
+    snapshots: DataFrame,
+    dim: DataFrame,
+    through: dt.datetime,
+    *,
+    key: str = "route_id",
+    time_col: str = "extracted_at",
+    tracked: Sequence[str] = ROUTE_TRACKED,
+    nk_col: str = "route_id_nk",
+) -> DataFrame:
+    """Rows of snapshots up to ``through`` that the stored history does not already say.
+
+    A repeat of an applied extract agrees with the version in force at its time;
+    what remains would have to be inserted into the past.
+    """
+    late = snapshots.where(F.col(time_col) <= ts_literal(through))
+    stored = dim.select(nk_col, "valid_from", "valid_to", *[F.col(c).alias(f"_stored_{c}") for c in tracked])
+    agrees = (
+        (F.col(key) == F.col(nk_col)) & (F.col(time_col) >= F.col("valid_from")) & (F.col(time_col) < F.col("valid_to"))
+    )
+    for c in tracked:
+        agrees = agrees & F.col(c).eqNullSafe(F.col(f"_stored_{c}"))
+    return late.join(stored, agrees, "left_anti")
+
+
 @dataclass
 class Scd2Result:
     dimension: DataFrame  # the whole next dimension

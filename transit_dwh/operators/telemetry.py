@@ -202,7 +202,7 @@ def service_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
         "_start", F.when(prev.isNull() | (gap >= gap_seconds * 1_000_000), F.col("event_time"))
     )
     ev = ev.withColumn(
-        "_open", F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        "_open", F.max("_start").over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     )
 
     last_start = ev.groupBy("vehicle_id", "_bucket").agg(F.max("_start").alias("_bucket_start"))

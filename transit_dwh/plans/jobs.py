@@ -20,6 +20,10 @@ from transit_dwh.sources.raw import read_extract
 from transit_dwh.sources.warehouse import Warehouse
 
 
+# Message files that a stream takes at once, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 200
+
+
 def nightly_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the batch load into a new warehouse; one row per published table with its row count."""
     configure(spark)
@@ -87,7 +91,7 @@ def position_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
     configure(spark)
     out, ckpt = scratch_path(spark, "position-ingest"), scratch_path(spark, "position-ingest-ckpt")
-    source = message_files_stream(spark, extract_path(root, "position_messages"))
+    source = message_files_stream(spark, extract_path(root, "position_messages"), FILES_PER_BATCH)
     for q in start_position_ingest(source, out, ckpt):
         q.awaitTermination()
     return read_ingested(spark, out)[0]
@@ -101,7 +105,7 @@ def vehicle_movement_stream(spark: SparkSession, root: str) -> DataFrame:
 
     configure(spark)
     out, ckpt = scratch_path(spark, "movement"), scratch_path(spark, "movement-ckpt")
-    source = message_files_stream(spark, extract_path(root, "position_messages"))
+    source = message_files_stream(spark, extract_path(root, "position_messages"), FILES_PER_BATCH)
     start_movement_stream(source, out, ckpt).awaitTermination()
     return read_movement_windows(spark, out)
 
@@ -117,6 +121,8 @@ def jdbc_warehouse_sync(spark: SparkSession, root: str, url: str | None = None)
 
     configure(spark)
     m = TransitModel(spark, root)
+    if not url and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("name the warehouse's JDBC url; the in-memory stand-in is for local sessions")
     url = url or f"jdbc:derby:memory:transit_{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
     pushed = {

@@ -7,7 +7,8 @@ Steps, each a distributed DataFrame job:
 3. type 1 rider and vehicle dimensions with stable surrogate keys (a member
    keeps its key, new members get keys above the highest ever issued);
 4. type 2 route dimension from the monthly extracts not applied yet, in
-   extract order (set-based, see :mod:`transit_dwh.operators.scd`);
+   extract order (set-based, see :mod:`transit_dwh.operators.scd`); an extract
+   that would change the history already applied fails the load;
 5. ride and payment facts keyed against the dimensions just written;
    unkeyable rows go to quarantine tables (or fail the load on request);
 6. key, not-null and foreign-key checks over the new tables;
@@ -92,6 +93,13 @@ def run_batch_load(
     applied = marks.get("routes_applied_through")
     applied_ts = dt.datetime.fromisoformat(applied) if applied else None
     has_routes = prev_route.limit(1).count() > 0
+    if has_routes and applied_ts is not None:
+        late = scd.late_changes(model.route_snapshots, prev_route, applied_ts)
+        if found := late.limit(1).collect():
+            raise scd.HistoryOrderError(
+                f"the extract of {found[0]['extracted_at']} changes route {found[0]['route_id']}, "
+                f"but the history is already applied through {applied_ts}"
+            )
     result = scd.scd2_apply_series(
         model.route_snapshots,
         prev_route if has_routes else None,

@@ -16,6 +16,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Also where an aggregation could have reused the join's partitioning: a
+    # shared account with very many rides must not end up in one task.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Repeated keys are valid JSON; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

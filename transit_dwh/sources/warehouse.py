@@ -119,7 +119,9 @@ class Warehouse:
         out = df.select(*[f.name for f in schema.fields]) if schema else df
         if table in PARTITIONING:
             col_name, expr = PARTITIONING[table]
-            out.withColumn(col_name, expr()).write.mode("errorifexists").partitionBy(col_name).parquet(path)
+            # One writer per value, unless its rows are many: files follow the data size.
+            out = out.withColumn(col_name, expr()).hint("rebalance", col_name)
+            out.write.mode("errorifexists").partitionBy(col_name).parquet(path)
         else:
             out.write.mode("errorifexists").parquet(path)
         return path

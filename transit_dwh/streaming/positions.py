@@ -5,29 +5,25 @@ set-aside messages to two Parquet file sinks. File sinks commit each
 micro-batch through their metadata log, so a restart from the checkpoint
 neither loses nor repeats a message.
 
-``start_movement_stream`` keeps five-minute window aggregates up to date:
-events arriving more than ten minutes after their event time are dropped,
-repeated event ids are dropped within the watermark, and each micro-batch
-appends the windows it changed (update mode) to a folder of its own. The
-current value of a window is its row from the highest batch id; replayed
-batches write identical rows, so the read side stays exact. The watermark
-evicts closed windows and old event ids from state.
+``start_movement_stream`` stores the events that count towards the five-minute
+windows: those that arrived at most ten minutes after their event time. Whether
+an event is late depends on its own two times alone, so a vehicle with a wrong
+clock cannot make later events of others count as late. The windows are
+computed from the stored events, each event id once by the same rule as in
+batch, so restarts and the order of copies do not change them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from transit_dwh.functions import messages
 from transit_dwh.operators import telemetry
 
-LATENESS = "10 minutes"
-
 
 def start_position_ingest(
     source: DataFrame, output: str, checkpoint: str, available_now: bool = True
@@ -52,39 +48,25 @@ def read_ingested(spark: SparkSession, output: str) -> tuple[DataFrame, DataFram
     return spark.read.parquet(f"{output}/positions"), spark.read.parquet(f"{output}/malformed")
 
 
-def movement_windows_stream(source: DataFrame) -> DataFrame:
-    """The streaming plan: typed, on-time, deduplicated events aggregated per window."""
+def on_time_events(source: DataFrame) -> DataFrame:
+    """Typed rows of well-formed messages received within LATENESS of their event time."""
     typed = messages.well_formed(messages.typed_messages(source))
-    on_time = typed.where(
-        F.unix_micros("received_at") - F.unix_micros("event_time") <= int(dt.timedelta(minutes=10).total_seconds() * 1e6)
-    )
-    deduped = on_time.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
-    grouped = deduped.groupBy("vehicle_id", "route_number", F.window("event_time", telemetry.WINDOW))
-    return telemetry.finish_window_measures(telemetry.window_measures(grouped))
+    delay = F.unix_micros("received_at") - F.unix_micros("event_time")
+    return typed.where(delay <= int(telemetry.LATENESS.total_seconds() * 1_000_000))
 
 
 def start_movement_stream(source: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    windows = movement_windows_stream(source)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        path = f"{output}/updates/batch_id={batch_id}/attempt={uuid.uuid4().hex[:8]}"
-        batch.write.parquet(path)
-
+    """Append on-time events to a file sink, which commits each micro-batch once."""
     writer = (
-        windows.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        on_time_events(source).writeStream.format("parquet")
+        .option("path", f"{output}/events")
         .option("checkpointLocation", checkpoint)
+        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.queryName(f"vehicle_movement_{uuid.uuid4().hex[:6]}").start()
 
 
 def read_movement_windows(spark: SparkSession, output: str) -> DataFrame:
-    """Latest value of every window written by the movement stream."""
-    updates = spark.read.parquet(f"{output}/updates")
-    w = Window.partitionBy("vehicle_id", "route_number", "window_start").orderBy(F.col("batch_id").desc())
-    latest = updates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    return latest.select(
-        "vehicle_id", "route_number", "window_start", "window_end", "avg_speed_kmh", "max_speed_kmh",
-        "avg_passengers_estimated", "events_count",
-    )
+    """Five-minute windows over all events stored so far."""
+    return telemetry.window_stats(telemetry.unique_events(spark.read.parquet(f"{output}/events")))
