@@ -142,6 +142,8 @@ def group_thresholds(measured: DataFrame) -> DataFrame:
     sketches = sound.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in MEASURES]
     )
+    # Stored, because the sketches of a language are merged from those of its sources.
+    sketches = stored(sketches, "sketches")
     merged = [F.kll_merge_agg_double(name).alias(name) for name in MEASURES]
     limits = lambda prefix: [_limit(name, least).alias(f"{prefix}_{name}") for name, least in MEASURES.items()]
     by_source = sketches.select("lang", "source", "n", *limits("own"))

@@ -11,7 +11,7 @@ import tiktoken
 # How the vocabulary splits a text before merging; part of its definition.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words kept with their ids in each Python worker, about 200 bytes each.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 100_000
 
 
 def vocabulary(path: str | None = None) -> bytes:

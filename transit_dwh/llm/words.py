@@ -15,7 +15,7 @@ import pyarrow as pa
 
 # Texts are worked through in slices of about this many bytes, which bounds the
 # temporary arrays of a task; a longer text forms a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
