@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transit_dwh.llm.store import stored
 from transit_dwh.session import scratch_path
 
 # Smaller payloads are stored again rather than referred to.
@@ -55,7 +56,9 @@ def write_archive(pages: DataFrame, path: str) -> None:
     digests = pages.select("page_id", F.sha1("html").alias("digest"), F.octet_length("html").alias("bytes"))
     shared = digests.where(F.col("bytes") >= LEAST_SHARED_BYTES)
     kept = shared.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = shared.join(kept, "digest").where("page_id < refers_to").select("page_id", "refers_to")
+    # Stored first: where repeats are few, the planner then sends them to the pages
+    # and the payloads stay where they are.
+    revisits = stored(shared.join(kept, "digest").where("page_id < refers_to").select("page_id", "refers_to"), "revisits")
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html"), F.lit("\r\n\r\n"))
     block = F.concat(http, F.when(revisit, F.lit("")).otherwise(F.col("html")))
