@@ -10,6 +10,7 @@ cannot be resolved go to a quarantine table instead of failing the load.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,8 +133,8 @@ def key_payments(payments: DataFrame, dim_user: DataFrame) -> DataFrame:
     return lookup_key(payments, dim_user, "user_id", "user_id_nk", ["user_sk"])
 
 
-def payment_fact(keyed: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """One row per payment of any status whose payer is known; ride id passed through."""
+def payment_fact(keyed: DataFrame, run_ts: dt.datetime, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per payment of any status whose payer is known; ride id and ``carry`` passed through."""
     return keyed.where(F.col("user_sk").isNotNull()).select(
         F.col("payment_id").alias("payment_id_nk"),
         "user_sk",
@@ -143,6 +144,7 @@ def payment_fact(keyed: DataFrame, run_ts: dt.datetime) -> DataFrame:
         "payment_method",
         "status",
         ts_literal(run_ts).alias("load_dt"),
+        *carry,
     )
 
 

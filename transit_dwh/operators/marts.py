@@ -230,9 +230,9 @@ def _pearson(x: str, y: str):
 def speed_delay_correlation(movement: DataFrame, star: DataFrame) -> DataFrame:
     """Correlation of route speed with ride delay across (route, date, hour) cells.
 
-    Delay is a ride's duration minus its route's median duration. Cells are
-    aggregated first (one row per route-hour), so the final correlations run
-    over small inputs.
+    Delay is a ride's duration minus its route's median duration. Rides and
+    windows are aggregated to cells first, so the joins and correlations run
+    over one row per route and hour.
     """
     speed = (
         movement.where(F.col("avg_speed_kmh").isNotNull())
@@ -245,14 +245,12 @@ def speed_delay_correlation(movement: DataFrame, star: DataFrame) -> DataFrame:
     )
     rides = star.where(F.col("ride_duration_sec").isNotNull())
     medians = rides.groupBy("route_id").agg(F.median("ride_duration_sec").cast("double").alias("_median"))
-    delay = (
-        rides.join(medians, "route_id", "inner")
-        .groupBy(
-            F.col("route_id").alias("route_id_nk"),
-            F.to_date("start_time").alias("date"),
-            F.hour("start_time").alias("hour"),
-        )
-        .agg(F.avg(F.col("ride_duration_sec") - F.col("_median")).alias("delay"))
+    mean = (
+        rides.groupBy("route_id", F.to_date("start_time").alias("date"), F.hour("start_time").alias("hour"))
+        .agg(F.avg("ride_duration_sec").alias("_mean"))
+    )
+    delay = mean.join(medians, "route_id").select(
+        F.col("route_id").alias("route_id_nk"), "date", "hour", (F.col("_mean") - F.col("_median")).alias("delay")
     )
     cells = speed.join(delay, ["route_id_nk", "date", "hour"], "inner")
     per_route = cells.groupBy("route_id_nk").agg(

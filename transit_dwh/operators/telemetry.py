@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from transit_dwh.functions.columns import exact_mean, time_sk, ts_literal
 from transit_dwh.operators.clean import dedup_first
 from transit_dwh.operators.joins import broadcast_if_small
-from transit_dwh.operators.keys import assign_surrogate_keys
 
 WINDOW = "5 minutes"
 LATENESS = dt.timedelta(minutes=10)
@@ -70,8 +69,7 @@ def resolve_windows(
 
     A route version matches when its route_number equals the window's exactly
     and its validity contains the window start. The route dimension is joined
-    by broadcast (size checked), which keeps the windows' partitioning, so
-    counting the matches per window needs no further shuffle.
+    by broadcast (size checked); the matches are then counted per window.
     """
     routes = broadcast_if_small(
         dim_route.select(
@@ -118,11 +116,12 @@ def resolved_only(resolved: DataFrame) -> DataFrame:
     return resolved.where(F.col("vehicle_sk").isNotNull() & (F.col("route_matches") == 1))
 
 
-def movement_fact(resolved: DataFrame, run_ts: dt.datetime, id_floor: int = 0) -> DataFrame:
-    """The telemetry fact: one row per resolved window, keyed by a unique id."""
-    rows = resolved_only(resolved).select(
+def movement_rows(resolved: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The telemetry fact without its ids, and the route number: one row per resolved window."""
+    return resolved_only(resolved).select(
         "vehicle_sk",
         "route_sk",
+        "route_number",
         time_sk("window_start").alias("time_sk"),
         "avg_speed_kmh",
         "max_speed_kmh",
@@ -130,11 +129,6 @@ def movement_fact(resolved: DataFrame, run_ts: dt.datetime, id_floor: int = 0) -
         "events_count",
         ts_literal(run_ts).alias("load_dt"),
     )
-    keyed = assign_surrogate_keys(rows, "id", ["vehicle_sk", "route_sk", "time_sk"], id_floor, ordered=False)
-    return keyed.select(
-        "id", "vehicle_sk", "route_sk", "time_sk", "avg_speed_kmh", "max_speed_kmh",
-        "avg_passengers_estimated", "events_count", "load_dt",
-    )
 
 
 def duplicate_events(positions: DataFrame) -> DataFrame:

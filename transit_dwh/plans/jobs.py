@@ -9,12 +9,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from transit_dwh.functions import messages
 from transit_dwh.operators import checks
-from transit_dwh.plans.load import published_tables, run_batch_load
+from transit_dwh.plans.load import QUARANTINE_SCHEMAS, published_tables, run_batch_load
 from transit_dwh.plans.model import BATCH_TABLES, REPORT_RUN_TS, TransitModel
+from transit_dwh.plans.movement_load import append_instants, publish_dimensions, run_movement_load
 from transit_dwh.session import configure, scratch_path
 from transit_dwh.sources.raw import read_extract
 from transit_dwh.sources.warehouse import Warehouse
@@ -81,6 +82,34 @@ def stage_raw_extracts(spark: SparkSession, root: str) -> DataFrame:
     return checks.table_counts({name: spark.read.parquet(p) for name, p in written.items()})
 
 
+def extend_calendar_with_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Store the calendar, add the telemetry window starts it lacks and return all of it."""
+    m = TransitModel(spark, root)
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    stored = [wh.write("dim_datetime", m.calendar, 1)]
+    wh.publish(1, m.run_ts, {"dim_datetime": stored}, {})
+    extended = append_instants(wh, m.windows.select(F.col("window_start").alias("ts")), stored, 2)
+    wh.publish(2, m.run_ts, {"dim_datetime": extended}, {})
+    return wh.read("dim_datetime")
+
+
+def _telemetry_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """A new warehouse with vehicles, routes and the telemetry fact."""
+    m = TransitModel(spark, root)
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"), QUARANTINE_SCHEMAS)
+    publish_dimensions(m, wh)
+    run_movement_load(m, wh)
+    return wh
+
+
+def vehicle_movement_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Run the telemetry load; the stored fact, one row per resolved window."""
+    return _telemetry_warehouse(spark, root).read("fact_vehicle_movement")
+
+
+def unresolved_movement_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Run the telemetry load; the windows it set aside, with the reason."""
+    return _telemetry_warehouse(spark, root).read("movement_quarantine")
 
 
 def position_stream_ingest(spark: SparkSession, root: str) -> DataFrame:

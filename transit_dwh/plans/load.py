@@ -28,10 +28,14 @@ from pyspark.sql import functions as F
 
 from transit_dwh.operators import calendar, checks, dimensions, facts, scd
 from transit_dwh.plans.model import TransitModel
-from transit_dwh.schemas import PAYMENT_QUARANTINE, RIDE_QUARANTINE
+from transit_dwh.schemas import MOVEMENT_QUARANTINE, PAYMENT_QUARANTINE, RIDE_QUARANTINE
 from transit_dwh.sources.warehouse import Published, Warehouse
 
-QUARANTINE_SCHEMAS = {"ride_quarantine": RIDE_QUARANTINE, "payment_quarantine": PAYMENT_QUARANTINE}
+QUARANTINE_SCHEMAS = {
+    "ride_quarantine": RIDE_QUARANTINE,
+    "payment_quarantine": PAYMENT_QUARANTINE,
+    "movement_quarantine": MOVEMENT_QUARANTINE,
+}
 PUBLISHED_TABLES = [
     "dim_datetime", "dim_user", "dim_route", "dim_vehicle", "fact_ride", "fact_payment",
     "ride_quarantine", "payment_quarantine",
@@ -71,8 +75,11 @@ def run_batch_load(
     # calendar: append unseen instants only
     stored_cal = wh.read("dim_datetime", prev)
     instants = calendar.observed_instants(model.riders, model.rides, model.payments)
-    delta = calendar.new_calendar_rows(stored_cal, instants)
-    paths["dim_datetime"] = prev.paths["dim_datetime"] + [wh.write("dim_datetime", delta, run_id)]
+    delta = calendar.new_calendar_rows(stored_cal, instants).persist()
+    paths["dim_datetime"] = list(prev.paths["dim_datetime"])
+    if not delta.isEmpty():
+        paths["dim_datetime"].append(wh.write("dim_datetime", delta, run_id))
+    delta.unpersist()
 
     # type 1 dimensions
     prev_user = wh.read("dim_user", prev)
@@ -130,7 +137,8 @@ def run_batch_load(
     finally:
         keyed.unpersist()
         keyed_pay.unpersist()
-    paths["fact_vehicle_movement"] = list(prev.paths.get("fact_vehicle_movement", []))
+    for name in ("fact_vehicle_movement", "movement_quarantine"):
+        paths[name] = list(prev.paths.get(name, []))
 
     # integrity checks before publishing
     core = ["dim_datetime", "dim_user", "dim_route", "dim_vehicle", "fact_ride", "fact_payment"]

@@ -155,10 +155,7 @@ class TransitModel:
     @cached_property
     def payment_rows(self) -> DataFrame:
         """Payment fact rows for analyses (payer known), with the payment time kept."""
-        keyed = facts.key_payments(self.payments, self.user_lookup)
-        return facts.payment_fact(keyed, self.run_ts).join(
-            self.payments.select(F.col("payment_id").alias("payment_id_nk"), "created_at"), "payment_id_nk"
-        )
+        return facts.payment_fact(facts.key_payments(self.payments, self.user_lookup), self.run_ts, ["created_at"])
 
     @cached_property
     def payment_quarantine(self) -> DataFrame:
@@ -185,12 +182,6 @@ class TransitModel:
     def windows(self) -> DataFrame:
         return telemetry.window_stats(self.events)
 
-    @cached_property
-    def resolved_windows(self) -> DataFrame:
-        return telemetry.resolve_windows(
-            self.windows, self.dim_vehicle, self.dim_route, self.bounds["route"], self.bounds["vehicle"]
-        )
-
     @cached_property
     def looked_up_windows(self) -> DataFrame:
         return telemetry.resolve_windows(
@@ -201,7 +192,3 @@ class TransitModel:
     def movement(self) -> DataFrame:
         """Resolved windows with natural keys (for the telemetry marts)."""
         return telemetry.resolved_only(self.looked_up_windows)
-
-    @cached_property
-    def movement_fact(self) -> DataFrame:
-        return telemetry.movement_fact(self.resolved_windows, self.run_ts)

@@ -60,11 +60,6 @@ def build_calendar_minutes(spark: SparkSession, root: str) -> DataFrame:
     return calendar.build_calendar(m.riders, m.rides, m.payments, grain="minute")
 
 
-def extend_calendar_with_windows(spark: SparkSession, root: str) -> DataFrame:
-    m = _model(spark, root)
-    return calendar.extend_calendar(m.calendar, m.windows.select(F.col("window_start").alias("ts")))
-
-
 # dimensions
 def rider_dimension(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).dim_user
@@ -131,14 +126,6 @@ def position_window_stats(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).windows
 
 
-def unresolved_movement_windows(spark: SparkSession, root: str) -> DataFrame:
-    return telemetry.unresolved_windows(_model(spark, root).resolved_windows)
-
-
-def vehicle_movement_fact(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).movement_fact
-
-
 def position_duplicate_events(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.duplicate_events(_model(spark, root).positions)
 
@@ -292,5 +279,3 @@ def warehouse_table_counts(spark: SparkSession, root: str) -> DataFrame:
             "fact_payment": m.payment_rows,
         }
     )
-
-

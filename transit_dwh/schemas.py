@@ -198,6 +198,13 @@ PAYMENT_QUARANTINE = _schema(
     ("created_at", TimestampType()),
     ("reason", StringType(), False),
 )
+MOVEMENT_QUARANTINE = _schema(
+    ("vehicle_id", LongType()),
+    ("route_number", StringType()),
+    ("window_start", TimestampType(), False),
+    ("events_count", IntegerType()),
+    ("reason", StringType(), False),
+)
 
 WAREHOUSE_SCHEMAS: dict[str, StructType] = {
     "dim_datetime": DIM_DATETIME,

@@ -102,8 +102,11 @@ class Warehouse:
         pub = pub if pub is not None else self.latest()
         if pub is None or table not in pub.paths:
             return None
+        return self.read_paths(table, pub.paths[table])
+
+    def read_paths(self, table: str, paths: list[str]) -> DataFrame:
+        """The rows of a table in the given folders, published or not."""
         schema = self.schemas[table]
-        paths = pub.paths[table]
         if not paths:
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(*paths)
