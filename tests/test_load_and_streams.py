@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from transit_dwh.functions import messages
-from transit_dwh.operators import checks
+from transit_dwh.operators import checks, marts
 from transit_dwh.plans import reports
-from transit_dwh.plans.load import OrphanRowsError, published_counts, published_tables, run_batch_load
+from transit_dwh.plans.load import OrphanRowsError, published_counts, published_rides, published_tables, run_batch_load
 from transit_dwh.sources.raw import read_extract
 from transit_dwh.sources.warehouse import Warehouse
 from transit_dwh.streaming.positions import read_ingested, start_position_ingest
@@ -32,6 +32,11 @@ def test_load_publishes_consistent_warehouse(spark, data_dir, scratch_dir):
     report = checks.integrity_report(published_tables(spark, target)).where("violations > 0")
     assert report.count() == 0
 
+    # analyses give the same from the published tables, and read only the days asked for
+    stored = marts.revenue_by_route_day(published_rides(spark, target, last_day=dt.date(2099, 1, 1)))
+    assert sorted(stored.collect()) == sorted(reports.revenue_by_route_day(spark, root).collect())
+    assert "PartitionFilters: [isnotnull(start_date" in stored._jdf.queryExecution().toString()
+
     before = published_tables(spark, target)
     before = {k: v.collect() for k, v in before.items()}
     run_batch_load(spark, root, target, RUN_TS)

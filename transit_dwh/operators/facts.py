@@ -28,7 +28,7 @@ def key_rides(
     rides: DataFrame,
     dim_user: DataFrame,
     dim_route: DataFrame,
-    dim_vehicle: DataFrame,
+    dim_vehicle: DataFrame | None,
     route_bound: DataFrame | None = None,
     vehicle_bound: DataFrame | None = None,
 ) -> DataFrame:
@@ -36,7 +36,8 @@ def key_rides(
 
     Output: the ride's own columns, user_sk and city, the route version's
     route_sk, route_id_nk, route_number, vehicle_type, base_fare, valid_from,
-    and the vehicle's vehicle_sk, vehicle_id_nk, license_plate, capacity.
+    and the vehicle's vehicle_sk, vehicle_id_nk, license_plate, capacity
+    (left out without ``dim_vehicle``).
     The rider lookup is a shuffle join; a hot rider (a shared guest account)
     is split across tasks by adaptive skew-join handling. ``route_bound`` and
     ``vehicle_bound`` are frames at least as large as the route and vehicle
@@ -54,14 +55,14 @@ def key_rides(
         as_of_condition(F.col("route_id"), F.col("route_id_nk"), F.col("start_time"), F.col("valid_from"), F.col("valid_to")),
         "left",
     ).drop("valid_to")
-    keyed = lookup_key(
-        keyed, dim_vehicle, "vehicle_id", "vehicle_id_nk",
-        ["vehicle_sk", "vehicle_id_nk", "license_plate", "capacity"],
-        broadcast_rows=VEHICLE_BROADCAST_ROWS,
-        bound=vehicle_bound,
-    )
-    keyed = lookup_key(keyed, dim_user, "user_id", "user_id_nk", ["user_sk", "city"])
-    return keyed
+    if dim_vehicle is not None:
+        keyed = lookup_key(
+            keyed, dim_vehicle, "vehicle_id", "vehicle_id_nk",
+            ["vehicle_sk", "vehicle_id_nk", "license_plate", "capacity"],
+            broadcast_rows=VEHICLE_BROADCAST_ROWS,
+            bound=vehicle_bound,
+        )
+    return lookup_key(keyed, dim_user, "user_id", "user_id_nk", ["user_sk", "city"])
 
 
 def ride_fact(keyed: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -92,8 +93,12 @@ def ride_quarantine(keyed: DataFrame) -> DataFrame:
 
 
 def ride_star(keyed: DataFrame) -> DataFrame:
-    """Denormalised ride rows (fact rows only) with rider, route, vehicle and calendar attributes."""
+    """Denormalised ride rows (fact rows only) with rider, route, vehicle and calendar attributes.
+
+    Vehicle attributes are there if ``keyed`` has them.
+    """
     dow = F.dayofweek("start_time")
+    vehicle = [F.col("vehicle_id_nk").alias("vehicle_id"), "license_plate", "capacity", "vehicle_sk"]
     return keyed.where(F.col("user_sk").isNotNull() & F.col("route_sk").isNotNull()).select(
         "ride_id",
         "user_id",
@@ -102,9 +107,6 @@ def ride_star(keyed: DataFrame) -> DataFrame:
         "route_number",
         "vehicle_type",
         "base_fare",
-        F.col("vehicle_id_nk").alias("vehicle_id"),
-        "license_plate",
-        "capacity",
         "start_time",
         "end_time",
         F.to_date("start_time").alias("ride_date"),
@@ -113,11 +115,11 @@ def ride_star(keyed: DataFrame) -> DataFrame:
         dow.isin(1, 7).alias("is_weekend"),
         "fare_amount",
         "ride_duration_sec",
-        # keys kept for marts that group by version or vehicle key
+        # keys kept for marts that group by version
         "route_sk",
         "valid_from",
-        "vehicle_sk",
         "user_sk",
+        *(vehicle if "vehicle_sk" in keyed.columns else []),
     )
 
 
@@ -154,34 +156,21 @@ def payment_quarantine(keyed: DataFrame) -> DataFrame:
     )
 
 
-def star_join(
-    fact_ride: DataFrame, dim_user: DataFrame, dim_route: DataFrame, dim_vehicle: DataFrame, dim_datetime: DataFrame
-) -> DataFrame:
-    """Ride star view from stored warehouse tables (joins on surrogate keys).
+def _instant(key: str):
+    """The instant that a calendar key (yyyyMMddHHmmss) stands for."""
+    return F.to_timestamp(F.col(key).cast("string"), "yyyyMMddHHmmss")
+
 
-    Required keys (user, route, start instant) join inner, the nullable
-    vehicle key left; small dimensions are broadcast after a size check.
+def star_join(fact_ride: DataFrame, dim_user: DataFrame, dim_route: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
+    """The rows of :func:`ride_star` from stored warehouse tables, joined on surrogate keys.
+
+    Start and end are read off their calendar keys, to the second. Routes and
+    vehicles are broadcast after a size check.
     """
     routes = broadcast_if_small(dim_route, ROUTE_BROADCAST_ROWS)
-    vehicles = broadcast_if_small(dim_vehicle, VEHICLE_BROADCAST_ROWS)
-    f = fact_ride.join(routes, "route_sk", "inner")
-    f = f.join(vehicles.select("vehicle_sk", "vehicle_id_nk", "license_plate", "capacity"), "vehicle_sk", "left")
-    f = f.join(dim_user.select("user_sk", "user_id_nk", "city"), "user_sk", "inner")
-    cal = dim_datetime.select(F.col("time_sk").alias("start_time_sk"), F.col("ts").alias("start_ts"))
-    f = f.join(cal, "start_time_sk", "inner")
-    dow = F.dayofweek("start_ts")
-    return f.select(
-        F.col("ride_id_nk").alias("ride_id"),
-        F.col("user_id_nk").alias("user_id"),
-        "city",
-        F.col("route_id_nk").alias("route_id"),
-        "route_number", "vehicle_type", "base_fare",
-        F.col("vehicle_id_nk").alias("vehicle_id"),
-        "license_plate", "capacity",
-        F.col("start_ts").alias("start_time"),
-        F.to_date("start_ts").alias("ride_date"),
-        F.hour("start_ts").alias("start_hour"),
-        dow.alias("day_of_week"),
-        dow.isin(1, 7).alias("is_weekend"),
-        "fare_amount", "ride_duration_sec", "route_sk", "valid_from", "vehicle_sk", "user_sk",
-    )
+    vehicles = broadcast_if_small(dim_vehicle.drop("route_id_nk"), VEHICLE_BROADCAST_ROWS)
+    users = dim_user.select("user_sk", F.col("user_id_nk").alias("user_id"), "city")
+    keyed = fact_ride.join(routes, "route_sk").join(vehicles, "vehicle_sk", "left").join(users, "user_sk")
+    return ride_star(keyed.withColumnRenamed("ride_id_nk", "ride_id").withColumns(
+        {"start_time": _instant("start_time_sk"), "end_time": _instant("end_time_sk")}
+    ))

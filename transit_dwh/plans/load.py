@@ -184,3 +184,19 @@ def published_tables(spark: SparkSession, warehouse_root: str, names=PUBLISHED_T
 def published_counts(spark: SparkSession, warehouse_root: str) -> DataFrame:
     """Row count of every published table of the latest run."""
     return checks.table_counts(published_tables(spark, warehouse_root))
+
+
+def published_rides(
+    spark: SparkSession, warehouse_root: str, first_day: dt.date | None = None, last_day: dt.date | None = None
+) -> DataFrame:
+    """Ride rows of the latest run for the analyses in :mod:`transit_dwh.operators.marts`.
+
+    Only the folders of rides that start from ``first_day`` to ``last_day`` are read.
+    """
+    tables = published_tables(spark, warehouse_root, ["fact_ride", "dim_user", "dim_route", "dim_vehicle"])
+    rides = tables.pop("fact_ride")
+    if first_day is not None:
+        rides = rides.where(F.col("start_date") >= F.lit(first_day))
+    if last_day is not None:
+        rides = rides.where(F.col("start_date") <= F.lit(last_day))
+    return facts.star_join(rides, **tables)

@@ -113,23 +113,18 @@ class TransitModel:
             "license_plate", "capacity",
         )
 
-    @cached_property
-    def bounds(self) -> dict[str, DataFrame]:
-        """Raw extracts whose row counts bound the small dimensions (footer-only counts)."""
-        return {"route": self.raw("route_snapshots"), "vehicle": self.raw("vehicles")}
-
     # facts
     @cached_property
     def keyed_rides(self) -> DataFrame:
         return facts.key_rides(
-            self.rides, self.dim_user, self.dim_route, self.dim_vehicle, self.bounds["route"], self.bounds["vehicle"]
+            self.rides, self.dim_user, self.dim_route, self.dim_vehicle, self.raw("route_snapshots"), self.raw("vehicles")
         )
 
     @cached_property
     def looked_up_rides(self) -> DataFrame:
         return facts.key_rides(
             self.rides, self.user_lookup, self.route_lookup, self.vehicle_lookup,
-            self.bounds["route"], self.bounds["vehicle"],
+            self.raw("route_snapshots"), self.raw("vehicles"),
         )
 
     @cached_property
@@ -144,6 +139,13 @@ class TransitModel:
     def star(self) -> DataFrame:
         return facts.ride_star(self.looked_up_rides)
 
+    @cached_property
+    def trips(self) -> DataFrame:
+        """The star rows without vehicle attributes, for analyses that don't look at vehicles."""
+        return facts.ride_star(
+            facts.key_rides(self.rides, self.user_lookup, self.route_lookup, None, self.raw("route_snapshots"))
+        )
+
     @cached_property
     def keyed_payments(self) -> DataFrame:
         return facts.key_payments(self.payments, self.dim_user)
@@ -185,7 +187,7 @@ class TransitModel:
     @cached_property
     def looked_up_windows(self) -> DataFrame:
         return telemetry.resolve_windows(
-            self.windows, self.vehicle_lookup, self.route_lookup, self.bounds["route"], self.bounds["vehicle"]
+            self.windows, self.vehicle_lookup, self.route_lookup, self.raw("route_snapshots"), self.raw("vehicles")
         )
 
     @cached_property

@@ -152,28 +152,28 @@ def vehicle_occupancy(spark: SparkSession, root: str) -> DataFrame:
 
 def speed_delay_correlation(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return marts.speed_delay_correlation(m.movement, m.star)
+    return marts.speed_delay_correlation(m.movement, m.trips)
 
 
 # ride and payment marts
 def revenue_by_route_day(spark: SparkSession, root: str) -> DataFrame:
-    return marts.revenue_by_route_day(_model(spark, root).star)
+    return marts.revenue_by_route_day(_model(spark, root).trips)
 
 
 def route_popularity(spark: SparkSession, root: str) -> DataFrame:
-    return marts.route_popularity(_model(spark, root).star)
+    return marts.route_popularity(_model(spark, root).trips)
 
 
 def top_routes_by_rides(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return marts.top_routes(_model(spark, root).star, k)
+    return marts.top_routes(_model(spark, root).trips, k)
 
 
 def ride_duration_stats(spark: SparkSession, root: str) -> DataFrame:
-    return marts.ride_duration_stats(_model(spark, root).star)
+    return marts.ride_duration_stats(_model(spark, root).trips)
 
 
 def revenue_per_route_version(spark: SparkSession, root: str) -> DataFrame:
-    return marts.revenue_per_route_version(_model(spark, root).star)
+    return marts.revenue_per_route_version(_model(spark, root).trips)
 
 
 def payment_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -181,19 +181,19 @@ def payment_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def city_activity(spark: SparkSession, root: str) -> DataFrame:
-    return marts.city_activity(_model(spark, root).star)
+    return marts.city_activity(_model(spark, root).trips)
 
 
 def rider_activity(spark: SparkSession, root: str) -> DataFrame:
-    return marts.rider_activity(_model(spark, root).star)
+    return marts.rider_activity(_model(spark, root).trips)
 
 
 def demand_by_period(spark: SparkSession, root: str) -> DataFrame:
-    return marts.demand_by_period(_model(spark, root).star)
+    return marts.demand_by_period(_model(spark, root).trips)
 
 
 def peak_offpeak_demand(spark: SparkSession, root: str) -> DataFrame:
-    return marts.peak_offpeak_demand(_model(spark, root).star)
+    return marts.peak_offpeak_demand(_model(spark, root).trips)
 
 
 def vehicle_daily_rides(spark: SparkSession, root: str) -> DataFrame:
@@ -201,30 +201,30 @@ def vehicle_daily_rides(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ride_fare_deviations(spark: SparkSession, root: str) -> DataFrame:
-    return marts.ride_fare_deviations(_model(spark, root).star)
+    return marts.ride_fare_deviations(_model(spark, root).trips)
 
 
 def fare_collection_by_day(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return marts.fare_collection_by_day(m.star, m.payment_rows)
+    return marts.fare_collection_by_day(m.trips, m.payment_rows)
 
 
 def riders_with_unpaid_rides(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return marts.riders_with_unpaid_rides(m.star, m.payment_rows)
+    return marts.riders_with_unpaid_rides(m.trips, m.payment_rows)
 
 
 def payment_amount_mismatches(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return marts.payment_amount_mismatches(m.star, m.payment_rows)
+    return marts.payment_amount_mismatches(m.trips, m.payment_rows)
 
 
 def approx_distinct_riders_by_route_day(spark: SparkSession, root: str) -> DataFrame:
-    return marts.approx_distinct_riders_by_route_day(_model(spark, root).star)
+    return marts.approx_distinct_riders_by_route_day(_model(spark, root).trips)
 
 
 def approx_ride_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return marts.approx_ride_duration_quantiles(_model(spark, root).star)
+    return marts.approx_ride_duration_quantiles(_model(spark, root).trips)
 
 
 def approx_speed_quantiles_by_route(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +251,7 @@ def domain_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def ride_payment_mismatches(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return checks.ride_payment_mismatches(m.star.select("ride_id"), m.payment_rows)
+    return checks.ride_payment_mismatches(m.trips.select("ride_id"), m.payment_rows)
 
 
 def route_history_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -275,7 +275,7 @@ def warehouse_table_counts(spark: SparkSession, root: str) -> DataFrame:
             "dim_user": m.user_lookup,
             "dim_route": m.route_lookup,
             "dim_vehicle": m.vehicle_lookup,
-            "fact_ride": m.star,
+            "fact_ride": m.trips,
             "fact_payment": m.payment_rows,
         }
     )

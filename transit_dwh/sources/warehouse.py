@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    DateType,
     LongType,
     MapType,
     StringType,
@@ -105,8 +106,14 @@ class Warehouse:
         return self.read_paths(table, pub.paths[table])
 
     def read_paths(self, table: str, paths: list[str]) -> DataFrame:
-        """The rows of a table in the given folders, published or not."""
+        """The rows of a table in the given folders, published or not.
+
+        A partitioned table has its partition column too, so that filters on it
+        skip folders.
+        """
         schema = self.schemas[table]
+        if table in PARTITIONING:
+            schema = StructType([*schema.fields, StructField(PARTITIONING[table][0], DateType())])
         if not paths:
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(*paths)
