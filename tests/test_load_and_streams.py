@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from transit_dwh.functions import messages
 from transit_dwh.operators import checks, marts
-from transit_dwh.plans import reports
+from transit_dwh.plans import jobs, reports
 from transit_dwh.plans.load import OrphanRowsError, published_counts, published_rides, published_tables, run_batch_load
+from transit_dwh.plans.model import BATCH_TABLES
 from transit_dwh.sources.raw import read_extract
 from transit_dwh.sources.warehouse import Warehouse
 from transit_dwh.streaming.positions import read_ingested, start_position_ingest
@@ -55,6 +56,13 @@ def test_load_publishes_consistent_warehouse(spark, data_dir, scratch_dir):
     assert _counts(published_counts(spark, target)) == first
 
 
+def test_staging_keeps_every_delivered_row(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    expected = {f"stg_{name}": read_extract(spark, root, name).count() for name in BATCH_TABLES}
+    expected["stg_vehicle_positions"] = reports.parse_position_messages(spark, root).count()
+    assert _counts(jobs.stage_raw_extracts(spark, root)) == expected
+
+
 def test_ingest_resumes_without_loss_or_repeats(spark, data_dir, scratch_dir):
     root = f"{data_dir}/sf0.001"
     raw = read_extract(spark, root, "position_messages")

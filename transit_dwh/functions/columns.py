@@ -87,8 +87,3 @@ def exact_mean(total: Column, count: Column, scale: int, precision: int) -> Colu
     magnitude = (twice - F.pmod(twice, step)) / step
     signed = F.when(units < 0, -magnitude).otherwise(magnitude)
     return F.when(count > 0, (signed / F.lit(factor)).cast(DecimalType(precision, scale)))
-
-
-def value_text(c: Column) -> Column:
-    """A key value as text: integers in decimal digits, strings unchanged."""
-    return c.cast("string")

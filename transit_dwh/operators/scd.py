@@ -184,16 +184,6 @@ def scd2_apply(
     )
 
 
-def route_history(clean_snapshots: DataFrame) -> DataFrame:
-    """The route dimension built from the whole series of monthly extracts."""
-    return scd2_apply_series(clean_snapshots).dimension
-
-
-def route_snapshot_changes(clean_snapshots: DataFrame) -> DataFrame:
-    """Label each route of each extract new, changed or unchanged."""
-    return scd2_apply_series(clean_snapshots).changes
-
-
 def change_counts(changes: DataFrame, time_col: str = "extracted_at") -> DataFrame:
     """New and changed keys per snapshot; two zeros mean the snapshot writes nothing."""
     return changes.groupBy(time_col).agg(

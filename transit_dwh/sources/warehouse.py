@@ -9,8 +9,8 @@ A load writes every table it changes into fresh folders and only then appends
 its manifest rows (one small file, committed atomically by Spark's output
 committer). Readers take the highest published run id, so a failed or
 half-written load is invisible and the previous warehouse stays readable.
-Append-only tables (the calendar, the telemetry fact) are lists of folders:
-a run adds a folder with its new rows and carries the earlier ones forward.
+The append-only calendar is a list of folders: a run adds a folder with its
+new rows and carries the earlier ones forward.
 Assumes a single writer at a time.
 """
 
