@@ -7,7 +7,9 @@ import pytest
 
 from transit_dwh.plans.load import QUARANTINE_SCHEMAS, run_batch_load
 from transit_dwh.plans.model import TransitModel
-from transit_dwh.plans.movement_load import publish_dimensions, run_movement_load
+from transit_dwh.plans.movement_load import (
+    NIGHTLY_SCHEMAS, movement_with_nights, publish_dimensions, run_movement_load, run_nightly_movement_load,
+)
 from transit_dwh.sources.warehouse import Warehouse
 
 NOON = dt.datetime(2024, 11, 26, 12, 0)
@@ -75,3 +77,23 @@ def test_windows_are_stored_once_and_keep_their_ids(spark, raw, scratch_dir):
     assert sorted(wh.read("fact_vehicle_movement").collect()) == sorted(before)
     assert sorted(r.vehicle_id_nk for r in wh.read("dim_vehicle").collect()) == [7, 8]
     assert wh.read("movement_quarantine").count() == 1
+
+
+def test_a_later_night_revises_a_window_and_counts_no_event_twice(spark, raw, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh", QUARANTINE_SCHEMAS | NIGHTLY_SCHEMAS)
+    publish_dimensions(TransitModel(spark, raw), wh)
+    first = [_message(1, 7, 1, 10), _message(2, 8, 2, 20)]
+    repeated, late, new = _message(1, 7, 3, 99), _message(4, 7, 4, 30), _message(5, 7, 6, 50)
+    second = [(0, offset + 10, at + dt.timedelta(days=1), text) for _, offset, at, text in (repeated, late, new)]
+
+    def load(rows):
+        night = {"position_messages": spark.createDataFrame(rows, MESSAGES)}
+        return run_nightly_movement_load(TransitModel(spark, raw, extracts=night), wh)
+
+    assert load(first) and load(second)
+    rows = {(r.vehicle_id, r.window_start.minute): r for r in movement_with_nights(wh).collect()}
+    assert {k: (float(r.avg_speed_kmh), r.events_count, r.first_night.day, r.last_night.day) for k, r in rows.items()} == {
+        (7, 0): (20.0, 2, 26, 27), (7, 5): (50.0, 1, 27, 27), (8, 0): (20.0, 1, 26, 26)}
+    assert rows[7, 5].id > max(rows[7, 0].id, rows[8, 0].id)
+    run = wh.latest().run_id
+    assert not load(second) and wh.latest().run_id == run

@@ -3,7 +3,9 @@
 import datetime as dt
 import json
 
-from transit_dwh.streaming.positions import read_movement_windows, start_movement_stream
+from transit_dwh.streaming.positions import (
+    live_position_table, read_movement_windows, start_live_positions, start_movement_stream,
+)
 
 SCHEMA = "kafka_partition int, kafka_offset long, received_at timestamp, payload string"
 NOON = dt.datetime(2024, 11, 26, 12, 0)
@@ -36,3 +38,25 @@ def test_future_events_copies_and_restarts_do_not_change_windows(spark, scratch_
     assert [(r.window_start, r.events_count, float(r.avg_speed_kmh)) for r in rows] == [
         (NOON, 3, 20.0), (NOON + 60 * minute, 1, 40.0), (NOON + dt.timedelta(days=400), 1, 99.0),
     ]
+
+
+def test_live_positions_follow_the_latest_event_over_restarts(spark, scratch_dir):
+    def located(offset, minute, received, latitude, route=None):
+        # Made up for the test.
+        payload = {"event_id": f"p{offset}", "vehicle_id": 8123, "route_number": route, "speed_kmh": 10,
+                   "event_time": (NOON + dt.timedelta(minutes=minute)).strftime("%Y-%m-%dT%H:%M:%SZ"),
+                   "coordinates": {"latitude": latitude, "longitude": 2}}
+        return (0, offset, NOON + dt.timedelta(minutes=received), json.dumps(payload))
+
+    batches = [
+        ([located(1, 1, 2, 10, "N7"), located(2, 60, 3, 99)], 10),  # the second has a wrong clock
+        ([located(3, 0, 90, 11)], 10),  # late
+        ([located(5, 5, 7, 13), located(4, 5, 6, 12)], 12),  # two at once: the one received first
+    ]
+    for number, (rows, latitude) in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch_dir}/in/{number}")
+        source = spark.readStream.schema(SCHEMA).parquet(f"{scratch_dir}/in/*")
+        start_live_positions(source, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+        (row,) = live_position_table(spark, f"{scratch_dir}/out").read("live_positions").collect()
+        assert row.latitude == latitude
+    assert row.route_number is None

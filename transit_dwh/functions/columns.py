@@ -43,6 +43,11 @@ def time_sk(ts: Column | str) -> Column:
     )
 
 
+def instant(key: str) -> Column:
+    """The instant that a calendar key (yyyyMMddHHmmss) stands for."""
+    return F.to_timestamp(F.col(key).cast("string"), "yyyyMMddHHmmss")
+
+
 def calendar_columns(ts: Column | str) -> list[Column]:
     """Calendar attributes of an instant, named as in the calendar dimension.
 

@@ -245,6 +245,25 @@ def integrity_report(wh: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def table_changes(name: str, before: DataFrame, after: DataFrame, key: Sequence[str], ignore: Sequence[str] = ("load_dt",)) -> DataFrame:
+    """How many rows of a table were added, removed and changed between two loads, matched by ``key``.
+
+    NULL equals NULL, as always between rows compared as a whole.
+    """
+    rest = [c for c in before.columns if c not in key and c not in ignore]
+    row = F.struct(F.lit(True).alias("_there"), *rest)
+    old, new = before.select(*key, row.alias("_old")), after.select(*key, row.alias("_new"))
+    both = old.join(new, list(key), "full_outer")
+    was, stays = F.col("_old").isNotNull(), F.col("_new").isNotNull()
+    return both.agg(
+        F.count_if(was).alias("rows_before"),
+        F.count_if(stays).alias("rows_after"),
+        F.count_if(~was).alias("rows_added"),
+        F.count_if(~stays).alias("rows_removed"),
+        F.count_if(was & stays & (F.col("_old") != F.col("_new"))).alias("rows_changed"),
+    ).select(F.lit(name).alias("table_name"), "*")
+
+
 def diff_tables(first: dict[str, DataFrame], second: dict[str, DataFrame], ignore: Sequence[str] = ("load_dt",)) -> DataFrame:
     """Rows present in one run's table and not the other's (by multiplicity), as JSON."""
     frames = []

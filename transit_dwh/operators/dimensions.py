@@ -56,6 +56,19 @@ def rider_dimension(clean_riders: DataFrame, previous: DataFrame | None = None,
     )
 
 
+def rider_changes(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Riders of two versions of the dimension: kept, joined or left, with both keys and the later attributes."""
+    before = first.select("user_id_nk", F.col("user_sk").alias("first_user_sk"))
+    after = second.withColumnRenamed("user_sk", "second_user_sk")
+    status = (
+        F.when(F.col("first_user_sk").isNull(), "joined").when(F.col("second_user_sk").isNull(), "left").otherwise("kept")
+    )
+    return before.join(after, "user_id_nk", "full_outer").select(
+        F.col("user_id_nk").alias("user_id"), status.alias("status"), "first_user_sk", "second_user_sk",
+        "name", "email", "city", "created_at",
+    )
+
+
 def vehicle_dimension(
     clean_vehicles: DataFrame,
     previous: DataFrame | None = None,

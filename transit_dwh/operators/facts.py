@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transit_dwh.functions.columns import time_sk, ts_literal
+from transit_dwh.functions.columns import instant, time_sk, ts_literal
 from transit_dwh.operators.joins import as_of_condition, broadcast_if_small, lookup_key
 
 # The route dimension grows with routes and tariff changes, not with rides;
@@ -156,11 +156,6 @@ def payment_quarantine(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _instant(key: str):
-    """The instant that a calendar key (yyyyMMddHHmmss) stands for."""
-    return F.to_timestamp(F.col(key).cast("string"), "yyyyMMddHHmmss")
-
-
 def star_join(fact_ride: DataFrame, dim_user: DataFrame, dim_route: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
     """The rows of :func:`ride_star` from stored warehouse tables, joined on surrogate keys.
 
@@ -172,5 +167,5 @@ def star_join(fact_ride: DataFrame, dim_user: DataFrame, dim_route: DataFrame, d
     users = dim_user.select("user_sk", F.col("user_id_nk").alias("user_id"), "city")
     keyed = fact_ride.join(routes, "route_sk").join(vehicles, "vehicle_sk", "left").join(users, "user_sk")
     return ride_star(keyed.withColumnRenamed("ride_id_nk", "ride_id").withColumns(
-        {"start_time": _instant("start_time_sk"), "end_time": _instant("end_time_sk")}
+        {"start_time": instant("start_time_sk"), "end_time": instant("end_time_sk")}
     ))

@@ -134,6 +134,88 @@ def vehicle_daily_rides(star: DataFrame) -> DataFrame:
     )
 
 
+def rider_cohort_retention(star: DataFrame, riders: DataFrame) -> DataFrame:
+    """Riders by month of registration: how many ride in each month, their rides and fares.
+
+    Rides are summed per rider and month before the registration time is joined
+    to them, so a shared account adds one row a month.
+    """
+    monthly = star.groupBy("user_id", F.trunc("start_time", "month").alias("ride_month")).agg(
+        F.count(F.lit(1)).alias("_rides"), F.sum("fare_amount").alias("_fare")
+    )
+    registered = riders.select("user_id", F.trunc("created_at", "month").alias("cohort_month"))
+    active = monthly.join(registered, "user_id").groupBy("cohort_month", "ride_month").agg(
+        F.count(F.lit(1)).alias("active_riders"), F.sum("_rides").alias("rides"), _fare_total("_fare")
+    )
+    sizes = registered.groupBy(F.col("cohort_month").alias("_cohort")).agg(F.count(F.lit(1)).alias("cohort_riders"))
+    return active.join(sizes, F.col("cohort_month").eqNullSafe(F.col("_cohort"))).select(
+        "cohort_month", "ride_month", "cohort_riders", "active_riders",
+        (F.col("active_riders") / F.col("cohort_riders")).alias("retention"), "rides", "fare_total",
+    )
+
+
+def ride_completion_by_vehicle_month(star: DataFrame) -> DataFrame:
+    """Rides with and without an end per vehicle and month; rides of unknown vehicles form one group."""
+    completed = F.count("end_time")
+    rides = F.count(F.lit(1))
+    return star.groupBy("vehicle_id", F.trunc("start_time", "month").alias("ride_month")).agg(
+        rides.alias("rides"),
+        completed.alias("completed_rides"),
+        (rides - completed).alias("open_rides"),
+        (completed / rides).alias("completed_share"),
+    )
+
+
+def accounts_with_overlapping_rides(star: DataFrame) -> DataFrame:
+    """Accounts with several rides under way at once: the peak, its first moment and the rides involved.
+
+    Starts and ends are counted per account and moment, and a running total over
+    them gives the rides under way. The running total is taken per account and
+    day and carried on from day to day, so a shared account with very many rides
+    is spread over its days. A ride is alone if it is the only one under way from
+    its start until the next change and that change is its end.
+    """
+    edges = F.inline(F.array(
+        F.struct(F.col("start_time").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.col("end_time").alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
+    ))
+    changes = (
+        star.where(F.col("end_time") > F.col("start_time"))
+        .select("user_id", edges)
+        .groupBy("user_id", "at")
+        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+        .withColumn("_day", F.to_date("at"))
+    )
+    net = F.sum(F.col("starts") - F.col("ends"))
+    days = Window.partitionBy("user_id").orderBy("_day")
+    carried = (
+        changes.groupBy("user_id", "_day")
+        .agg(net.alias("_net"), F.min_by("ends", "at").alias("_first_ends"))
+        .select(
+            "user_id", "_day",
+            F.coalesce(F.sum("_net").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+            F.lead("_first_ends").over(days).alias("_next_day_ends"),
+        )
+    )
+    in_day = Window.partitionBy("user_id", "_day").orderBy("at")
+    moments = changes.join(carried, ["user_id", "_day"]).select(
+        "user_id", "at", "starts",
+        (F.col("_before") + net.over(in_day)).alias("under_way"),
+        F.coalesce(F.lead("ends").over(in_day), F.col("_next_day_ends")).alias("next_ends"),
+    )
+    alone = (F.col("under_way") == 1) & (F.col("starts") == 1) & (F.col("next_ends") > 0)
+    peak = F.max(F.struct("under_way", (-F.unix_micros("at")).alias("before")))
+    per_user = moments.groupBy("user_id").agg(
+        peak.alias("_peak"), (F.sum("starts") - F.count_if(alone)).alias("overlapping_rides")
+    )
+    return per_user.where(F.col("_peak.under_way") > 1).select(
+        "user_id",
+        F.col("_peak.under_way").alias("peak_rides"),
+        F.timestamp_micros(-F.col("_peak.before")).alias("peak_at"),
+        "overlapping_rides",
+    )
+
+
 def ride_fare_deviations(star: DataFrame) -> DataFrame:
     """Rides charged other than their route version's tariff (NULL against a value counts)."""
     return star.where(~F.col("fare_amount").eqNullSafe(F.col("base_fare"))).select(

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transit_dwh.functions.columns import exact_mean, time_sk, ts_literal
+from transit_dwh.functions.columns import exact_mean, instant, time_sk, ts_literal
 from transit_dwh.operators.clean import dedup_first
 from transit_dwh.operators.joins import broadcast_if_small
 
 WINDOW = "5 minutes"
 LATENESS = dt.timedelta(minutes=10)
 SESSION_GAP_SECONDS = 600
+EARTH_RADIUS_KM = 6371
+# A faster step between two reports is an error of position.
+MAX_SPEED_KMH = 150
 ROUTE_BROADCAST_ROWS = 1_000_000
 VEHICLE_BROADCAST_ROWS = 1_000_000
 
@@ -58,6 +61,56 @@ def window_stats(events: DataFrame) -> DataFrame:
     return finish_window_measures(window_measures(grouped))
 
 
+WINDOW_KEYS = ["vehicle_id", "route_number", "window_start"]
+
+
+def window_sums(events: DataFrame) -> DataFrame:
+    """Per window the sums behind its measures, and the first and last night an event of it arrived."""
+    night = F.to_date("received_at")
+    return events.groupBy("vehicle_id", "route_number", F.window("event_time", WINDOW).start.alias("window_start")).agg(
+        F.sum("speed_kmh").cast("decimal(20,2)").alias("speed_sum"),
+        F.count("speed_kmh").alias("speed_count"),
+        F.max("speed_kmh").alias("max_speed_kmh"),
+        F.sum("passengers_estimated").alias("passengers_sum"),
+        F.count("passengers_estimated").alias("passengers_count"),
+        F.count(F.lit(1)).alias("events"),
+        F.min(night).alias("first_night"),
+        F.max(night).alias("last_night"),
+    )
+
+
+def add_window_sums(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Both sets of sums as one, a row per window."""
+    added = ["speed_sum", "speed_count", "passengers_sum", "passengers_count", "events"]
+    return stored.unionByName(new).groupBy(*WINDOW_KEYS).agg(
+        *[F.sum(c).cast(new.schema[c].dataType).alias(c) for c in added],
+        F.max("max_speed_kmh").alias("max_speed_kmh"),
+        F.min("first_night").alias("first_night"),
+        F.max("last_night").alias("last_night"),
+    )
+
+
+def windows_from_sums(sums: DataFrame) -> DataFrame:
+    """The rows of :func:`window_stats` from stored sums."""
+    start = F.col("window_start")
+    return finish_window_measures(sums.select(
+        "vehicle_id", "route_number", "max_speed_kmh",
+        F.struct(start.alias("start"), F.timestamp_seconds(F.unix_seconds(start) + 300).alias("end")).alias("window"),
+        F.col("speed_sum").alias("_speed_sum"), F.col("speed_count").alias("_speed_n"),
+        F.col("passengers_sum").alias("_pass_sum"), F.col("passengers_count").alias("_pass_n"),
+        F.col("events").alias("_events"),
+    ))
+
+
+def stored_movement(fact: DataFrame, dim_vehicle: DataFrame, dim_route: DataFrame) -> DataFrame:
+    """Stored telemetry fact rows with what the analyses need of their vehicle, route and time."""
+    vehicles = dim_vehicle.select("vehicle_sk", F.col("vehicle_id_nk").alias("vehicle_id"), "capacity")
+    routes = dim_route.select("route_sk", "route_id_nk")
+    joined = fact.join(broadcast_if_small(vehicles, VEHICLE_BROADCAST_ROWS), "vehicle_sk").join(
+        broadcast_if_small(routes, ROUTE_BROADCAST_ROWS), "route_sk")
+    return joined.withColumn("window_start", instant("time_sk"))
+
+
 def resolve_windows(
     windows: DataFrame,
     dim_vehicle: DataFrame,
@@ -212,3 +265,42 @@ def service_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
         F.avg(F.col("speed_kmh").cast("double")).alias("avg_speed_kmh"),
         F.max("speed_kmh").alias("max_speed_kmh"),
     )
+
+
+def _distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    """Great-circle distance between two points given in degrees (haversine formula)."""
+    def half_chord(a: str, b: str) -> Column:
+        return F.pow(F.sin(F.radians(F.col(b) - F.col(a)) / 2), 2)
+
+    h = half_chord(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half_chord(lon1, lon2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def daily_mileage(events: DataFrame) -> DataFrame:
+    """Kilometres per vehicle and UTC day, summed over steps between consecutive located events.
+
+    Steps of SESSION_GAP_SECONDS or more, or faster than MAX_SPEED_KMH, add
+    nothing. Events are ordered per vehicle and hour. Those close enough to the
+    end of an hour to begin a step into the next are repeated there, so no task
+    needs more than an hour of one vehicle.
+    """
+    hour = F.date_trunc("hour", "event_time")
+    next_hour = F.timestamp_seconds(F.unix_seconds(hour) + 3600)
+    reaches_on = F.unix_seconds(next_hour) - F.unix_seconds("event_time") <= SESSION_GAP_SECONDS
+    located = events.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "vehicle_id", "event_time", "event_id",
+        F.col("latitude").cast("double").alias("_lat"), F.col("longitude").cast("double").alias("_lon"),
+        F.explode(F.when(reaches_on, F.array(hour, next_hour)).otherwise(F.array(hour))).alias("_hour"),
+    )
+    order = Window.partitionBy("vehicle_id", "_hour").orderBy("event_time", "event_id")
+    steps = located.withColumns({
+        "_from_lat": F.lag("_lat").over(order),
+        "_from_lon": F.lag("_lon").over(order),
+        "_seconds": (F.unix_micros("event_time") - F.unix_micros(F.lag("event_time").over(order))) / 1_000_000,
+    }).where(F.col("_hour") == hour)
+    km = _distance_km("_from_lat", "_from_lon", "_lat", "_lon")
+    driven = (F.col("_seconds") < SESSION_GAP_SECONDS) & (km * 3600 <= F.col("_seconds") * MAX_SPEED_KMH)
+    return steps.groupBy("vehicle_id", F.to_date("event_time").alias("service_date")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.coalesce(F.sum(F.when(driven, km)), F.lit(0.0)).alias("distance_km"),
+    )

@@ -6,16 +6,21 @@ The load writes into a fresh warehouse folder below ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_dwh.functions import messages
-from transit_dwh.operators import checks
-from transit_dwh.plans.load import QUARANTINE_SCHEMAS, published_tables, run_batch_load
+from transit_dwh.operators import checks, dimensions
+from transit_dwh.plans.load import QUARANTINE_SCHEMAS, load_rider_dimension, published_tables, run_batch_load
+from transit_dwh.plans.mart_store import control_totals, refresh_marts
 from transit_dwh.plans.model import BATCH_TABLES, REPORT_RUN_TS, TransitModel
-from transit_dwh.plans.movement_load import append_instants, publish_dimensions, run_movement_load
+from transit_dwh.plans.movement_load import (
+    NIGHTLY_SCHEMAS, append_instants, movement_with_nights, publish_dimensions, run_movement_load, run_nightly_movement_load,
+)
 from transit_dwh.session import configure, scratch_path
 from transit_dwh.sources.raw import read_extract
 from transit_dwh.sources.warehouse import Warehouse
@@ -112,6 +117,76 @@ def unresolved_movement_windows(spark: SparkSession, root: str) -> DataFrame:
     return _telemetry_warehouse(spark, root).read("movement_quarantine")
 
 
+def vehicle_movement_load_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Load the telemetry fact night by night; its windows with the nights that counted towards them."""
+    m = TransitModel(spark, root)
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"), QUARANTINE_SCHEMAS | NIGHTLY_SCHEMAS)
+    publish_dimensions(m, wh)
+    raw = m.raw("position_messages")
+    days = raw.select(F.to_date("received_at").alias("day")).distinct().orderBy("day").collect()
+    nights = [r["day"] for r in days]
+    # The last night is delivered twice, as after a failed transfer; that adds nothing.
+    for day in [*nights, *nights[-1:]]:
+        start = F.lit(day).cast("timestamp")
+        after = F.lit(day + dt.timedelta(days=1)).cast("timestamp")
+        delivered = raw.where((F.col("received_at") >= start) & (F.col("received_at") < after))
+        run_nightly_movement_load(TransitModel(spark, root, extracts={"position_messages": delivered}), wh)
+    return movement_with_nights(wh)
+
+
+# What identifies a row of each warehouse table from one load to the next.
+ROW_KEYS = {
+    "dim_datetime": ["time_sk"],
+    "dim_user": ["user_id_nk"],
+    "dim_route": ["route_id_nk", "valid_from"],
+    "dim_vehicle": ["vehicle_id_nk"],
+    "fact_ride": ["ride_id_nk"],
+    "fact_payment": ["payment_id_nk"],
+    "fact_vehicle_movement": ["id"],
+}
+
+
+def next_night_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load two nights, the second from later extracts; what changed in each table.
+
+    The first night has all route extracts but the latest, and the telemetry fact.
+    """
+    configure(spark)
+    target = scratch_path(spark, "warehouse")
+    routes = read_extract(spark, root, "route_snapshots")
+    latest = routes.agg(F.max("extracted_at").alias("latest"))
+    earlier = routes.join(F.broadcast(latest), F.col("extracted_at") < F.col("latest")).drop("latest")
+    run_batch_load(spark, root, target, REPORT_RUN_TS, extracts={"route_snapshots": earlier})
+    run_movement_load(TransitModel(spark, root), Warehouse(spark, target, QUARANTINE_SCHEMAS))
+    first = published_tables(spark, target, list(ROW_KEYS))
+    later = {t: read_extract(spark, root, t, file=f"{t}_later") for t in ("riders", "vehicles")}
+    run_batch_load(spark, root, target, REPORT_RUN_TS + dt.timedelta(days=1), extracts=later)
+    second = published_tables(spark, target, list(ROW_KEYS))
+    changes = [checks.table_changes(t, first[t], second[t], key) for t, key in ROW_KEYS.items()]
+    return reduce(DataFrame.unionByName, changes)
+
+
+def rider_dimension_second_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Load the rider dimension from two successive extracts; who stayed, joined and left, with their keys."""
+    configure(spark)
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    versions = []
+    for file in ("riders", "riders_later"):
+        extract = read_extract(spark, root, "riders", file=file)
+        load_rider_dimension(TransitModel(spark, root, extracts={"riders": extract}), wh)
+        versions.append(wh.read("dim_user"))
+    return dimensions.rider_changes(*versions)
+
+
+def refresh_data_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Load the warehouse and store all analysis marts from its tables; control totals of each mart."""
+    configure(spark)
+    target = scratch_path(spark, "warehouse")
+    run_batch_load(spark, root, target, REPORT_RUN_TS)
+    run_movement_load(TransitModel(spark, root), Warehouse(spark, target, QUARANTINE_SCHEMAS))
+    return control_totals(refresh_marts(spark, target, scratch_path(spark, "marts"), REPORT_RUN_TS))
+
+
 def position_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream every delivered message through the ingest job; the typed position rows it wrote."""
     from transit_dwh.sources.raw import extract_path
@@ -139,6 +214,19 @@ def vehicle_movement_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_movement_windows(spark, out)
 
 
+def live_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every delivered message through the live map's job; the newest position of every vehicle."""
+    from transit_dwh.sources.raw import extract_path
+    from transit_dwh.sources.messages import message_files_stream
+    from transit_dwh.streaming.positions import live_position_table, start_live_positions
+
+    configure(spark)
+    out, ckpt = scratch_path(spark, "live-positions"), scratch_path(spark, "live-positions-ckpt")
+    source = message_files_stream(spark, extract_path(root, "position_messages"), FILES_PER_BATCH)
+    start_live_positions(source, out, ckpt).awaitTermination()
+    return live_position_table(spark, out).read("live_positions")
+
+
 def jdbc_warehouse_sync(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
     """Push dimensions and facts to a relational warehouse and read the keys back in parallel.
 

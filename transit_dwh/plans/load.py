@@ -60,12 +60,16 @@ def run_batch_load(
     warehouse_root: str,
     run_ts: dt.datetime | None = None,
     on_orphan: str = "quarantine",
+    extracts: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Load the warehouse from the extracts below ``raw_root``; returns published row counts."""
+    """Load the warehouse from the extracts below ``raw_root``; returns published row counts.
+
+    ``extracts`` replaces some of them (see :class:`TransitModel`).
+    """
     if on_orphan not in ("quarantine", "fail"):
         raise ValueError("on_orphan must be 'quarantine' or 'fail'")
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    model = TransitModel(spark, raw_root, run_ts)
+    model = TransitModel(spark, raw_root, run_ts, extracts)
     wh = Warehouse(spark, warehouse_root, QUARANTINE_SCHEMAS)
     prev = wh.init_schema(run_ts, write_empty=False)
     run_id = prev.run_id + 1
@@ -160,6 +164,16 @@ def run_batch_load(
     return published_counts(spark, warehouse_root)
 
 
+def load_rider_dimension(model: TransitModel, wh: Warehouse) -> None:
+    """Bring the stored rider dimension alone up to date with the extract of ``model``."""
+    prev = wh.init_schema(model.run_ts, write_empty=False)
+    stored = wh.read("dim_user", prev)
+    floor = max(_mark(prev.marks, "user_sk"), _max(stored, "user_sk"))
+    path = wh.write("dim_user", dimensions.rider_dimension(model.riders, stored, floor), prev.run_id + 1)
+    highest = max(floor, _max(wh.read_paths("dim_user", [path]), "user_sk"))
+    wh.publish(prev.run_id + 1, model.run_ts, prev.paths | {"dim_user": [path]}, prev.marks | {"user_sk": str(highest)})
+
+
 def _max(df: DataFrame, col: str) -> int:
     return int(df.agg(F.max(col)).first()[0] or 0)
 

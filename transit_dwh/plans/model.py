@@ -27,12 +27,22 @@ BATCH_TABLES = ["riders", "route_snapshots", "vehicles", "rides", "payments"]
 
 
 class TransitModel:
-    def __init__(self, spark: SparkSession, root: str, run_ts: dt.datetime = REPORT_RUN_TS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        run_ts: dt.datetime = REPORT_RUN_TS,
+        extracts: dict[str, DataFrame] | None = None,
+    ):
+        """``extracts`` holds tables, as ``read_extract`` gives them, to use instead of those below ``root``."""
         self.spark = configure(spark)
         self.root = root
         self.run_ts = run_ts
+        self.extracts = extracts or {}
 
     def raw(self, table: str) -> DataFrame:
+        if table in self.extracts:
+            return self.extracts[table]
         return read_extract(self.spark, self.root, table)
 
     @cached_property

@@ -4,6 +4,10 @@ A run takes every message delivered so far, so a late event revises its window,
 and a window keeps the id it got first. Window starts are added to the calendar,
 and windows without a known vehicle and exactly one route version are set aside.
 All three tables are published together; a failure leaves the previous run.
+
+``run_nightly_movement_load`` reaches the same fact from one night's messages at a
+time. It remembers which events were counted and keeps sums per window, to which
+a night adds.
 """
 
 from __future__ import annotations
@@ -13,13 +17,18 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transit_dwh.functions.columns import time_sk
 from transit_dwh.operators import calendar, checks, telemetry
 from transit_dwh.operators.keys import KEY_BUCKETS, assign_surrogate_keys, max_key
 from transit_dwh.plans.load import LoadCheckError
 from transit_dwh.plans.model import TransitModel
+from transit_dwh.schemas import COUNTED_EVENTS, WINDOW_SUMS
 from transit_dwh.session import cut_lineage
 from transit_dwh.sources.warehouse import Warehouse
 
+# What the load by nights stores beside the fact.
+NIGHTLY_SCHEMAS = {"counted_events": COUNTED_EVENTS, "window_sums": WINDOW_SUMS}
+
 # New windows numbered in one task.
 WINDOWS_PER_BUCKET = 2_000_000
 
@@ -70,13 +79,17 @@ def run_movement_load(model: TransitModel, wh: Warehouse, run_ts: dt.datetime |
     The warehouse must hold vehicles and routes (see :func:`publish_dimensions`
     and the nightly batch load).
     """
-    run_ts = run_ts or model.run_ts
+    publish_windows(model.windows, wh, run_ts or model.run_ts, {})
+
+
+def publish_windows(windows: DataFrame, wh: Warehouse, run_ts: dt.datetime, also: dict[str, list[str]]) -> None:
+    """Store the fact of these windows and publish it, together with the folders of ``also``."""
     prev = wh.latest()
     if prev is None or not prev.paths.get("dim_vehicle") or not prev.paths.get("dim_route"):
         raise ValueError("load vehicles and routes before the telemetry fact")
-    run_id, paths, marks = prev.run_id + 1, dict(prev.paths), dict(prev.marks)
+    run_id, paths, marks = prev.run_id + 1, prev.paths | also, dict(prev.marks)
     dim_route = wh.read("dim_route", prev)
-    windows = cut_lineage(telemetry.resolve_windows(model.windows, wh.read("dim_vehicle", prev), dim_route))
+    windows = cut_lineage(telemetry.resolve_windows(windows, wh.read("dim_vehicle", prev), dim_route))
 
     starts = windows.select(F.col("window_start").alias("ts"))
     paths["dim_datetime"] = append_instants(wh, starts, prev.paths.get("dim_datetime", []), run_id)
@@ -94,3 +107,46 @@ def run_movement_load(model: TransitModel, wh: Warehouse, run_ts: dt.datetime |
             raise LoadCheckError(f"{name}: {found}")
     marks["movement_id"] = str(max(floor, max_key(written, "id")))
     wh.publish(run_id, run_ts, paths, marks)
+
+
+def run_nightly_movement_load(messages: TransitModel, wh: Warehouse) -> bool:
+    """Add the messages of one night to the stored fact; False if they bring no new event.
+
+    Nights must come in the order of arrival, since the copy of an event that
+    arrived first is the one that counts. ``wh`` needs NIGHTLY_SCHEMAS.
+    """
+    prev = wh.latest()
+    if prev is None:
+        raise ValueError("load vehicles and routes before the telemetry fact")
+    counted = wh.read_paths("counted_events", prev.paths.get("counted_events", []))
+    fresh = cut_lineage(messages.events.join(counted, "event_id", "left_anti"))
+    if fresh.isEmpty():
+        return False
+    run_id = prev.run_id + 1
+    stored = wh.read_paths("window_sums", prev.paths.get("window_sums", []))
+    sums = telemetry.add_window_sums(stored, telemetry.window_sums(fresh))
+    also = {
+        "counted_events": [*prev.paths.get("counted_events", []), wh.write("counted_events", fresh, run_id)],
+        "window_sums": [wh.write("window_sums", sums, run_id)],
+    }
+    windows = telemetry.windows_from_sums(wh.read_paths("window_sums", also["window_sums"]))
+    publish_windows(windows, wh, messages.run_ts, also)
+    return True
+
+
+def movement_with_nights(wh: Warehouse) -> DataFrame:
+    """The stored fact with natural keys and the first and last night that counted towards each window."""
+    pub = wh.latest()
+    vehicles = wh.read("dim_vehicle", pub).select("vehicle_sk", F.col("vehicle_id_nk").alias("vehicle_id"))
+    routes = wh.read("dim_route", pub).select("route_sk", "route_number", F.col("route_id_nk").alias("route_id"))
+    nights = wh.read_paths("window_sums", pub.paths.get("window_sums", [])).select(
+        "vehicle_id", "route_number", "window_start", time_sk("window_start").alias("time_sk"), "first_night", "last_night"
+    )
+    fact = wh.read_paths("fact_vehicle_movement", pub.paths.get("fact_vehicle_movement", []))
+    return (
+        fact.join(vehicles, "vehicle_sk").join(routes, "route_sk").join(nights, ["vehicle_id", "route_number", "time_sk"])
+        .select(
+            "vehicle_id", "route_number", "window_start", "id", "route_id", "time_sk", "avg_speed_kmh", "max_speed_kmh",
+            "avg_passengers_estimated", "events_count", "first_night", "last_night",
+        )
+    )

@@ -455,3 +455,48 @@ VEHICLE_MOVEMENT_STREAM_SQL = TELEMETRY.replace(
     "FROM positions) WHERE rn = 1)",
     "FROM positions WHERE epoch_us(received_at) - epoch_us(event_time) <= 600000000) WHERE rn = 1)",
 ) + "SELECT * FROM windows"
+
+LIVE_VEHICLE_POSITIONS_SQL = TELEMETRY + """
+SELECT vehicle_id, event_time, received_at, route_number, latitude, longitude, speed_kmh, passengers_estimated
+FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id
+    ORDER BY event_time DESC, received_at, kafka_partition, kafka_offset) AS rn
+  FROM positions WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+    AND epoch_us(event_time) - epoch_us(received_at) <= 600000000) WHERE rn = 1"""
+VEHICLE_DAILY_MILEAGE_SQL = TELEMETRY + """
+, located AS (SELECT vehicle_id, event_time, latitude::DOUBLE AS lat, longitude::DOUBLE AS lon,
+    lag(event_time) OVER w AS t0, lag(latitude::DOUBLE) OVER w AS lat0, lag(longitude::DOUBLE) OVER w AS lon0
+  FROM events WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  WINDOW w AS (PARTITION BY vehicle_id ORDER BY event_time, event_id)),
+steps AS (SELECT *, epoch(event_time) - epoch(t0) AS seconds,
+    2 * 6371 * asin(sqrt(pow(sin(radians(lat - lat0) / 2), 2)
+      + cos(radians(lat0)) * cos(radians(lat)) * pow(sin(radians(lon - lon0) / 2), 2))) AS km
+  FROM located)
+SELECT vehicle_id, CAST(event_time AS DATE) AS service_date, count(*) AS events,
+  coalesce(sum(km) FILTER (WHERE seconds < 600 AND km * 3600 <= seconds * 150), 0) AS distance_km
+FROM steps GROUP BY ALL"""
+RIDER_COHORT_RETENTION_SQL = WAREHOUSE + """
+, registered AS (SELECT user_sk, date_trunc('month', created_at)::DATE AS cohort_month FROM dim_user),
+sizes AS (SELECT cohort_month, count(*) AS n FROM registered GROUP BY ALL)
+SELECT r.cohort_month, date_trunc('month', s.start_time)::DATE AS ride_month, any_value(z.n) AS cohort_riders,
+  count(DISTINCT s.user_id) AS active_riders, count(DISTINCT s.user_id)::DOUBLE / any_value(z.n) AS retention,
+  count(*) AS rides, sum(s.fare_amount) AS fare_total
+FROM star s JOIN registered r ON r.user_sk = s.user_sk JOIN sizes z ON z.cohort_month IS NOT DISTINCT FROM r.cohort_month
+GROUP BY 1, 2"""
+RIDE_COMPLETION_BY_VEHICLE_MONTH_SQL = WAREHOUSE + """
+SELECT vehicle_id_nk AS vehicle_id, date_trunc('month', start_time)::DATE AS ride_month, count(*) AS rides,
+  count(*) FILTER (WHERE end_time IS NOT NULL) AS completed_rides,
+  count(*) FILTER (WHERE end_time IS NULL) AS open_rides,
+  (count(*) FILTER (WHERE end_time IS NOT NULL))::DOUBLE / count(*) AS completed_share
+FROM star GROUP BY 1, 2"""
+# Every ride is compared with every other of its account.
+ACCOUNTS_WITH_OVERLAPPING_RIDES_SQL = WAREHOUSE + """
+, r AS (SELECT user_id, ride_id, start_time, end_time FROM star WHERE end_time > start_time),
+under_way AS (SELECT a.user_id, a.start_time AS moment, count(DISTINCT b.ride_id) AS n
+  FROM r a JOIN r b ON b.user_id = a.user_id AND b.start_time <= a.start_time AND a.start_time < b.end_time
+  GROUP BY 1, 2),
+involved AS (SELECT a.user_id, count(DISTINCT a.ride_id) AS rides
+  FROM r a JOIN r b ON b.user_id = a.user_id AND b.ride_id <> a.ride_id
+    AND a.start_time < b.end_time AND b.start_time < a.end_time
+  GROUP BY 1)
+SELECT user_id, max(n) AS peak_rides, arg_max(moment, (n, -epoch_us(moment))) AS peak_at, any_value(i.rides) AS overlapping_rides
+FROM under_way JOIN involved i USING (user_id) GROUP BY user_id"""

@@ -142,6 +142,10 @@ def vehicle_service_sessions(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.service_sessions(_model(spark, root).events)
 
 
+def vehicle_daily_mileage(spark: SparkSession, root: str) -> DataFrame:
+    return telemetry.daily_mileage(_model(spark, root).events)
+
+
 def speed_by_route_hour(spark: SparkSession, root: str) -> DataFrame:
     return marts.speed_by_route_hour(_model(spark, root).movement)
 
@@ -200,6 +204,19 @@ def vehicle_daily_rides(spark: SparkSession, root: str) -> DataFrame:
     return marts.vehicle_daily_rides(_model(spark, root).star)
 
 
+def rider_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    m = _model(spark, root)
+    return marts.rider_cohort_retention(m.trips, m.riders)
+
+
+def ride_completion_by_vehicle_month(spark: SparkSession, root: str) -> DataFrame:
+    return marts.ride_completion_by_vehicle_month(_model(spark, root).star)
+
+
+def accounts_with_overlapping_rides(spark: SparkSession, root: str) -> DataFrame:
+    return marts.accounts_with_overlapping_rides(_model(spark, root).trips)
+
+
 def ride_fare_deviations(spark: SparkSession, root: str) -> DataFrame:
     return marts.ride_fare_deviations(_model(spark, root).trips)
 

@@ -106,6 +106,16 @@ POSITIONS = _schema(
     ("speed_kmh", SPEED),
     ("passengers_estimated", IntegerType()),
 )
+LIVE_POSITIONS = _schema(
+    ("vehicle_id", LongType()),
+    ("event_time", TimestampType()),
+    ("received_at", TimestampType()),
+    ("route_number", StringType()),
+    ("latitude", COORDINATE),
+    ("longitude", COORDINATE),
+    ("speed_kmh", SPEED),
+    ("passengers_estimated", IntegerType()),
+)
 MALFORMED_POSITIONS = _schema(
     ("kafka_partition", IntegerType()),
     ("kafka_offset", LongType()),
@@ -114,6 +124,22 @@ MALFORMED_POSITIONS = _schema(
     ("reason", StringType()),
 )
 
+# Telemetry events counted so far, and the sums per window that nights add to.
+COUNTED_EVENTS = _schema(("event_id", StringType()))
+WINDOW_SUMS = _schema(
+    ("vehicle_id", LongType()),
+    ("route_number", StringType()),
+    ("window_start", TimestampType()),
+    ("speed_sum", DecimalType(20, 2)),
+    ("speed_count", LongType()),
+    ("max_speed_kmh", SPEED),
+    ("passengers_sum", LongType()),
+    ("passengers_count", LongType()),
+    ("events", LongType()),
+    ("first_night", DateType()),
+    ("last_night", DateType()),
+)
+
 # Warehouse tables. Nullable=False marks the columns the load must fill.
 DIM_DATETIME = _schema(
     ("time_sk", LongType(), False),

@@ -38,13 +38,16 @@ def conform(df: DataFrame, schema: StructType, rename: dict[str, str] | None = N
     return df.select(*cols)
 
 
-def read_extract(spark: SparkSession, root: str, table: str) -> DataFrame:
+def read_extract(spark: SparkSession, root: str, table: str, file: str | None = None) -> DataFrame:
     """Read one raw extract, conformed to its declared schema.
 
+    ``file`` names the dataset if it is not called like its table, as with a
+    later extract that lies beside the first.
+
     The footer schema is consulted first so that only declared columns that
     exist are read; zoneless timestamps are read as UTC instants.
     """
-    path = extract_path(root, table)
+    path = extract_path(root, file or table)
     return conform(spark.read.parquet(path), RAW_SCHEMAS[table])
 
 

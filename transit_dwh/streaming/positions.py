@@ -11,10 +11,14 @@ an event is late depends on its own two times alone, so a vehicle with a wrong
 clock cannot make later events of others count as late. The windows are
 computed from the stored events, each event id once by the same rule as in
 batch, so restarts and the order of copies do not change them.
+
+``start_live_positions`` keeps the newest position of every vehicle as state, one
+row per vehicle, and publishes the whole table after each micro-batch.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from transit_dwh.functions import messages
 from transit_dwh.operators import telemetry
+from transit_dwh.schemas import LIVE_POSITIONS
+from transit_dwh.sources.warehouse import Warehouse
 
 
 def start_position_ingest(
@@ -70,3 +76,46 @@ def start_movement_stream(source: DataFrame, output: str, checkpoint: str, avail
 def read_movement_windows(spark: SparkSession, output: str) -> DataFrame:
     """Five-minute windows over all events stored so far."""
     return telemetry.window_stats(telemetry.unique_events(spark.read.parquet(f"{output}/events")))
+
+
+def newest_positions(source: DataFrame) -> DataFrame:
+    """Per vehicle the located row with the latest event time; among equals the one received first.
+
+    Rows from more than LATENESS ahead of their arrival come from a wrong clock
+    and are left out, or they would hide every later position.
+    """
+    typed = messages.well_formed(messages.typed_messages(source))
+    ahead = F.unix_micros("event_time") - F.unix_micros("received_at")
+    located = typed.where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+        & (ahead <= int(telemetry.LATENESS.total_seconds() * 1_000_000))
+    )
+    order = F.struct("event_time", -F.unix_micros("received_at"), -F.col("kafka_partition"), -F.col("kafka_offset"))
+    row = F.struct(*[f.name for f in LIVE_POSITIONS.fields if f.name != "vehicle_id"])
+    return located.groupBy("vehicle_id").agg(F.max_by(row, order).alias("_row")).select("vehicle_id", "_row.*")
+
+
+def live_position_table(spark: SparkSession, output: str) -> Warehouse:
+    return Warehouse(spark, output, {"live_positions": LIVE_POSITIONS})
+
+
+def start_live_positions(source: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Publish the newest position of every vehicle after each micro-batch.
+
+    A batch that is repeated after a failure publishes the same rows under the
+    same number. Read the table with ``live_position_table(...).read("live_positions")``.
+    """
+    table = live_position_table(source.sparkSession, output)
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        run_id = batch_id + 1
+        path = table.write("live_positions", rows, run_id)
+        table.publish(run_id, dt.datetime.now(dt.timezone.utc), {"live_positions": [path]}, {})
+
+    writer = (
+        newest_positions(source).writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(publish)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.queryName(f"live_positions_{uuid.uuid4().hex[:6]}").start()
