@@ -5,12 +5,14 @@ import math
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from transit_dwh.llm import language_model, ngram_join, packing, passages, quality
 from transit_dwh.llm.token_trees import apply_edits, build_sums, leaf_ends
 from transit_dwh.llm.tokens import Encoder, vocabulary
+from transit_dwh.llm.words import word_slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
 
@@ -76,6 +78,17 @@ def test_repeated_passages_match_all_windows(docs, texts):
     assert passages.remove_repeated_passages(docs.where("false")).count() == 0
 
 
+def test_known_repeats_are_spread_over_the_fragments(spark):
+    text = " ".join(f"w{i}" for i in range(150))
+    anchors = passages.window_anchors(next(word_slices(pa.array([text])))[2], 50)[1]
+    copies = [(i, text, sorted(set(anchors.view("int64").tolist()))) for i in range(64)]
+    docs = spark.createDataFrame(copies, "doc_id long, text string, anchors array<long>").coalesce(1)
+    known = passages._shared_windows(docs, 50, 8).where("windows is null").collect()
+    sizes = {r.fragment: len(r.places) // 4 for r in known}
+    assert sum(sizes.values()) == 63 * 101
+    assert len(sizes) == 8 and max(sizes.values()) < 63 * 101 / 2
+
+
 def test_quality_measures_and_outliers(spark, docs, texts):
     rows = {r.doc_id: r.metrics for r in quality.with_metrics(docs, ["doc_id"]).collect()}
     assert rows[0].n_words == rows[1].n_words == rows[2].n_words == 0

@@ -67,12 +67,24 @@ def _anchors(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, "anchor bigint, doc_id bigint")
 
 
+def _fragment(keys: np.ndarray, fragments: int) -> np.ndarray:
+    """The fragment of each key, in the order of the keys."""
+    return ((keys >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
+
+
+def _cuts(part: np.ndarray, fragments: int) -> list[tuple[int, slice]]:
+    """Each fragment that occurs in the sorted `part`, and where."""
+    cuts = np.searchsorted(part, np.arange(fragments + 1, dtype=np.uint64))
+    return [(int(f), slice(cuts[f], cuts[f + 1])) for f in np.flatnonzero(np.diff(cuts))]
+
+
 def _shared_windows(docs: DataFrame, size: int, fragments: int) -> DataFrame:
     """Windows with a shared anchor, packed by fragment of the fingerprint order.
 
     docs: doc_id, text and anchors (the document's shared ones). Of equal windows
     in one slice of documents only those of the smallest doc_id are still asked
-    for; the others (rows without windows) are known to repeat an earlier one.
+    for; the others (rows without windows) are known to repeat an earlier one. They
+    need no comparison and are spread over all fragments by doc_id.
     """
 
     def pack(batches):
@@ -97,13 +109,15 @@ def _shared_windows(docs: DataFrame, size: int, fragments: int) -> DataFrame:
                 new = np.append(True, windows[1:] != windows[:-1])
                 first = doc[np.flatnonzero(new)][np.cumsum(new) - 1]
                 open_ = doc == first
-                rows = [(0, None, doc[~open_].tobytes(), place[~open_].tobytes())] if not open_.all() else []
+                rows, known_doc, known_place = [], doc[~open_], place[~open_]
+                part = _fragment(mix(known_doc.astype(np.uint64)), fragments)
+                order = np.argsort(part, kind="stable")
+                known_doc, known_place = known_doc[order], known_place[order]
+                for f, cut in _cuts(part[order], fragments):
+                    rows.append((f, None, known_doc[cut].tobytes(), known_place[cut].tobytes()))
                 windows, doc, place = windows[open_], doc[open_], place[open_]
-                part = ((windows >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
-                cuts = np.searchsorted(part, np.arange(fragments + 1, dtype=np.uint64))
-                for f in np.flatnonzero(np.diff(cuts)):
-                    cut = slice(cuts[f], cuts[f + 1])
-                    rows.append((int(f), windows[cut].tobytes(), doc[cut].tobytes(), place[cut].tobytes()))
+                for f, cut in _cuts(_fragment(windows, fragments), fragments):
+                    rows.append((f, windows[cut].tobytes(), doc[cut].tobytes(), place[cut].tobytes()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
                     ["fragment", "windows", "docs", "places"],
