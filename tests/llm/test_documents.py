@@ -54,14 +54,38 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts, monkeypatch):
             if both and 100 * both >= 85 * len(shingles[a] | shingles[b]):
                 group[a] = group[b] = min(group[a], group[b])
     expected = {i: (len(shingles[i]), group[i]) for i in texts}
-    for paired, block in ((64, 512), (1, 3)):
+    for paired, block, grams in ((64, 512, 10**6), (1, 3, 10**6), (1, 512, 400)):
         monkeypatch.setattr(ngram_join, "PAIRED_SETS", paired)
         monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
+        monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", grams)
         rows = ngram_join.near_duplicate_groups(docs, 4, 85).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
     assert ngram_join.near_duplicate_groups(docs.where("false")).count() == 0
 
 
+def test_large_groups_of_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    base = [f"w{i}" for i in range(300)]
+    copies = [(i, " ".join([*base[:i], "changed", *base[i + 1 :]])) for i in range(200)]
+    compared, links = spark.sparkContext.accumulator(0), ngram_join._links
+
+    def counted(percent):
+        compare = links(percent)
+
+        def count(table: pa.Table) -> pa.Table:
+            compared.add(table.num_rows)
+            return compare(table)
+
+        return count
+
+    monkeypatch.setattr(ngram_join, "_links", counted)
+    monkeypatch.setattr(ngram_join, "PAIRED_SETS", 1)
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 5)
+    rows = ngram_join.near_duplicate_groups(spark.createDataFrame(copies, "doc_id long, text string")).collect()
+    assert len(rows) == 200 and {r.component_id for r in rows} == {0}
+    # Every set in every block would make 200 * 40.
+    assert 200 <= compared.value < 200 * 8
+
+
 def test_repeated_passages_match_all_windows(docs, texts):
     first, expected = {}, {}
     for i, text in texts.items():

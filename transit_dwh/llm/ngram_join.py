@@ -12,7 +12,9 @@ partial counts are summed:
 
 An n-gram in which few sets meet yields its pairs. Where many meet, as in large
 groups of near copies, the sets are gathered into families and compared block by
-block, and only a star of links per linked group leaves a task.
+block, and only a star of links per linked group leaves a task. A few sets of each
+family are in all of its blocks and join their groups, so that only sets outside
+the family's main group are compared across blocks.
 
 Documents with equal sets are one set throughout, so that copies cost nothing.
 """
@@ -22,7 +24,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_dwh.llm.bloom import build_bloom
@@ -34,6 +36,10 @@ from transit_dwh.llm.words import Words, mix, sequences, whole_sequence, word_sl
 FRAGMENT_NGRAMS = 1_500_000
 # Sets compared with one another in one task; larger families go block by block.
 BLOCK_SETS = 512
+# N-grams that the sets of a block hold on average at most; 8 bytes each.
+BLOCK_NGRAMS = 1_000_000
+# Sets of a large family that are compared with all others first.
+REPRESENTATIVES = 8
 # Up to so many sets that meet in an n-gram are paired one by one.
 PAIRED_SETS = 64
 # So many of the most frequent n-grams are moved to the end of the global order.
@@ -179,12 +185,16 @@ def _frequent(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _rare_ends(sets: DataFrame, percent: int) -> DataFrame:
-    """(gram, set_id, size): the rarest n-grams of each set, enough to meet any partner."""
+    """(gram, set_id, size, near): the rarest n-grams of each set, enough to meet any partner.
+
+    The rarest of these are `near`: enough to meet any partner of at least the
+    set's size. So two partners share an n-gram that is near for one of them.
+    """
     frequent, often = _frequent(sets)
 
     def prefix(batches):
         for batch in batches:
-            ids, ends, sizes = [], [], []
+            ids, ends, sizes, near = [], [], [], []
             for set_id, grams in zip(batch.column(0).to_pylist(), _array(batch.column(1), np.int64)):
                 weight = np.zeros(len(grams), np.int64)
                 if len(frequent):
@@ -194,11 +204,13 @@ def _rare_ends(sets: DataFrame, percent: int) -> DataFrame:
                 ends.append(grams[np.lexsort((grams, weight))[: len(grams) - needed + 1]])
                 ids.append(np.full(len(ends[-1]), set_id))
                 sizes.append(np.full(len(ends[-1]), len(grams)))
+                common = -(-2 * percent * len(grams) // (100 + percent))
+                near.append(np.arange(len(ends[-1])) <= len(grams) - common)
             if ids:
                 columns = [pa.array(np.concatenate(c), pa.int64()) for c in (ends, ids, sizes)]
-                yield pa.RecordBatch.from_arrays(columns, ["gram", "set_id", "size"])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(near))], ["gram", "set_id", "size", "near"])
 
-    return sets.select("set_id", "grams").mapInArrow(prefix, "gram bigint, set_id bigint, size bigint")
+    return sets.select("set_id", "grams").mapInArrow(prefix, "gram bigint, set_id bigint, size bigint, near boolean")
 
 
 def _links(percent: int):
@@ -268,19 +280,51 @@ def _pair_links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "a_grams", "b_grams").mapInArrow(verify, "a bigint, b bigint")
 
 
+def _blocks(which: Column) -> Column:
+    """How many blocks the sets for which `which` holds fill; `n` is a set's size."""
+    return F.ceil(F.greatest(F.count_if(which) / BLOCK_SETS, F.sum(F.when(which, F.col("n")).otherwise(0)) / BLOCK_NGRAMS))
+
+
 def _block_links(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Links within families (node, component), each cut into blocks of BLOCK_SETS."""
-    sized = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    grouped = (
-        sets.join(families, F.col("set_id") == F.col("node")).join(sized, "component")
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-        .select(
-            F.col("component").alias("family"), F.least(block, "other").alias("low"),
-            F.greatest(block, "other").alias("high"), "set_id", "grams",
-        )
+    """Links within families (node, component), each cut into blocks.
+
+    The first pass compares each block with itself and with the family's
+    representatives. Sets that it links need no comparison with one another, so
+    the second pass compares only those outside the main group with all blocks.
+    """
+    kind, place = "a bigint, b bigint", F.xxhash64("set_id")
+    upto = lambda blocks: F.sequence(F.lit(0).cast("bigint"), blocks - 1)
+    held = sets.select("set_id", (F.length("grams") / 8).cast("bigint").alias("n")).join(families, F.col("set_id") == F.col("node"))
+    held = stored(held.select(F.col("component").alias("family"), "set_id", "n"), "families")
+    sized = stored(held.groupBy("family").agg(_blocks(F.lit(True)).alias("blocks")), "family-blocks")
+    chosen = held.groupBy("family", F.pmod(place, F.lit(REPRESENTATIVES))).agg(F.min("set_id").alias("set_id"))
+    chosen = chosen.select("set_id", F.lit(True).alias("chosen"))
+    own = F.array(F.pmod(place, F.col("blocks")))
+    first = (
+        held.join(sized, "family").join(chosen, "set_id", "left").join(sets, "set_id")
+        .select("family", F.explode(F.when(F.col("chosen"), upto(F.col("blocks"))).otherwise(own)).alias("block"), "set_id", "grams")
+        .groupBy("family", "block").applyInArrow(_links(percent), kind)
     )
-    return grouped.groupBy("family", "low", "high").applyInArrow(_links(percent), "a bigint, b bigint")
+    large = sized.where("blocks > 1").select("family")
+    if large.isEmpty():
+        return first
+
+    first = stored(first, "block-links")
+    linked = held.join(large, "family").join(connected_components(first), F.col("set_id") == F.col("node"), "left")
+    linked = stored(linked.select("family", "set_id", "n", F.coalesce("component", "set_id").alias("linked")), "linked-sets")
+    main = linked.groupBy("family", "linked").count().groupBy("family").agg(F.max_by("linked", "count").alias("main"))
+    linked = linked.join(main, "family").withColumn("stray", F.col("linked") != F.col("main"))
+    sized = linked.groupBy("family").agg(_blocks(F.col("stray")).alias("strays"), _blocks(~F.col("stray")).alias("mains")).where("strays > 0")
+    # The blocks of strays come first; those of the main group meet only them.
+    block = F.when(F.col("stray"), F.pmod(place, F.col("strays"))).otherwise(F.col("strays") + F.pmod(place, F.col("mains")))
+    met = F.col("strays") + F.when(F.col("stray"), F.col("mains")).otherwise(0)
+    second = (
+        linked.join(sized, "family").select("family", "set_id", block.alias("block"), met.alias("met")).join(sets, "set_id")
+        .withColumn("other", F.explode(upto(F.col("met"))))
+        .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set_id", "grams")
+        .groupBy("family", "low", "high").applyInArrow(_links(percent), kind)
+    )
+    return first.union(second)
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -321,8 +365,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     ends = stored(_rare_ends(sets, percent), "rare-ends")
     who = F.sum(F.xxhash64("set_id").cast("decimal(38,0)"))
-    meetings = ends.groupBy("gram").agg(F.count("*").alias("n"), F.min("set_id").alias("hub"), who.alias("who")).where("n > 1")
-    meetings = stored(meetings, "meetings")
+    meetings = ends.groupBy("gram").agg(
+        F.count("*").alias("n"), F.min("set_id").alias("hub"), who.alias("who"), F.max("near").alias("near")
+    )
+    meetings = stored(meetings.where("n > 1 and near"), "meetings")
     alike = F.least("a_size", "b_size") * 100 >= percent * F.greatest("a_size", "b_size")
     pairs = _small_meetings(ends, meetings).where(alike).select("a", "b").distinct()
     families = connected_components(ends.join(meetings.where(F.col("n") > PAIRED_SETS), "gram").select("set_id", "hub"))
