@@ -46,6 +46,20 @@ def test_benchmark_items_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.without_items(docs, items).collect()) == [3, 4, 5, 6]
 
 
+def test_edited_text_of_repeated_items_is_found(spark):
+    rng = random.Random(8)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    item, prompt = words(54), words(44)
+    edited = [*item[:25], "changed", *item[26:]]
+    asked = [[*prompt, *words(10)] for _ in range(6)]
+    asked_edited = [*asked[0][:20], "changed", *asked[0][21:]]
+    items = [(i, " ".join(item)) for i in range(10)] + [(10 + i, " ".join(x)) for i, x in enumerate(asked)]
+    docs = spark.createDataFrame([(0, " ".join(edited)), (1, " ".join(asked_edited)), (2, " ".join(words(90)))], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert {i for d, i in found if d == 0} == set(range(10))
+    assert (1, 10) in found and not {d for d, _ in found} - {0, 1}
+
+
 def test_credentials_are_masked_and_numbers_are_not(spark):
     rng = random.Random(6)
     key = lambda: "".join(rng.choices("0123456789abcdef", k=40))

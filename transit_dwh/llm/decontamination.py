@@ -3,8 +3,13 @@
 Each stretch of a document that is as long as an item and shares a five-word
 shingle with it gets a SimHash fingerprint. An index over blocks of the
 fingerprint's bits finds every item within RADIUS differing bits: with one more
-block than the radius, at least one block must agree. The weighted similarity of
-the shingles then decides exactly. All steps are DataFrame operations.
+block than the radius, at least one block must agree. The similarity of the
+shingles then decides exactly. All steps are DataFrame operations.
+
+Stretches and items are compared in two ways. With equal weights an edit counts
+the same in every item, also in one that the benchmark repeats. With less weight
+for shingles that several items hold, an item is found by its own words where the
+prompt it shares with others differs.
 """
 
 from __future__ import annotations
@@ -44,6 +49,13 @@ def _shingles(words: Column) -> Column:
     )
 
 
+def _both_ways(rows: DataFrame, weight: Column) -> DataFrame:
+    """Each row with equal weights and with its own, in `equal` and `each`."""
+    return rows.select("*", F.inline(F.array(
+        F.struct(F.lit(True).alias("equal"), F.lit(1.0).alias("each")), F.struct(F.lit(False).alias("equal"), weight.alias("each"))
+    )))
+
+
 def _simhash(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Fingerprint per key of weighted shingle rows: each bit is a majority vote."""
     votes = [F.sum(F.col("weight") * (2 * F.getbit("shingle", F.lit(b)) - 1)).alias(f"b{b}") for b in range(64)]
@@ -67,18 +79,19 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """doc_id, item_id, start_word, distance and similarity of benchmark text found.
 
     docs has doc_id and text, items has item_id and text. One row per document and
-    item, for the most similar stretch of the document. Words are compared without
-    case and punctuation. A shingle that several items hold weighs less. Items of
-    fewer than SHINGLE words are too short to recognise and match nothing.
+    item, for the most similar stretch of the document, by equal weights or with less
+    weight for shingles that several items hold. Words are compared without case and
+    punctuation. Items of fewer than SHINGLE words are too short to recognise and
+    match nothing.
     """
     items = _once(items.select("item_id", F.col("text").alias("item_text")).where("item_id is not null"), words=_words(F.col("item_text")))
     items = items.select("item_id", F.size("words").alias("n_words"), F.posexplode(_shingles(F.col("words"))).alias("place", "shingle"))
     items = stored(items, "benchmark-shingles")
     weights = items.groupBy("shingle").agg((1 / F.countDistinct("item_id")).alias("weight"))
     bags = items.groupBy("item_id", "shingle").agg(F.count("*").alias("times")).join(weights, "shingle")
-    item_rows = bags.withColumn("weight", F.col("weight") * F.col("times"))
-    indexed = _simhash(item_rows, ["item_id"]).select("item_id", F.col("fingerprint").alias("item_fingerprint"))
-    sizes = item_rows.groupBy("item_id").agg(F.sum("weight").alias("item_weight"))
+    item_rows = _both_ways(bags, F.col("weight")).withColumn("weight", F.col("each") * F.col("times"))
+    indexed = _simhash(item_rows, ["item_id", "equal"]).withColumnRenamed("fingerprint", "item_fingerprint")
+    sizes = item_rows.groupBy("item_id", "equal").agg(F.sum("weight").alias("item_weight"))
 
     parts = weights.count() // SHINGLES_AT_ONCE + 1
     texts = _once(docs.select("doc_id", "text"), words=_words(F.col("text"))).select("doc_id", "words")
@@ -101,14 +114,14 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         .select("doc_id", "item_id", "start_word", F.explode(F.slice("shingles", F.col("start_word") + 1, F.col("length"))).alias("shingle"))
         .groupBy("doc_id", "item_id", "start_word", "shingle").agg(F.count("*").alias("times"))
         .join(weights, "shingle", "left")
-        .withColumn("each", F.coalesce("weight", F.lit(1.0))).withColumn("weight", F.col("each") * F.col("times"))
     )
-    shingles = stored(shingles, "window-shingles")
-    window = ["doc_id", "item_id", "start_word"]
+    shingles = _both_ways(stored(shingles, "window-shingles"), F.coalesce("weight", F.lit(1.0)))
+    shingles = shingles.withColumn("weight", F.col("each") * F.col("times"))
+    window = ["doc_id", "item_id", "start_word", "equal"]
     fingerprints = _simhash(shingles, window)
     near = (
         fingerprints.select("*", _blocks(F.col("fingerprint"))).select("*", "col.*")
-        .join(indexed.select("*", _blocks(F.col("item_fingerprint"))).select("*", "col.*").drop("col"), ["item_id", "block", "bits"])
+        .join(indexed.select("*", _blocks(F.col("item_fingerprint"))).select("*", "col.*").drop("col"), ["item_id", "equal", "block", "bits"])
         .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))))
         .where(F.col("distance") <= RADIUS).select(*window, "distance").distinct()
     )
@@ -120,7 +133,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     similarity = F.col("both") / (F.col("window_weight") + F.col("item_weight") - F.col("both"))
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("back"), "distance")).alias("best")
     return (
-        near.join(overlap, window).join(sizes, "item_id").withColumn("similarity", similarity)
+        near.join(overlap, window).join(sizes, ["item_id", "equal"]).withColumn("similarity", similarity)
         .where(F.col("similarity") >= LEAST_SIMILARITY).groupBy("doc_id", "item_id").agg(best)
         .select("doc_id", "item_id", (-F.col("best.back")).alias("start_word"), "best.distance", "best.similarity")
     )
