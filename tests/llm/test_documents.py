@@ -29,6 +29,7 @@ def texts():
             copy[rng.randrange(len(copy))] = "changed"
         found.append("  ".join(copy))
     found.append(" ".join(rng.choice(words) for _ in range(90)) + " " + " ".join(base[30:95]) + " end")
+    found.append("one<|endoftext|> two <|endoftext|>\nthree  <|endoftext|>")
     return dict(enumerate(found))
 
 

@@ -10,6 +10,8 @@ import tiktoken
 
 # How the vocabulary splits a text before merging; part of its definition.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Strings that are one token wherever they stand in a text, with their ids.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 # Words kept with their ids in each Python worker, about 200 bytes each.
 CACHED_WORDS = 100_000
 
@@ -49,17 +51,17 @@ class Encoder:
 
     def __init__(self, ranks: bytes):
         merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
-        self._plain = lambda text: b"".join(i.to_bytes(4, "little") for i in encoding.encode_ordinary(text))
-        self._ids = _Ids(self._plain)
+        encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=merges, special_tokens=ADDED_TOKENS)
+        self._encode = lambda text: b"".join(i.to_bytes(4, "little") for i in encoding.encode(text, allowed_special="all"))
+        self._ids = _Ids(self._encode)
 
     def encode(self, text: str) -> bytes:
-        """All ids as little-endian uint32; special tokens' strings are plain text."""
+        """All ids as little-endian uint32."""
         words = text.split(" ")
         try:
-            return self._plain(words[0]) + b"".join(map(self._ids.__getitem__, words[1:]))
+            return self._encode(words[0]) + b"".join(map(self._ids.__getitem__, words[1:]))
         except _OddSpacing:
-            return self._plain(text)
+            return self._encode(text)
 
 
 @functools.lru_cache(maxsize=1)
