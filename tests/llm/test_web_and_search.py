@@ -69,3 +69,19 @@ def test_credentials_are_masked_and_numbers_are_not(spark):
     assert all(rows[i].text == f'set token = "{secrets.MASK}" here' and rows[i].n_chars == len(rows[i].text) for i in range(40))
     assert all(rows[i].text == texts[i] and rows[i].n_chars == 7 for i in range(40, 82))
     assert secrets.mask_secrets(docs.where("false")).count() == 0
+
+
+def test_unquoted_and_short_credentials_are_masked(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(9)
+    key = lambda n: "".join(rng.choices("0123456789abcdef", k=n - 2)) + "k7"
+    quoted = [f'set token = "{key(40)}" here' for _ in range(60)] + [f"card {rng.randrange(10**15, 10**16)} paid" for _ in range(60)]
+    forms = ["API_KEY={} next", "export AWS_SECRET_ACCESS_KEY={}", "see ?token={}&page=2"]
+    short = ['password = "{}"', "password: {}.", '{{"password":"{}"}}', "DB_PASSWORD={} x"]
+    hidden = [(f, key(40)) for f in forms] + [(f, key(12)) for f in short] + [(short[0], "k3J!x9$Qa2")]
+    kept = ["author: smith2020 wrote", "password: required", "token: https://example.org/a1", "order = k3Jx9Qa2"]
+    texts = [*quoted, *(f.format(k) for f, k in hidden), *kept]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in secrets.mask_secrets(docs).collect()}
+    assert [rows[120 + i] for i in range(len(hidden))] == [f.format(secrets.MASK) for f, _ in hidden]
+    assert [rows[120 + len(hidden) + i] for i in range(len(kept))] == kept

@@ -1,6 +1,7 @@
 """Search for credentials in documents, with a random forest against false alarms.
 
-Long strings of key-like characters are findings. A forest trained on labelled
+Long strings of key-like characters are findings, and so are shorter ones that are
+assigned to a credential's name. A forest trained on labelled
 findings tells credentials from identifiers, addresses and long words by length,
 changes between kinds of character, the share covered by dictionary words,
 signs of a path and the neighbouring words. All steps are DataFrame operations
@@ -19,7 +20,13 @@ from pyspark.sql import functions as F
 
 from transit_dwh.llm.store import stored
 
-CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+# An equals sign ends a string only as padding; before a value it belongs to the value's name.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}(?![A-Za-z0-9+/_=-])"
+# A value in the last word, of six characters or more and no address: quoted, or up to a separator.
+ASSIGNED = (
+    r"(?i)(?:token|secret|passw\w*|api.?key|access.?key|private.?key|auth|bearer|credentials?)[\"']?\s*[=:]\s*[\"']?(?!\w+://)"
+    r"((?<=[\"'])[^\s\"']{6,}(?=[\"'])|[^\s\"'&,;<>(){}\[\]]{5,}[^\s\"'&,;<>(){}\[\].:])\S*$"
+)
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|api.?key|access.?key|private.?key|auth|bearer|credential)"
 IDENTIFIER_WORDS = r"(?i)(commit|sha\d*|hash|checksum|digest|uuid|version|revision|order|card|invoice)"
 FEATURES = ["length", "transitions", "digit_share", "dictionary_share", "path_signs", "credential_near", "identifier_near", "assigned"]
@@ -43,16 +50,20 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """
     split = F.split(F.coalesce("text", F.lit("")), r"[ \t-\r]+")
     words = docs.select("doc_id", F.inline(F.array(F.struct(split.alias("words")))))
+    before = lambda i: F.concat_ws(" ", F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2))))
     long = lambda i: (F.length(F.get("words", i)) >= 16) & F.get("words", i).rlike(CANDIDATE)
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), long)
+    sign = lambda i: F.get("words", i).rlike("[=:].") | F.coalesce(F.get("words", i - 1), F.lit("")).rlike("[=:]$")
+    named = lambda i: (F.length(F.get("words", i)) >= 6) & sign(i) & F.concat_ws(" ", before(i), F.get("words", i)).rlike(ASSIGNED)
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: long(i) | named(i))
     context = F.transform(places, lambda i: F.struct(
-        i.alias("word_no"), F.get("words", i).alias("word"),
-        F.concat_ws(" ", F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2)))).alias("before"),
+        i.alias("word_no"), F.get("words", i).alias("word"), before(i).alias("before"),
         F.coalesce(F.get("words", i + 1), F.lit("")).alias("after"),
     ))
     found = words.select("doc_id", F.inline(context))
-    all_in_word = F.array_distinct(F.regexp_extract_all("word", F.lit(f"({CANDIDATE})"), 1))
-    return found.select("*", F.explode(all_in_word).alias("candidate"))
+    all_in_word = F.regexp_extract_all("word", F.lit(f"({CANDIDATE})"), 1)
+    value = F.regexp_extract_all(F.concat_ws(" ", "before", "word"), F.lit(ASSIGNED), 1)
+    shorter = F.filter(value, lambda v: ~v.rlike(CANDIDATE))
+    return found.select("*", F.explode(F.array_distinct(F.concat(all_in_word, shorter))).alias("candidate"))
 
 
 def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
