@@ -114,17 +114,36 @@ def test_known_repeats_are_spread_over_the_fragments(spark):
     assert len(sizes) == 8 and max(sizes.values()) < 63 * 101 / 2
 
 
-def test_quality_measures_and_outliers(spark, docs, texts):
-    rows = {r.doc_id: r.metrics for r in quality.with_metrics(docs, ["doc_id"]).collect()}
-    assert rows[0].n_words == rows[1].n_words == rows[2].n_words == 0
-    assert (rows[7].n_words, rows[7].n_repeat_words, rows[8].n_dup_lines) == (300, 300, 39)
+def measures_of(text):
+    words = split(text)
+    lines = [line for line in (text or "").split("\n") if split(line)]
+    windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+    repeated = {k + i for k, w in enumerate(windows) if windows.count(w) > 1 for i in range(3)}
+    symbols = sum((text or "").count(c) for c in "#*$%&|<>")
+    return len(words), len(b"".join(words).decode()), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def test_quality_measures_match_the_words_one_by_one(docs, texts):
+    texts = texts | {100: "a #\n\n \na #\r\na #", 101: "$% é\u00a0ü $% é\u00a0ü x $% é\u00a0ü x"}
+    more = docs.sparkSession.createDataFrame([(i, texts[i], None, None, "") for i in (100, 101)], SCHEMA)
+    rows = quality.with_metrics(docs.union(more)).collect()
+    assert {r.doc_id: tuple(r.metrics) for r in rows} == {i: measures_of(t) for i, t in texts.items()}
+
+
+def test_quality_outliers_are_judged_by_their_own_group(spark):
     rng = random.Random(2)
-    clean = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(30)]
-    noisy = clean[0].replace(" ", "## ")
-    made = spark.createDataFrame([(i, t, None, None, "") for i, t in enumerate([*clean, noisy, None])], SCHEMA)
+    plain = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80))
+    marked = lambda share: " ".join(w + " #" * (rng.random() < share) for w in plain().split())
+    rows = [(i, plain(), "en", "prose", "") for i in range(300)]
+    rows += [(i, marked(rng.uniform(0.2, 0.5)), "en", "tables", "") for i in range(300, 600)]
+    rows += [(600, marked(0.4), "en", "prose", ""), (601, marked(0.4), "en", "tables", ""), (602, None, "en", "prose", "")]
+    rows += [(None, plain(), None, None, ""), (5, plain(), "en", "prose", ""), (5, plain(), "en", "prose", "")]
+    made = spark.createDataFrame(rows, SCHEMA).withColumn("metrics", F.lit("clash"))
     kept = quality.keep_good_documents(made)
     assert kept.columns == made.columns
-    assert sorted(r.doc_id for r in kept.collect()) == list(range(30))
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([*range(600), 5, 5, 601, None], key=str)
+    limits = {r.source: r.most_symbol_share for r in quality.group_thresholds(quality.with_metrics(made.drop("metrics"))).collect()}
+    assert limits["tables"] > 2 * limits["prose"]
     assert quality.keep_good_documents(made.where("false")).count() == 0
 
 

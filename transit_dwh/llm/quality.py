@@ -1,18 +1,19 @@
 """Quality rules whose thresholds follow each language and source.
 
-Every document gets text measures. Per language and source, mergeable quantile
-sketches (KLL) of those measures give the usual range; a document is rejected
-when it lies far outside the range of its own group. Groups with few documents
-borrow the merged sketches of their language.
+Every document gets text measures. Per language and source, a quantile sketch of
+each measure gives the usual range; a document is rejected when it lies far
+beyond the range of its own group. A sketch counts documents in buckets of
+growing width, so sketches merge by adding their counts, and the same documents
+always give the same thresholds. Groups with few documents borrow the merged
+sketches of their language.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from transit_dwh.llm.store import stored
 from transit_dwh.llm.words import (
@@ -23,16 +24,20 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # A group needs this many documents for thresholds of its own.
 MIN_GROUP = 200
-# A measure is far out when it exceeds the median by REACH times the distance
-# between median and lower quartile. The second figure is the least distance
-# that counts, so that a group of near-equal documents rejects none of them.
+# A measure is far out when it exceeds the upper quartile by REACH times the
+# distance between the quartiles. The figures below are the least distances that
+# count, so that a group of near-equal documents rejects none of them.
 REACH = 6.0
 MEASURES = {
     "symbol_share": 0.03,
     "dup_line_rate": 0.012,
     "repeat_share": 0.08,
-    "mean_word_chars": 1.0,
+    "mean_word_chars": 0.35,
 }
+# Buckets of a sketch grow by this factor from LEAST_VALUE on, which bounds the
+# error of a quantile to 2 %; smaller values share a bucket.
+GROWTH = 1.02
+LEAST_VALUE = 1e-4
 
 METRICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -79,33 +84,27 @@ def _repeated_words(w: Words) -> np.ndarray:
     return np.bincount(text[covered], minlength=texts)
 
 
-def measure_texts(texts: pa.Array) -> list[pa.Array]:
+def measure_texts(texts: pa.Array) -> pa.Array:
     """The METRICS of each text; a NULL or empty text has zeros."""
-    parts = []
+    parts = [np.zeros((len(METRICS), 0))]
     for _, _, w in word_slices(texts):
         letters = ~SPACE[w.data] & ((w.data & 0xC0) != 0x80)
         parts.append([
             w.counts, _per_text(letters, w.bounds), _per_text(_SYMBOLS[w.data], w.bounds),
             _duplicate_lines(w), _repeated_words(w),
         ])
-    if not parts:
-        return [pa.array([], pa.int64()) for _ in METRICS]
-    return [pa.array(np.concatenate(column).astype(np.int64)) for column in zip(*parts)]
+    columns = [pa.array(np.concatenate(column).astype(np.int64)) for column in zip(*parts)]
+    return pa.StructArray.from_arrays(columns, METRICS)
 
 
-def with_metrics(docs: DataFrame, carried: list[str]) -> DataFrame:
-    """The carried columns of docs and a struct `metrics` of its texts' measures."""
+def with_metrics(docs: DataFrame, keep_text: bool = True) -> DataFrame:
+    """docs and a struct `metrics` of its texts' measures, stored, so that each text is measured once.
 
-    def measure(batches):
-        for batch in batches:
-            columns = [batch.column(i) for i in range(len(carried))]
-            metrics = pa.StructArray.from_arrays(measure_texts(batch.column(len(carried))), METRICS)
-            yield pa.RecordBatch.from_arrays([*columns, metrics], [*carried, "metrics"])
-
-    kept = docs.select(*carried)
-    metrics_type = T.StructType([T.StructField(name, T.LongType()) for name in METRICS])
-    schema = T.StructType([*kept.schema.fields, T.StructField("metrics", metrics_type)])
-    return docs.select(*carried, F.col("text").alias("measured_text")).mapInArrow(measure, schema)
+    Only the texts go to Python, and only their measures come back.
+    """
+    measure = F.arrow_udf(measure_texts, ", ".join(f"{name} long" for name in METRICS))
+    measured = docs.withColumn("metrics", measure("text"))
+    return stored(measured if keep_text else measured.drop("text"), "quality-metrics")
 
 
 def _measures() -> dict[str, Column]:
@@ -126,10 +125,21 @@ def base_failed() -> Column:
     )
 
 
-def _limit(sketch: str, least: float) -> Column:
-    quartile = F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
-    median = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-    return median + REACH * F.greatest(median - quartile, F.lit(least))
+def _thresholds(sketches: DataFrame, group: list[str]) -> DataFrame:
+    """Per group, its number of documents and the largest value still accepted of each measure."""
+    each = Window.partitionBy(*group, "measure")
+    upto = F.sum("n").over(each.orderBy("bucket"))
+    ranked = sketches.groupBy(*group, "measure", "bucket").agg(F.sum("n").alias("n")).withColumns(
+        {"share": upto / F.sum("n").over(each), "value": LEAST_VALUE * F.pow(F.lit(GROWTH), F.col("bucket")) * F.sign("bucket")}
+    )
+    quantile = lambda q: F.min(F.when(F.col("share") >= q, F.col("value")))
+    limits = ranked.groupBy(*group, "measure").agg(
+        F.sum("n").alias("n"), quantile(0.25).alias("lower"), quantile(0.75).alias("upper")
+    )
+    limit = lambda name: F.col("upper") + REACH * F.greatest(F.col("upper") - F.col("lower"), F.lit(MEASURES[name]))
+    return limits.groupBy(*group).agg(
+        F.max("n").alias("n"), *[F.max(F.when(F.col("measure") == name, limit(name))).alias(name) for name in MEASURES]
+    )
 
 
 def group_thresholds(measured: DataFrame) -> DataFrame:
@@ -138,22 +148,15 @@ def group_thresholds(measured: DataFrame) -> DataFrame:
     A NULL language or source is a group like any other. Only documents that
     pass the base rules shape the sketches.
     """
-    sound = measured.where(~base_failed()).select("lang", "source", *[c.alias(n) for n, c in _measures().items()])
-    sketches = sound.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in MEASURES]
-    )
-    # Stored, because the sketches of a language are merged from those of its sources.
-    sketches = stored(sketches, "sketches")
-    merged = [F.kll_merge_agg_double(name).alias(name) for name in MEASURES]
-    limits = lambda prefix: [_limit(name, least).alias(f"{prefix}_{name}") for name, least in MEASURES.items()]
-    by_source = sketches.select("lang", "source", "n", *limits("own"))
-    by_lang = (
-        sketches.groupBy(F.col("lang").alias("of_lang")).agg(*merged).select("of_lang", *limits("lang"))
-    )
+    bucket = lambda c: F.greatest(F.ceil(F.log(GROWTH, F.greatest(c, F.lit(LEAST_VALUE)) / LEAST_VALUE)), F.lit(0))
+    values = F.array(*[F.struct(F.lit(n).alias("measure"), bucket(c).alias("bucket")) for n, c in _measures().items()])
+    sketches = measured.where(~base_failed()).select("lang", "source", F.inline(values))
+    sketches = stored(sketches.groupBy("lang", "source", "measure", "bucket").agg(F.count("*").alias("n")), "sketches")
+    by_source = _thresholds(sketches, ["lang", "source"])
+    by_lang = _thresholds(sketches, ["lang"]).select(F.col("lang").alias("of_lang"), *[F.col(n).alias(f"lang_{n}") for n in MEASURES])
     own = F.col("n") >= MIN_GROUP
     return by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
-        "lang", "source",
-        *[F.when(own, F.col(f"own_{n}")).otherwise(F.col(f"lang_{n}")).alias(f"most_{n}") for n in MEASURES],
+        "lang", "source", *[F.when(own, F.col(n)).otherwise(F.col(f"lang_{n}")).alias(f"most_{n}") for n in MEASURES]
     )
 
 
@@ -178,14 +181,20 @@ def judge(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text measures and verdict of every document."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    measured = stored(with_metrics(docs, ["doc_id", "lang", "source"]), "quality-metrics")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang", "source", "text")
+    measured = with_metrics(docs, keep_text=False)
     return judge(measured, group_thresholds(measured)).select(
         "doc_id", *[F.col(f"metrics.{name}") for name in METRICS], "base_failed", "kept"
     )
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns unchanged."""
-    thresholds = group_thresholds(with_metrics(docs, ["lang", "source"]))
-    return judge(with_metrics(docs, docs.columns), thresholds).where("kept").select(*docs.columns)
+    """The documents that pass, with their columns unchanged.
+
+    Needs text, lang and source. Repeated rows are judged and kept one by one, and
+    an id may be NULL. A document without words fails.
+    """
+    names = {name: f"document_{i}" for i, name in enumerate(docs.columns) if name not in ("text", "lang", "source")}
+    measured = with_metrics(docs.withColumnsRenamed(names))
+    kept = judge(measured, group_thresholds(measured)).where("kept")
+    return kept.select(*[F.col(names.get(name, name)).alias(name) for name in docs.columns])
