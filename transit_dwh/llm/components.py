@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from transit_dwh.llm.store import stored
 
 
+def _least(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour of each node.
+
+    Stored, because Spark splits the join of a node with very many neighbours only
+    if no aggregate lies right below it.
+    """
+    return stored(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")), "least-neighbours")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest node around it."""
     both = edges.union(edges.select("b", "a")).toDF("a", "b")
-    least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+    least = _least(both)
     low = F.least("low", "node")
     return both.where("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), low.alias("b"))
 
@@ -19,7 +28,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang a node and its smaller neighbours on the smallest of them."""
     down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
-    least = down.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+    least = _least(down)
     moved = down.join(least, F.col("a") == F.col("node")).where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(least).toDF("a", "b").distinct()
 

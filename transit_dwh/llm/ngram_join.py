@@ -42,7 +42,7 @@ BLOCK_NGRAMS = 1_000_000
 REPRESENTATIVES = 8
 # Up to so many sets that meet in an n-gram are paired one by one.
 PAIRED_SETS = 64
-# So many of the most frequent n-grams are moved to the end of the global order.
+# At most so many of the most frequent n-grams are moved to the end of the global order.
 FREQUENT_NGRAMS = 1 << 16
 # Width of the fragments in which the overlaps of a block are counted.
 FRAGMENT_WIDTH = 4096
@@ -176,11 +176,13 @@ def _frequent(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             grams, counts = np.unique(np.concatenate(_array(batch.column(0), np.int64) or [np.zeros(0, np.int64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
 
-    top = (
-        sets.select("grams").mapInArrow(count, "gram bigint, n bigint")
-        .groupBy("gram").agg(F.sum("n").alias("n")).where("n > 2")
-        .orderBy(F.desc("n"), "gram").limit(FREQUENT_NGRAMS).toPandas().sort_values("gram")
-    )
+    counts = sets.select("grams").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = stored(counts.where("n > 2"), "ngram-counts")
+    # The least count is chosen so that no more than the table's size pass it.
+    powers = range(1, 48)
+    sizes = counts.agg(*[F.count_if(F.col("n") > 2**p) for p in powers]).first()
+    least = next(2**p for p, size in zip(powers, sizes) if size <= FREQUENT_NGRAMS)
+    top = counts.where(F.col("n") > least).toPandas().sort_values("gram")
     return top["gram"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
 
 
@@ -376,7 +378,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     groups = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "linked"})
     placed = members.join(groups, "set_id", "left").withColumn("linked", F.coalesce("linked", "set_id"))
-    least = placed.where("linked is not null").groupBy("linked").agg(F.min("doc_id").alias("component_id"))
+    # Stored, or Spark would not split the join of a group that holds very many documents.
+    least = stored(placed.where("linked is not null").groupBy("linked").agg(F.min("doc_id").alias("component_id")), "least-ids")
     return placed.join(least, "linked", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
@@ -388,6 +391,10 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Each near-duplicate group's document with the smallest doc_id."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Each near-duplicate group's document with the smallest doc_id.
+
+    Rows without a doc_id belong to no group and stay. Rows that repeat a doc_id
+    are one document, and stay or go together.
+    """
+    others = near_duplicate_groups(docs.where("doc_id is not null")).where("doc_id <> component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)

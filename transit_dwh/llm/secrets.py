@@ -139,13 +139,19 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """The documents with every credential replaced by MASK, and n_chars to match."""
-    secrets = scan(docs.select("doc_id", "text")).where("score >= 0.5").groupBy("doc_id").agg(F.collect_set("candidate").alias("found_secrets"))
+    """The documents with every credential replaced by MASK, and n_chars to match.
+
+    A credential found in one of several rows that share a doc_id, or have none, is
+    masked in all of them.
+    """
+    found = scan(docs.select("doc_id", "text")).where("score >= 0.5")
+    found = found.groupBy(F.col("doc_id").alias("_in_doc")).agg(F.collect_set("candidate").alias("_secrets"))
     # Longer ones first, so that none is broken up by one that it contains.
-    ordered = F.array_sort("found_secrets", lambda a, b: F.length(b) - F.length(a))
+    ordered = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
     masked = F.aggregate(ordered, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
-    changed = F.col("found_secrets").isNotNull()
-    joined = docs.join(secrets, "doc_id", "left").withColumn("text", F.when(changed, masked).otherwise(F.col("text")))
+    changed = F.col("_secrets").isNotNull()
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_in_doc")), "left")
+    joined = joined.withColumn("text", F.when(changed, masked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return joined.select(*docs.columns)

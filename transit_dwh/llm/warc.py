@@ -21,7 +21,9 @@ from transit_dwh.session import scratch_path
 
 # Smaller payloads are stored again rather than referred to.
 LEAST_SHARED_BYTES = 1000
-RECORDS_PER_FILE = 10_000
+# Bytes of a file on average, at pages of the usual length; files are read whole.
+FILE_BYTES = 64 << 20
+MOST_RECORDS = 10_000
 # Index entries merged in one task.
 MERGED_TOGETHER = 100_000
 FIRST_CAPTURE = "2024-01-01 00:00:00"
@@ -74,9 +76,11 @@ def write_archive(pages: DataFrame, path: str) -> None:
         _header("Content-Type", F.lit("application/http; msgtype=response")),
         _header("Content-Length", F.octet_length(block)), F.lit("\r\n"), block, F.lit("\r\n"),
     )
+    size = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
+    in_file = max(1, min(MOST_RECORDS, int(FILE_BYTES / (size + 1000))))
     # The writer ends each record with the second of its two closing line breaks.
     pages.join(revisits, "page_id", "left").select(record.alias("value")).write.option("lineSep", "\r\n").option(
-        "maxRecordsPerFile", RECORDS_PER_FILE
+        "maxRecordsPerFile", in_file
     ).text(path)
 
 
