@@ -97,3 +97,22 @@ def test_a_later_night_revises_a_window_and_counts_no_event_twice(spark, raw, sc
     assert rows[7, 5].id > max(rows[7, 0].id, rows[8, 0].id)
     run = wh.latest().run_id
     assert not load(second) and wh.latest().run_id == run
+
+
+def test_a_night_writes_only_the_days_of_its_events(spark, raw, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh", QUARANTINE_SCHEMAS | NIGHTLY_SCHEMAS)
+    publish_dimensions(TransitModel(spark, raw), wh)
+
+    def load(*rows):
+        night = {"position_messages": spark.createDataFrame(rows, MESSAGES)}
+        assert run_nightly_movement_load(TransitModel(spark, raw, extracts=night), wh)
+        folders = {t: {p.rsplit("=", 1)[1]: p for p in wh.latest().paths[t]} for t in ("fact_vehicle_movement", "window_sums")}
+        return folders, {(r.vehicle_sk, r.time_sk): r.id for r in wh.read("fact_vehicle_movement").collect()}
+
+    other_day = (0, 3, NOON + dt.timedelta(days=1), _message(3, 7, 1, 30)[3].replace("2024-11-26T", "2024-11-27T"))
+    before, ids = load(_message(1, 7, 1, 10), _message(2, 8, 2, 20), other_day)
+    after, new_ids = load(_message(4, 7, 9, 40))
+    for table in before:
+        assert before[table].keys() == after[table].keys() == {"2024-11-26", "2024-11-27"}
+        assert {day for day in before[table] if before[table][day] != after[table][day]} == {"2024-11-26"}
+    assert ids.items() < new_ids.items() and len(new_ids) == 4

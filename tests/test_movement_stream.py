@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 
+import pytest
+
+from transit_dwh.streaming import positions
 from transit_dwh.streaming.positions import (
     live_position_table, read_movement_windows, start_live_positions, start_movement_stream,
 )
@@ -17,7 +20,9 @@ def _message(offset, event_id, event_time, received_at, speed):
     return (0, offset, received_at, json.dumps(payload))
 
 
-def test_future_events_copies_and_restarts_do_not_change_windows(spark, scratch_dir):
+@pytest.mark.parametrize("merged", [50, 2])
+def test_future_events_copies_and_restarts_do_not_change_windows(spark, scratch_dir, merged, monkeypatch):
+    monkeypatch.setattr(positions, "MERGED_BATCHES", merged)
     minute = dt.timedelta(minutes=1)
     batches = [
         [
@@ -38,6 +43,9 @@ def test_future_events_copies_and_restarts_do_not_change_windows(spark, scratch_
     assert [(r.window_start, r.events_count, float(r.avg_speed_kmh)) for r in rows] == [
         (NOON, 3, 20.0), (NOON + 60 * minute, 1, 40.0), (NOON + dt.timedelta(days=400), 1, 99.0),
     ]
+    # reading touches stored sums only
+    files = read_movement_windows(spark, f"{scratch_dir}/out").inputFiles()
+    assert files and all("_sums/" in name for name in files)
 
 
 def test_live_positions_follow_the_latest_event_over_restarts(spark, scratch_dir):

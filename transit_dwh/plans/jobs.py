@@ -109,12 +109,12 @@ def _telemetry_warehouse(spark: SparkSession, root: str) -> Warehouse:
 
 def vehicle_movement_fact(spark: SparkSession, root: str) -> DataFrame:
     """Run the telemetry load; the stored fact, one row per resolved window."""
-    return _telemetry_warehouse(spark, root).read("fact_vehicle_movement")
+    return _telemetry_warehouse(spark, root).read("fact_vehicle_movement").drop("window_date")
 
 
 def unresolved_movement_windows(spark: SparkSession, root: str) -> DataFrame:
     """Run the telemetry load; the windows it set aside, with the reason."""
-    return _telemetry_warehouse(spark, root).read("movement_quarantine")
+    return _telemetry_warehouse(spark, root).read("movement_quarantine").drop("window_date")
 
 
 def vehicle_movement_load_incremental(spark: SparkSession, root: str) -> DataFrame:

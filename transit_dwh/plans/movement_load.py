@@ -7,7 +7,7 @@ All three tables are published together; a failure leaves the previous run.
 
 ``run_nightly_movement_load`` reaches the same fact from one night's messages at a
 time. It remembers which events were counted and keeps sums per window, to which
-a night adds.
+a night adds. Only the days whose windows gain events are written anew.
 """
 
 from __future__ import annotations
@@ -82,8 +82,14 @@ def run_movement_load(model: TransitModel, wh: Warehouse, run_ts: dt.datetime |
     publish_windows(model.windows, wh, run_ts or model.run_ts, {})
 
 
-def publish_windows(windows: DataFrame, wh: Warehouse, run_ts: dt.datetime, also: dict[str, list[str]]) -> None:
-    """Store the fact of these windows and publish it, together with the folders of ``also``."""
+def publish_windows(
+    windows: DataFrame, wh: Warehouse, run_ts: dt.datetime, also: dict[str, list[str]], days: list[dt.date] | None = None
+) -> None:
+    """Store the fact of these windows and publish it, together with the folders of ``also``.
+
+    ``windows`` are all there are, or all of the given ``days``; other days then
+    keep their folders.
+    """
     prev = wh.latest()
     if prev is None or not prev.paths.get("dim_vehicle") or not prev.paths.get("dim_route"):
         raise ValueError("load vehicles and routes before the telemetry fact")
@@ -94,43 +100,54 @@ def publish_windows(windows: DataFrame, wh: Warehouse, run_ts: dt.datetime, also
     starts = windows.select(F.col("window_start").alias("ts"))
     paths["dim_datetime"] = append_instants(wh, starts, prev.paths.get("dim_datetime", []), run_id)
 
-    stored = wh.read_paths("fact_vehicle_movement", prev.paths.get("fact_vehicle_movement", []))
-    floor = max(int(marks.get("movement_id", 0)), max_key(stored, "id"))
+    def written(table: str, rows: DataFrame) -> list[str]:
+        if days is None:
+            return [wh.write(table, rows, run_id)]
+        return wh.replace_days(table, rows, days, prev.paths.get(table, []), run_id)
+
+    before = prev.paths.get("fact_vehicle_movement", [])
+    stored = wh.read_paths("fact_vehicle_movement", before) if days is None else wh.read_days("fact_vehicle_movement", days, before)
+    floor = int(marks["movement_id"]) if "movement_id" in marks else max_key(wh.read_paths("fact_vehicle_movement", before), "id")
     fact = keyed_windows(telemetry.movement_rows(windows, run_ts), stored, dim_route, floor)
-    paths["fact_vehicle_movement"] = [wh.write("fact_vehicle_movement", fact, run_id)]
-    paths["movement_quarantine"] = [wh.write("movement_quarantine", telemetry.unresolved_windows(windows), run_id)]
+    paths["fact_vehicle_movement"] = written("fact_vehicle_movement", fact)
+    paths["movement_quarantine"] = written("movement_quarantine", telemetry.unresolved_windows(windows))
 
-    written = wh.read_paths("fact_vehicle_movement", paths["fact_vehicle_movement"])
+    # Ids of days that keep their folders are below the floor, and their windows are others.
+    fresh = wh.read_paths("fact_vehicle_movement", [p for p in paths["fact_vehicle_movement"] if f"/run={run_id}-" in p])
     for key in (["id"], ["vehicle_sk", "route_sk", "time_sk"]):
         name = f"fact_vehicle_movement {', '.join(key)} unique"
-        if found := checks.violations_unique(written, key, name).first()["violations"]:
+        if found := checks.violations_unique(fresh, key, name).first()["violations"]:
             raise LoadCheckError(f"{name}: {found}")
-    marks["movement_id"] = str(max(floor, max_key(written, "id")))
+    marks["movement_id"] = str(max(floor, max_key(fresh, "id")))
     wh.publish(run_id, run_ts, paths, marks)
 
 
+def merge_window_sums(wh: Warehouse, added: DataFrame, stored: list[str], run_id: int) -> tuple[list[str], list[dt.date]]:
+    """Add sums to the stored ones; the table's folders and the days that were written anew."""
+    days = [row[0] for row in added.select(F.to_date("window_start")).distinct().collect()]
+    before = wh.read_days("window_sums", days, stored).drop("window_date")
+    return wh.replace_days("window_sums", telemetry.add_window_sums(before, added), days, stored, run_id), days
+
+
 def run_nightly_movement_load(messages: TransitModel, wh: Warehouse) -> bool:
     """Add the messages of one night to the stored fact; False if they bring no new event.
 
     Nights must come in the order of arrival, since the copy of an event that
-    arrived first is the one that counts. ``wh`` needs NIGHTLY_SCHEMAS.
+    arrived first is the one that counts. ``wh`` needs NIGHTLY_SCHEMAS. Windows of
+    other days keep the vehicle and route they were given; :func:`run_movement_load`
+    looks all of them up again.
     """
     prev = wh.latest()
     if prev is None:
         raise ValueError("load vehicles and routes before the telemetry fact")
-    counted = wh.read_paths("counted_events", prev.paths.get("counted_events", []))
-    fresh = cut_lineage(messages.events.join(counted, "event_id", "left_anti"))
+    counted = prev.paths.get("counted_events", [])
+    fresh = cut_lineage(messages.events.join(wh.read_paths("counted_events", counted), "event_id", "left_anti"))
     if fresh.isEmpty():
         return False
     run_id = prev.run_id + 1
-    stored = wh.read_paths("window_sums", prev.paths.get("window_sums", []))
-    sums = telemetry.add_window_sums(stored, telemetry.window_sums(fresh))
-    also = {
-        "counted_events": [*prev.paths.get("counted_events", []), wh.write("counted_events", fresh, run_id)],
-        "window_sums": [wh.write("window_sums", sums, run_id)],
-    }
-    windows = telemetry.windows_from_sums(wh.read_paths("window_sums", also["window_sums"]))
-    publish_windows(windows, wh, messages.run_ts, also)
+    sums, days = merge_window_sums(wh, telemetry.window_sums(fresh), prev.paths.get("window_sums", []), run_id)
+    also = {"counted_events": [*counted, wh.write("counted_events", fresh, run_id)], "window_sums": sums}
+    publish_windows(telemetry.windows_from_sums(wh.read_days("window_sums", days, sums)), wh, messages.run_ts, also, days)
     return True
 
 

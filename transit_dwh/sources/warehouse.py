@@ -2,15 +2,15 @@
 
 Layout below the warehouse root::
 
-    tables/<table>/run=<run_id>-<token>/   Parquet files of one table version
-    _runs/                                 append-only manifest (Parquet)
-
-A load writes every table it changes into fresh folders and only then appends
-its manifest rows (one small file, committed atomically by Spark's output
-committer). Readers take the highest published run id, so a failed or
-half-written load is invisible and the previous warehouse stays readable.
-The append-only calendar is a list of folders: a run adds a folder with its
-new rows and carries the earlier ones forward.
+    tables/<table>/run=<run_id>-<token>/   Parquet files that one run wrote
+    _runs/run=<run_id>/                    what a run published (Parquet)
+
+A load writes what it changes into fresh folders and only then adds its
+manifest (one small file, committed atomically by Spark's output committer).
+Readers take the highest published run, so a failed or half-written load is
+invisible and the previous warehouse stays readable. A table is a list of
+folders. The append-only calendar gains a folder with its new rows; tables
+partitioned by day exchange the folders of the days that a run changes.
 Assumes a single writer at a time.
 """
 
@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -47,13 +47,22 @@ MANIFEST = StructType(
 )
 
 
-def _start_date():
-    """Ride start date from the yyyyMMddHHmmss start key."""
-    return F.to_date((F.col("start_time_sk") / 1_000_000).cast("long").cast("string"), "yyyyMMdd")
+def _key_date(time_sk: str) -> Column:
+    """The day of a yyyyMMddHHmmss calendar key."""
+    return F.to_date((F.col(time_sk) / 1_000_000).cast("long").cast("string"), "yyyyMMdd")
 
 
-# Tables partitioned on write, by a column derived from the data.
-PARTITIONING = {"fact_ride": ("start_date", _start_date)}
+def _window_date() -> Column:
+    return F.to_date("window_start")
+
+
+# Tables partitioned on write by a day derived from the data.
+PARTITIONING = {
+    "fact_ride": ("start_date", lambda: _key_date("start_time_sk")),
+    "fact_vehicle_movement": ("window_date", lambda: _key_date("time_sk")),
+    "movement_quarantine": ("window_date", _window_date),
+    "window_sums": ("window_date", _window_date),
+}
 
 
 @dataclass
@@ -76,27 +85,27 @@ class Warehouse:
     def manifest_path(self) -> str:
         return f"{self.root}/_runs"
 
-    def _manifest_exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.manifest_path)
-        return path.getFileSystem(conf).exists(path)
+    def _children(self, path: str) -> list[str]:
+        """Names of the files and folders in a folder; none if it doesn't exist."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(path)
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
 
     def latest(self) -> Published | None:
         """The last published run (paths per table and carried high-water marks)."""
-        if not self._manifest_exists():
-            return None
-        runs = self.spark.read.schema(MANIFEST).parquet(self.manifest_path)
-        top = runs.agg(F.max("run_id")).first()[0]
-        if top is None:
-            return None
-        rows = runs.where(F.col("run_id") == top).collect()
-        pub = Published(run_id=int(top), run_ts=rows[0]["run_ts"])
-        for r in rows:
-            pub.paths[r["table_name"]] = list(r["paths"])
-            if r["marks"]:
-                pub.marks.update(r["marks"])
-        return pub
+        runs = [name for name in self._children(self.manifest_path) if name.startswith("run=")]
+        for name in sorted(runs, key=lambda n: int(n[4:]), reverse=True):
+            path = f"{self.manifest_path}/{name}"
+            if any(file.startswith("part-") for file in self._children(path)):
+                rows = self.spark.read.schema(MANIFEST).parquet(path).collect()
+                pub = Published(run_id=int(name[4:]), run_ts=rows[0]["run_ts"])
+                for r in rows:
+                    pub.paths[r["table_name"]] = list(r["paths"])
+                    if r["marks"]:
+                        pub.marks.update(r["marks"])
+                return pub
+        return None
 
     def read(self, table: str, pub: Published | None = None) -> DataFrame | None:
         """A published table (None when the warehouse has never published it)."""
@@ -116,7 +125,7 @@ class Warehouse:
             schema = StructType([*schema.fields, StructField(PARTITIONING[table][0], DateType())])
         if not paths:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(*paths)
+        df = self.spark.read.schema(schema).option("basePath", f"{self.root}/tables/{table}").parquet(*paths)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def new_path(self, table: str, run_id: int) -> str:
@@ -136,6 +145,31 @@ class Warehouse:
             out.write.mode("errorifexists").parquet(path)
         return path
 
+    def _day_folders(self, table: str, paths: list[str]) -> list[str]:
+        """The folder of each day below the given ones."""
+        prefix = f"{PARTITIONING[table][0]}="
+        found = []
+        for path in paths:
+            if path.rsplit("/", 1)[1].startswith(prefix):
+                found.append(path)
+            else:
+                found += [f"{path}/{name}" for name in self._children(path) if name.startswith(prefix)]
+        return found
+
+    def replace_days(self, table: str, rows: DataFrame, days: list[dt.date], stored: list[str], run_id: int) -> list[str]:
+        """Write rows, which are all of the given days, and return the table's folders with those days exchanged.
+
+        The folders of other days stay as they are; a day without rows is left out.
+        """
+        gone = {f"{PARTITIONING[table][0]}={day.isoformat()}" for day in days}
+        kept = [path for path in self._day_folders(table, stored) if path.rsplit("/", 1)[1] not in gone]
+        return kept + (self._day_folders(table, [self.write(table, rows, run_id)]) if days else [])
+
+    def read_days(self, table: str, days: list[dt.date], paths: list[str]) -> DataFrame:
+        """The rows of some days of a partitioned table."""
+        names = {f"{PARTITIONING[table][0]}={day.isoformat()}" for day in days}
+        return self.read_paths(table, [path for path in self._day_folders(table, paths) if path.rsplit("/", 1)[1] in names])
+
     def publish(self, run_id: int, run_ts: dt.datetime, paths: dict[str, list[str]], marks: dict[str, str]) -> None:
         """Make a run visible: one manifest file with a row per table."""
         rows = [
@@ -145,7 +179,7 @@ class Warehouse:
             rows, "run_id long, table_name string, paths array<string>, marks map<string,string>"
         )
         df = df.select("run_id", ts_literal(run_ts).alias("run_ts"), "table_name", "paths", "marks")
-        df.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        df.coalesce(1).write.mode("append").parquet(f"{self.manifest_path}/run={run_id}")
 
     def init_schema(self, run_ts: dt.datetime, write_empty: bool = True) -> Published:
         """Create the declared tables, empty, unless the warehouse already exists.
