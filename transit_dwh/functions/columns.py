@@ -7,6 +7,7 @@ code generation.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,6 +79,17 @@ def differs(left: list[str], right_prefix: str = "", right: list[str] | None = N
     return cond
 
 
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """64-bit hash of some columns that tells a NULL in one from a NULL in another."""
+    return F.xxhash64(F.lit(seed), *columns, *[F.col(c).isNull() for c in columns])
+
+
+def rows_mark(columns: Sequence[str]) -> Column:
+    """Aggregate that tells two sets of rows apart, whatever their order: their number and two sums of hashes."""
+    sums = [F.sum(row_hash(columns, seed).cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
+    return F.concat_ws("/", F.count(F.lit(1)).cast("string"), *sums)
+
+
 def exact_mean(total: Column, count: Column, scale: int, precision: int) -> Column:
     """Mean of ``total / count`` rounded half up (away from zero) to ``scale`` decimals.
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transit_dwh.functions.columns import END_OF_TIME, UUID_PATTERN, ts_literal
+from transit_dwh.functions.columns import END_OF_TIME, UUID_PATTERN, row_hash, rows_mark, ts_literal
 
 # Documented domains of the coded attributes.
 VEHICLE_TYPES = ["bus", "tram", "metro"]
@@ -33,8 +33,10 @@ def duplicate_keys(df: DataFrame, table: str, keys: list[str], key_value: Column
     """Keys held by two or more rows, with the number of distinct whole rows among them.
 
     ``key_value`` shows the key columns as text; rows are grouped by the keys themselves.
+    Two 64-bit hashes stand for a row among the few that share its key, so only
+    keys and hashes are shuffled.
     """
-    whole = F.struct(*[F.col(c) for c in df.columns])
+    whole = F.struct(row_hash(df.columns, 1), row_hash(df.columns, 2))
     return (
         df.where(key_value.isNotNull())
         .groupBy(*keys)
@@ -205,11 +207,34 @@ def violations_not_null(df: DataFrame, cols: Sequence[str], table: str) -> list[
     return [counts.select(F.inline(F.array(*named)))]
 
 
-def violations_foreign_key(child: DataFrame, col: str, parent: DataFrame, parent_col: str, name: str) -> DataFrame:
-    orphans = missing_parents(child, col, parent, parent_col, name)
-    return orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("violations")).select(
-        F.lit(name).alias("check_name"), "violations"
-    )
+def violations_foreign_keys(
+    child: DataFrame, table: str, references: Sequence[tuple[str, str, str]], parents: dict[str, DataFrame]
+) -> DataFrame:
+    """Per reference (column, parent table, parent column), child rows whose value no parent row has.
+
+    The child is read once for all references, and comes down to one row per
+    reference and value before it meets the parents. Keys are whole numbers.
+    """
+    number = lambda i, value: F.struct(F.lit(i).alias("ref"), F.col(value).cast("long").alias("value"))
+    held = child.select(F.inline(F.array(*[number(i, col) for i, (col, _, _) in enumerate(references)])))
+    held = held.where("value is not null").groupBy("ref", "value").agg(F.count(F.lit(1)).alias("rows"))
+    # A parent that several columns refer to is read once.
+    refs: dict[tuple[str, str], list[int]] = {}
+    for i, (_, parent, column) in enumerate(references):
+        refs.setdefault((parent, column), []).append(i)
+    known = _union([
+        parents[parent].select(F.explode(F.array(*map(F.lit, which))).alias("ref"), F.col(column).cast("long").alias("value"))
+        for (parent, column), which in refs.items()
+    ])
+    orphans = held.join(known, ["ref", "value"], "left_anti")
+    found = orphans.agg(*[F.sum(F.when(F.col("ref") == i, F.col("rows"))).alias(f"n{i}") for i in range(len(references))])
+    return found.select(F.inline(F.array(*[
+        F.struct(
+            F.lit(f"{table}.{col} references {parent}.{column}").alias("check_name"),
+            F.coalesce(f"n{i}", F.lit(0)).cast("long").alias("violations"),
+        )
+        for i, (col, parent, column) in enumerate(references)
+    ])))
 
 
 def integrity_report(wh: dict[str, DataFrame]) -> DataFrame:
@@ -229,19 +254,14 @@ def integrity_report(wh: dict[str, DataFrame]) -> DataFrame:
     ]
     for table in ["dim_datetime", "dim_user", "dim_route", "dim_vehicle", "fact_ride", "fact_payment"]:
         frames.extend(violations_not_null(wh[table], required_columns(WAREHOUSE_SCHEMAS[table]), table))
-    fks = [
-        ("fact_ride", "user_sk", "dim_user", "user_sk"),
-        ("fact_ride", "route_sk", "dim_route", "route_sk"),
-        ("fact_ride", "vehicle_sk", "dim_vehicle", "vehicle_sk"),
-        ("fact_ride", "start_time_sk", "dim_datetime", "time_sk"),
-        ("fact_ride", "end_time_sk", "dim_datetime", "time_sk"),
-        ("fact_payment", "user_sk", "dim_user", "user_sk"),
-        ("fact_payment", "time_sk", "dim_datetime", "time_sk"),
-    ]
-    for child, col, parent, pcol in fks:
-        frames.append(
-            violations_foreign_key(wh[child], col, wh[parent], pcol, f"{child}.{col} references {parent}.{pcol}")
-        )
+    time = ("dim_datetime", "time_sk")
+    frames.append(violations_foreign_keys(wh["fact_ride"], "fact_ride", [
+        ("user_sk", "dim_user", "user_sk"), ("route_sk", "dim_route", "route_sk"), ("vehicle_sk", "dim_vehicle", "vehicle_sk"),
+        ("start_time_sk", *time), ("end_time_sk", *time),
+    ], wh))
+    frames.append(violations_foreign_keys(
+        wh["fact_payment"], "fact_payment", [("user_sk", "dim_user", "user_sk"), ("time_sk", *time)], wh
+    ))
     return _union(frames)
 
 
@@ -264,16 +284,26 @@ def table_changes(name: str, before: DataFrame, after: DataFrame, key: Sequence[
     ).select(F.lit(name).alias("table_name"), "*")
 
 
+# Parts of a table whose checksums are compared before any of its rows.
+DIFF_PARTS = 1024
+
+
 def diff_tables(first: dict[str, DataFrame], second: dict[str, DataFrame], ignore: Sequence[str] = ("load_dt",)) -> DataFrame:
-    """Rows present in one run's table and not the other's (by multiplicity), as JSON."""
+    """Rows present in one run's table and not the other's (by multiplicity), as JSON.
+
+    Rows are dealt by their hash into parts with a checksum each. Only the rows of
+    parts that differ are compared, so equal tables shuffle no rows.
+    """
     frames = []
     for name in first:
-        a, b = first[name], second[name]
-        cols = [c for c in a.columns if c not in ignore]
-        a, b = a.select(*cols), b.select(*cols)
+        cols = [c for c in first[name].columns if c not in ignore]
+        a, b = (side[name].select(*cols, F.pmod(row_hash(cols), F.lit(DIFF_PARTS)).alias("_part")) for side in (first, second))
+        marks = [side.groupBy("_part").agg(rows_mark(cols).alias("_mark")) for side in (a, b)]
+        parts = _union(marks).groupBy("_part", "_mark").count().where("count = 1").select("_part").distinct().collect()
+        unequal = F.col("_part").isin([r[0] for r in parts])
         for side, x, y in (("first", a, b), ("second", b, a)):
             frames.append(
-                x.exceptAll(y).select(
+                x.where(unequal).drop("_part").exceptAll(y.where(unequal).drop("_part")).select(
                     F.lit(name).alias("table_name"), F.lit(side).alias("side"),
                     F.to_json(F.struct(*cols)).alias("row_json"),
                 )

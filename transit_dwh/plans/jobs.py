@@ -234,7 +234,7 @@ def jdbc_warehouse_sync(spark: SparkSession, root: str, url: str | None = None)
     warehouse (no server, no port). Returns per table the rows appended and
     the rows read back through partitioned key reads.
     """
-    from transit_dwh.sources.jdbc import append_rows, read_keys
+    from transit_dwh.sources.jdbc import append_rows, quantile_cuts, range_predicates, read_keys
 
     configure(spark)
     m = TransitModel(spark, root)
@@ -252,7 +252,7 @@ def jdbc_warehouse_sync(spark: SparkSession, root: str, url: str | None = None)
         df = df.persist()
         appended = df.count()
         append_rows(df, url, table, props)
-        back = read_keys(spark, url, table, [part], part, 4, props).count()
+        back = read_keys(spark, url, table, [part], range_predicates(part, quantile_cuts(df, part, 4)), props).count()
         df.unpersist()
         rows.append((table, appended, back))
     return spark.createDataFrame(rows, "table_name string, rows_appended long, rows_read_back long")

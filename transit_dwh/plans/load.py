@@ -10,7 +10,8 @@ Steps, each a distributed DataFrame job:
    extract order (set-based, see :mod:`transit_dwh.operators.scd`); an extract
    that would change the history already applied fails the load;
 5. ride and payment facts keyed against the dimensions just written;
-   unkeyable rows go to quarantine tables (or fail the load on request);
+   unkeyable rows go to quarantine tables (or fail the load on request); days
+   whose rows are those of the previous run keep their folders;
 6. key, not-null and foreign-key checks over the new tables;
 7. publish every table together by appending the run's manifest.
 
@@ -134,8 +135,11 @@ def run_batch_load(
             bad = ride_q.limit(1).count() + pay_q.limit(1).count()
             if bad:
                 raise OrphanRowsError("rides or payments reference unknown riders or routes")
-        paths["fact_ride"] = [wh.write("fact_ride", facts.ride_fact(keyed, run_ts), run_id)]
-        paths["fact_payment"] = [wh.write("fact_payment", facts.payment_fact(keyed_pay, run_ts), run_id)]
+        paths["fact_ride"], ride_days = wh.replace_changed_days("fact_ride", facts.ride_fact(keyed, run_ts), prev, run_id)
+        paths["fact_payment"], paid_days = wh.replace_changed_days(
+            "fact_payment", facts.payment_fact(keyed_pay, run_ts), prev, run_id
+        )
+        paths["day_marks"] = [wh.write("day_marks", ride_days.union(paid_days).coalesce(1), run_id)]
         paths["ride_quarantine"] = [wh.write("ride_quarantine", ride_q, run_id)]
         paths["payment_quarantine"] = [wh.write("payment_quarantine", pay_q, run_id)]
     finally:

@@ -33,7 +33,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from transit_dwh.functions.columns import ts_literal
+from transit_dwh.functions.columns import rows_mark, ts_literal
 from transit_dwh.schemas import WAREHOUSE_SCHEMAS
 
 MANIFEST = StructType(
@@ -59,12 +59,19 @@ def _window_date() -> Column:
 # Tables partitioned on write by a day derived from the data.
 PARTITIONING = {
     "fact_ride": ("start_date", lambda: _key_date("start_time_sk")),
+    "fact_payment": ("paid_date", lambda: _key_date("time_sk")),
     "fact_vehicle_movement": ("window_date", lambda: _key_date("time_sk")),
     "movement_quarantine": ("window_date", _window_date),
     "window_sums": ("window_date", _window_date),
 }
 
 
+# What the rows of a table's day amounted to when they were written.
+DAY_MARKS = StructType([
+    StructField("table_name", StringType()), StructField("day", DateType()), StructField("mark", StringType()),
+])
+
+
 @dataclass
 class Published:
     run_id: int
@@ -77,7 +84,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schemas = dict(WAREHOUSE_SCHEMAS)
+        self.schemas = WAREHOUSE_SCHEMAS | {"day_marks": DAY_MARKS}
         if schemas:
             self.schemas.update(schemas)
 
@@ -170,6 +177,26 @@ class Warehouse:
         names = {f"{PARTITIONING[table][0]}={day.isoformat()}" for day in days}
         return self.read_paths(table, [path for path in self._day_folders(table, paths) if path.rsplit("/", 1)[1] in names])
 
+    def replace_changed_days(
+        self, table: str, rows: DataFrame, prev: Published, run_id: int, ignore: tuple[str, ...] = ("load_dt",)
+    ) -> tuple[list[str], DataFrame]:
+        """Bring a partitioned table to these rows, writing only days that differ from the published ones.
+
+        Days are told apart by their DAY_MARKS, which are returned for the run to
+        store; columns to ignore don't count. A day that stays keeps their old values.
+        """
+        columns = [f.name for f in self.schemas[table].fields if f.name not in ignore]
+        day = PARTITIONING[table][1]()
+        marks = rows.groupBy(day.alias("day")).agg(rows_mark(columns).alias("mark")).collect()
+        new = {r["day"]: r["mark"] for r in marks}
+        stored = self.read_paths("day_marks", prev.paths.get("day_marks", [])).where(F.col("table_name") == table)
+        old = {r["day"]: r["mark"] for r in stored.collect()}
+        changed = [day_ for day_ in new.keys() | old.keys() if new.get(day_) != old.get(day_)]
+        known = self.spark.createDataFrame([(table, *item) for item in new.items()], DAY_MARKS)
+        if not old:
+            return [self.write(table, rows, run_id)], known
+        return self.replace_days(table, rows.where(day.isin(changed)), changed, prev.paths.get(table, []), run_id), known
+
     def publish(self, run_id: int, run_ts: dt.datetime, paths: dict[str, list[str]], marks: dict[str, str]) -> None:
         """Make a run visible: one manifest file with a row per table."""
         rows = [
