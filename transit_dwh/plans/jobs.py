@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from transit_dwh.functions import messages
 from transit_dwh.operators import checks, dimensions
+from transit_dwh.plans.erasure import erase_riders
 from transit_dwh.plans.load import QUARANTINE_SCHEMAS, load_rider_dimension, published_tables, run_batch_load
 from transit_dwh.plans.mart_store import control_totals, refresh_marts
 from transit_dwh.plans.model import BATCH_TABLES, REPORT_RUN_TS, TransitModel
@@ -178,6 +179,16 @@ def rider_dimension_second_snapshot(spark: SparkSession, root: str) -> DataFrame
     return dimensions.rider_changes(*versions)
 
 
+def erase_departed_riders(spark: SparkSession, root: str) -> DataFrame:
+    """Load the warehouse and erase the riders that the later extract lacks; what changed in each table."""
+    configure(spark)
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"), QUARANTINE_SCHEMAS)
+    run_batch_load(spark, root, wh.root, REPORT_RUN_TS, warehouse=wh)
+    later = read_extract(spark, root, "riders", file="riders_later").select(F.col("user_id").alias("user_id_nk"))
+    departed = wh.read("dim_user").join(later, "user_id_nk", "left_anti")
+    return erase_riders(spark, wh, departed.select(F.col("user_id_nk").alias("user_id")))
+
+
 def refresh_data_marts(spark: SparkSession, root: str) -> DataFrame:
     """Load the warehouse and store all analysis marts from its tables; control totals of each mart."""
     configure(spark)

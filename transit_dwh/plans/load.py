@@ -62,16 +62,18 @@ def run_batch_load(
     run_ts: dt.datetime | None = None,
     on_orphan: str = "quarantine",
     extracts: dict[str, DataFrame] | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Load the warehouse from the extracts below ``raw_root``; returns published row counts.
 
-    ``extracts`` replaces some of them (see :class:`TransitModel`).
+    ``extracts`` replaces some of them (see :class:`TransitModel`). ``warehouse``
+    is the object to write through, if more is to be done with what it wrote.
     """
     if on_orphan not in ("quarantine", "fail"):
         raise ValueError("on_orphan must be 'quarantine' or 'fail'")
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     model = TransitModel(spark, raw_root, run_ts, extracts)
-    wh = Warehouse(spark, warehouse_root, QUARANTINE_SCHEMAS)
+    wh = warehouse or Warehouse(spark, warehouse_root, QUARANTINE_SCHEMAS)
     prev = wh.init_schema(run_ts, write_empty=False)
     run_id = prev.run_id + 1
     marks = dict(prev.marks)
@@ -148,13 +150,7 @@ def run_batch_load(
     for name in ("fact_vehicle_movement", "movement_quarantine"):
         paths[name] = list(prev.paths.get(name, []))
 
-    # integrity checks before publishing
-    core = ["dim_datetime", "dim_user", "dim_route", "dim_vehicle", "fact_ride", "fact_payment"]
-    tables = {name: written(name) for name in core}
-    report = checks.integrity_report(tables)
-    failed = report.where(F.col("violations") > 0).collect()
-    if failed:
-        raise LoadCheckError("; ".join(f"{r['check_name']}: {r['violations']}" for r in failed))
+    tables = checked_tables(written)
 
     new_marks = {
         "user_sk": str(max(user_floor, _max(tables["dim_user"], "user_sk"))),
@@ -168,6 +164,16 @@ def run_batch_load(
     return published_counts(spark, warehouse_root)
 
 
+def checked_tables(written: PendingTables) -> dict[str, DataFrame]:
+    """The tables about to be published, after their keys, required values and references were checked."""
+    core = ["dim_datetime", "dim_user", "dim_route", "dim_vehicle", "fact_ride", "fact_payment"]
+    tables = {name: written(name) for name in core}
+    failed = checks.integrity_report(tables).where(F.col("violations") > 0).collect()
+    if failed:
+        raise LoadCheckError("; ".join(f"{r['check_name']}: {r['violations']}" for r in failed))
+    return tables
+
+
 def load_rider_dimension(model: TransitModel, wh: Warehouse) -> None:
     """Bring the stored rider dimension alone up to date with the extract of ``model``."""
     prev = wh.init_schema(model.run_ts, write_empty=False)

@@ -500,3 +500,36 @@ involved AS (SELECT a.user_id, count(DISTINCT a.ride_id) AS rides
   GROUP BY 1)
 SELECT user_id, max(n) AS peak_rides, arg_max(moment, (n, -epoch_us(moment))) AS peak_at, any_value(i.rides) AS overlapping_rides
 FROM under_way JOIN involved i USING (user_id) GROUP BY user_id"""
+
+ROUTE_TRANSFERS_SQL = WAREHOUSE + """
+, following AS (SELECT user_id, route_id AS from_route_id, start_time, end_time,
+    lead(route_id) OVER w AS to_route_id, lead(start_time) OVER w AS next_start
+  FROM star WINDOW w AS (PARTITION BY user_id ORDER BY start_time, ride_id))
+SELECT from_route_id, to_route_id, count(*) AS transfers, count(DISTINCT user_id) AS riders,
+  median(epoch_us(next_start) - epoch_us(end_time)) / 1e6 AS median_wait_sec
+FROM following WHERE end_time > start_time AND from_route_id <> to_route_id
+  AND next_start BETWEEN end_time AND end_time + INTERVAL 30 MINUTE
+GROUP BY ALL"""
+RIDE_BOARDING_PLACES_SQL = TELEMETRY + "," + CLEAN_CTES + """
+, located AS (SELECT vehicle_id, event_time, arg_min(latitude, event_id) AS latitude, arg_min(longitude, event_id) AS longitude
+  FROM events WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL)
+SELECT r.ride_id, b.event_time AS boarding_seen_at, b.latitude AS boarding_latitude, b.longitude AS boarding_longitude,
+  x.event_time AS exit_seen_at, x.latitude AS exit_latitude, x.longitude AS exit_longitude
+FROM clean_rides r
+LEFT JOIN located b ON b.vehicle_id = r.vehicle_id AND b.event_time = (SELECT max(event_time) FROM located l
+  WHERE l.vehicle_id = r.vehicle_id AND l.event_time <= r.start_time AND l.event_time > r.start_time - INTERVAL 10 MINUTE)
+LEFT JOIN located x ON x.vehicle_id = r.vehicle_id AND x.event_time = (SELECT max(event_time) FROM located l
+  WHERE l.vehicle_id = r.vehicle_id AND l.event_time <= r.end_time AND l.event_time > r.end_time - INTERVAL 10 MINUTE)"""
+UNRECORDED_PASSENGERS_BY_ROUTE_HOUR_SQL = MOVEMENT + """
+, per_window AS (
+  SELECT m.vehicle_id, m.route_number, m.window_start, any_value(m.route_id_nk) AS route_id_nk,
+    any_value(m.avg_passengers_estimated) AS estimated,
+    coalesce(sum(epoch_us(least(s.end_time, m.window_end)) - epoch_us(greatest(s.start_time, m.window_start)))
+      FILTER (WHERE s.start_time IS NOT NULL), 0) / 3e8 AS recorded
+  FROM movement m LEFT JOIN star s ON s.vehicle_id_nk = m.vehicle_id AND s.end_time > s.start_time
+    AND s.start_time < m.window_end AND s.end_time > m.window_start
+  WHERE m.avg_passengers_estimated IS NOT NULL GROUP BY ALL)
+SELECT route_id_nk, hour(window_start)::INT AS hour, count(*) AS windows, sum(estimated)::DECIMAL(20,2) AS estimated_passengers,
+  sum(recorded) AS recorded_passengers,
+  CASE WHEN sum(estimated) <> 0 THEN 1 - sum(recorded) / sum(estimated)::DOUBLE END AS unrecorded_share
+FROM per_window GROUP BY ALL"""

@@ -7,11 +7,12 @@ report's plan; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transit_dwh.operators import calendar, checks, marts, scd, telemetry
+from transit_dwh.operators import calendar, checks, flows, forecast, marts, scd, telemetry
 from transit_dwh.operators.facts import STAR_COLUMNS
 from transit_dwh.plans.model import TransitModel
 
@@ -248,6 +249,25 @@ def approx_speed_quantiles_by_route(spark: SparkSession, root: str) -> DataFrame
     return marts.approx_speed_quantiles(_model(spark, root).events)
 
 
+# passenger flows and demand
+def route_transfers(spark: SparkSession, root: str) -> DataFrame:
+    return flows.route_transfers(_model(spark, root).trips)
+
+
+def ride_boarding_places(spark: SparkSession, root: str) -> DataFrame:
+    m = _model(spark, root)
+    return flows.boarding_places(m.rides, m.events)
+
+
+def unrecorded_passengers_by_route_hour(spark: SparkSession, root: str) -> DataFrame:
+    m = _model(spark, root)
+    return flows.unrecorded_by_route_hour(m.movement, m.star)
+
+
+def route_demand_forecast(spark: SparkSession, root: str, first_day: dt.date = dt.date(2024, 12, 2)) -> DataFrame:
+    return forecast.route_demand_forecast(_model(spark, root).trips, first_day)
+
+
 # data quality
 def raw_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return checks.raw_duplicate_keys(_model(spark, root).raw_tables)

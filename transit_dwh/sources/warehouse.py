@@ -87,6 +87,8 @@ class Warehouse:
         self.schemas = WAREHOUSE_SCHEMAS | {"day_marks": DAY_MARKS}
         if schemas:
             self.schemas.update(schemas)
+        # Folders that this object wrote.
+        self.written: list[str] = []
 
     @property
     def manifest_path(self) -> str:
@@ -150,6 +152,7 @@ class Warehouse:
             out.write.mode("errorifexists").partitionBy(col_name).parquet(path)
         else:
             out.write.mode("errorifexists").parquet(path)
+        self.written.append(path)
         return path
 
     def _day_folders(self, table: str, paths: list[str]) -> list[str]:
@@ -206,7 +209,41 @@ class Warehouse:
             rows, "run_id long, table_name string, paths array<string>, marks map<string,string>"
         )
         df = df.select("run_id", ts_literal(run_ts).alias("run_ts"), "table_name", "paths", "marks")
-        df.coalesce(1).write.mode("append").parquet(f"{self.manifest_path}/run={run_id}")
+        path = f"{self.manifest_path}/run={run_id}"
+        fresh = not self._children(path)
+        df.coalesce(1).write.mode("append").parquet(path)
+        if fresh:
+            self.written.append(path)
+
+    def superseded(self) -> list[str]:
+        """Manifests of runs before the latest, then the folders of tables that only they list."""
+        pub = self.latest()
+        if pub is None:
+            return []
+        runs = [name for name in self._children(self.manifest_path) if name.startswith("run=") and int(name[4:]) < pub.run_id]
+        used = {path for paths in pub.paths.values() for path in paths}
+        found = [f"{self.manifest_path}/{name}" for name in runs]
+        for table in self._children(f"{self.root}/tables"):
+            for name in self._children(f"{self.root}/tables/{table}"):
+                folder = f"{self.root}/tables/{table}/{name}"
+                if folder in used:
+                    continue
+                if any(path.startswith(f"{folder}/") for path in used):  # some of its days are still in use
+                    found += [day for day in self._day_folders(table, [folder]) if day not in used]
+                else:
+                    found.append(folder)
+        return found
+
+    def remove_superseded(self) -> list[str]:
+        """Delete what :meth:`superseded` lists as far as this object wrote it; what is left for others to delete."""
+        hadoop, left = self.spark.sparkContext._jvm.org.apache.hadoop.fs, []
+        for path in self.superseded():
+            if any(path == own or path.startswith(f"{own}/") for own in self.written):
+                folder = hadoop.Path(path)
+                folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            else:
+                left.append(path)
+        return left
 
     def init_schema(self, run_ts: dt.datetime, write_empty: bool = True) -> Published:
         """Create the declared tables, empty, unless the warehouse already exists.
