@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transit_dwh.llm.secrets import CANDIDATE, FEATURES, TRAINING_FINDINGS, frequent_words, with_features
+from transit_dwh.llm.secrets import CANDIDATE, FEATURES, TRAINING_FINDINGS, frequent_words, reviewed_stretches, with_features
 from transit_dwh.llm.store import stored
 
 NAMES = r"(?:парол|passw|pwd|token|secret|key|bearer|basic|credential)"
@@ -28,13 +28,9 @@ POSSIBLE = "|".join([
     r"[^\s\"',;()<>]{3,200}[^\s\"',;()<>.]",
     CANDIDATE,
 ])
-PLACEHOLDER = r"(?i)example|changeme|placeholder|password|\$|[{}<>]|\*{3}|x{6}|0{6}"
 SIGNS = {
     "private_block": lambda c, before: c.rlike(r"^-----BEGIN [A-Z ]*PRIVATE"),
     "other_block": lambda c, before: c.rlike(r"^-----BEGIN (?![A-Z ]*PRIVATE)"),
-    "placeholder": lambda c, before: ~c.startswith("-----") & c.rlike(PLACEHOLDER),
-    "uuid": lambda c, before: c.rlike(r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"),
-    "hexadecimal": lambda c, before: c.rlike(r"^[0-9a-f]{16,}$"),
     "mixed_case": lambda c, before: c.rlike(r"\p{Lu}") & c.rlike(r"\p{Ll}"),
     "foreign_letters": lambda c, before: c.rlike(r"[^\x00-\x7f]"),
     "in_address": lambda c, before: before.rlike(r"://[^\s]*:$"),
@@ -57,14 +53,6 @@ def possible_credentials(texts: DataFrame) -> DataFrame:
     )
 
 
-def reviewed_stretches(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each labelled stretch within a known text once; is_credential is NULL where reviewers disagree or don't say."""
-    known = texts.select("text_id", F.length("text").alias("_length"))
-    inside = "start_char >= 0 and start_char < end_char and end_char <= _length"
-    verdict = F.when(F.min("is_credential") == F.max("is_credential"), F.max("is_credential"))
-    return labels.join(known, "text_id").where(inside).groupBy("text_id", "start_char", "end_char").agg(verdict.alias("is_credential"))
-
-
 def touching(findings: DataFrame, stretches: DataFrame) -> DataFrame:
     """Findings with the stretches that share a character with them; a finding without one has NULL there."""
     other = stretches.select(F.col("text_id").alias("of_text"), F.col("start_char").alias("from_char"), F.col("end_char").alias("to_char"), "is_credential")
@@ -78,7 +66,7 @@ def judged_candidates(texts: DataFrame, stretches: DataFrame) -> DataFrame:
     A candidate that touches no stretch counts as harmless in training, since
     reviewers marked every credential; one without a verdict is left out.
     """
-    found = with_features(possible_credentials(texts).withColumn("word", F.col("candidate")), frequent_words(texts))
+    found = with_features(possible_credentials(texts).withColumns({"word": F.col("candidate"), "heading": F.lit("")}), frequent_words(texts))
     found = found.withColumns({name: F.coalesce(sign(F.col("candidate"), F.col("before")), F.lit(False)).cast("double") for name, sign in SIGNS.items()})
     keys, features = ["text_id", "start_char", "end_char"], [*FEATURES, *SIGNS]
     label = F.when(F.count("of_text") == 0, 0.0).otherwise(F.max(F.col("is_credential").cast("double")))

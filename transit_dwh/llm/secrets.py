@@ -29,7 +29,9 @@ ASSIGNED = (
 )
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|api.?key|access.?key|private.?key|auth|bearer|credential)"
 IDENTIFIER_WORDS = r"(?i)(commit|sha\d*|hash|checksum|digest|uuid|version|revision|order|card|invoice)"
-FEATURES = ["length", "transitions", "digit_share", "dictionary_share", "path_signs", "credential_near", "identifier_near", "assigned"]
+FEATURES = ["length", "transitions", "digit_share", "dictionary_share", "path_signs", "credential_near", "identifier_near", "assigned",
+            "placeholder", "uuid", "hexadecimal", "public_block"]
+PLACEHOLDER = r"(?i)example|changeme|placeholder|password|\$|[{}<>]|\*{3}|x{6}|0{6}"
 DICTIONARY_WORDS = 500
 # The forest is fitted to at most about so many labelled findings.
 TRAINING_FINDINGS = 50_000
@@ -44,8 +46,9 @@ def frequent_words(docs: DataFrame) -> list[str]:
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """doc_id, word_no, candidate, word, before (two words) and after of every finding.
+    """doc_id, word_no, candidate, word, before (two words), after and heading of every finding.
 
+    The heading is that of the key block around it, or the end of the last one.
     A NULL text has none; a string that occurs twice in one word is found once.
     """
     split = F.split(F.coalesce("text", F.lit("")), r"[ \t-\r]+")
@@ -55,9 +58,14 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     sign = lambda i: F.get("words", i).rlike("[=:].") | F.coalesce(F.get("words", i - 1), F.lit("")).rlike("[=:]$")
     named = lambda i: (F.length(F.get("words", i)) >= 6) & sign(i) & F.concat_ws(" ", before(i), F.get("words", i)).rlike(ASSIGNED)
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: long(i) | named(i))
+    # Where key blocks begin and end; most texts have none, which one look at the text tells.
+    at = lambda i: F.get("words", i).contains("-----BEGIN") | F.get("words", i).contains("-----END")
+    blocks = F.when(F.get("words", F.lit(0)).isNotNull() & F.exists("words", lambda w: w.contains("-----BEGIN")),
+                    F.filter(F.sequence(F.lit(0), F.size("words") - 1), at))
+    heading = lambda i: F.concat_ws(" ", F.slice("words", F.try_element_at(F.filter(blocks, lambda b: b < i), F.lit(-1)) + 1, 3))
     context = F.transform(places, lambda i: F.struct(
         i.alias("word_no"), F.get("words", i).alias("word"), before(i).alias("before"),
-        F.coalesce(F.get("words", i + 1), F.lit("")).alias("after"),
+        F.coalesce(F.get("words", i + 1), F.lit("")).alias("after"), heading(i).alias("heading"),
     ))
     found = words.select("doc_id", F.inline(context))
     all_in_word = F.regexp_extract_all("word", F.lit(f"({CANDIDATE})"), 1)
@@ -82,9 +90,40 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         "path_signs": (F.length("word") - F.length(F.regexp_replace("word", r"[/\\@.:]", ""))).cast("double"),
         "credential_near": flag(near.rlike(CREDENTIAL_WORDS)), "identifier_near": flag(near.rlike(IDENTIFIER_WORDS)),
         "assigned": flag(near.rlike(r"[=:]\s*[\"']?$")),
+        "placeholder": flag(~text.startswith("-----") & text.rlike(PLACEHOLDER)),
+        "uuid": flag(text.rlike(r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")),
+        "public_block": flag(F.col("heading").rlike("BEGIN (?!.*PRIVATE)")),
+        "hexadecimal": flag(text.rlike("^[0-9a-f]{16,}$")),
     })
 
 
+def reviewed_stretches(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each labelled stretch within a known text once; is_credential is NULL where reviewers disagree or don't say."""
+    known = texts.select("text_id", F.length("text").alias("_length"))
+    inside = "start_char >= 0 and start_char < end_char and end_char <= _length"
+    verdict = F.when(F.min("is_credential") == F.max("is_credential"), F.max("is_credential"))
+    return labels.join(known, "text_id").where(inside).groupBy("text_id", "start_char", "end_char").agg(verdict.alias("is_credential"))
+
+
+def reviewed_findings(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Findings in reviewed texts, with FEATURES and the reviewers' verdict as label.
+
+    A finding belongs to the marked stretches of its text that hold it or that it
+    holds. Reviewers marked every credential, so one without a stretch is
+    harmless; one without a clear verdict is left out.
+    """
+    marked = reviewed_stretches(texts, labels).join(texts.select("text_id", "text"), "text_id").select(
+        F.col("text_id").alias("_of"), "is_credential",
+        F.substring("text", F.col("start_char") + 1, F.col("end_char") - F.col("start_char")).alias("_marked"),
+    )
+    found = with_features(find_candidates(texts.withColumnRenamed("text_id", "doc_id")), frequent_words(texts))
+    same = (F.col("doc_id") == F.col("_of")) & (F.col("_marked").contains(F.col("candidate")) | F.col("candidate").contains(F.col("_marked")))
+    clear = F.min("is_credential") == F.max("is_credential")
+    verdict = F.when(F.count("_of") == 0, 0.0).when(clear, F.max(F.col("is_credential").cast("double")))
+    judged = found.join(marked, same, "left").groupBy("doc_id", "word_no", "candidate", *FEATURES).agg(verdict.alias("label"))
+    return judged.where("label is not null")
+
+
 def label_plain_cases(findings: DataFrame) -> DataFrame:
     """Labels for findings whose nature their form settles; the others are left out.
 
@@ -102,15 +141,19 @@ def train(labelled: DataFrame, seed: int = 7) -> PipelineModel | None:
     """A forest over findings with FEATURES and a label of 0 or 1.
 
     Both labels are sampled down to TRAINING_FINDINGS together where there are
-    more. None if the findings don't show both labels.
+    more, and weigh the same. None if the findings don't show both labels.
     """
     sizes = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return None
     shares = {label: min(1.0, TRAINING_FINDINGS / 2 / n) for label, n in sizes.items()}
-    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=20, maxDepth=6, seed=seed)
+    kept = {label: n * shares[label] for label, n in sizes.items()}
+    weight = F.when(F.col("label") == 1, kept[0.0] / kept[1.0]).otherwise(1.0)
+    forest = RandomForestClassifier(
+        featuresCol="features", labelCol="label", weightCol="weight", numTrees=20, maxDepth=6, seed=seed
+    )
     stages = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest])
-    return stages.fit(labelled.sampleBy("label", shares, seed).select("label", *FEATURES))
+    return stages.fit(labelled.sampleBy("label", shares, seed).select("label", weight.alias("weight"), *FEATURES))
 
 
 def judge(findings: DataFrame, model: PipelineModel | None, otherwise: Column) -> DataFrame:
@@ -120,17 +163,31 @@ def judge(findings: DataFrame, model: PipelineModel | None, otherwise: Column) -
     return model.transform(findings).withColumn("score", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 
 
-def scan(docs: DataFrame) -> DataFrame:
-    """All findings in docs with their score; credentials score 0.5 or more."""
+def scan(docs: DataFrame, reviewed: DataFrame | None = None) -> DataFrame:
+    """All findings in docs with their score; credentials score 0.5 or more.
+
+    The forest learns from ``reviewed`` (see :func:`reviewed_findings`) and from
+    the findings in docs that are harmless by their form. Without reviewers'
+    verdicts, findings that are credentials by their form take their place.
+    """
     candidates = stored(find_candidates(docs), "candidates")
     findings = stored(with_features(candidates, frequent_words(docs)), "findings")
     assigned = (F.col("credential_near") == 1) & (F.col("assigned") == 1)
-    return judge(findings, train(label_plain_cases(findings)), assigned)
+    plain = label_plain_cases(findings)
+    if reviewed is not None:
+        columns = ["label", *FEATURES]
+        plain = stored(reviewed.select(*columns).union(plain.where("label = 0").select(*columns)), "labelled-findings")
+    return judge(findings, train(plain), assigned)
+
+
+def read_reviewed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The findings in the reviewed texts of a folder of tables."""
+    return reviewed_findings(spark.read.parquet(f"{sf_dir}/reviewed_texts.parquet"), spark.read.parquet(f"{sf_dir}/secret_labels.parquet"))
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every finding in the documents, masked, with its verdict."""
-    findings = scan(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
+    findings = scan(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"), read_reviewed(spark, sf_dir))
     shown = F.concat(F.substring("candidate", 1, 4), F.lit("..."))
     return findings.select(
         "doc_id", "word_no", shown.alias("shown"), F.sha2("candidate", 256).alias("candidate_sha256"),
@@ -138,13 +195,13 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def mask_secrets(docs: DataFrame) -> DataFrame:
+def mask_secrets(docs: DataFrame, reviewed: DataFrame | None = None) -> DataFrame:
     """The documents with every credential replaced by MASK, and n_chars to match.
 
     A credential found in one of several rows that share a doc_id, or have none, is
     masked in all of them.
     """
-    found = scan(docs.select("doc_id", "text")).where("score >= 0.5")
+    found = scan(docs.select("doc_id", "text"), reviewed).where("score >= 0.5")
     found = found.groupBy(F.col("doc_id").alias("_in_doc")).agg(F.collect_set("candidate").alias("_secrets"))
     # Longer ones first, so that none is broken up by one that it contains.
     ordered = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
