@@ -13,7 +13,7 @@ from transit_dwh.llm.decontamination import without_items
 from transit_dwh.llm.ngram_join import keep_one_of_each_group
 from transit_dwh.llm.packing import pack_documents
 from transit_dwh.llm.quality import keep_good_documents
-from transit_dwh.llm.secrets import mask_secrets
+from transit_dwh.llm.secrets import mask_secrets, read_reviewed
 from transit_dwh.llm.store import stored
 
 
@@ -33,8 +33,8 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials in the texts."""
-    return mask_secrets(docs)
+    """Mask credentials in the texts, judged after reviewers' verdicts on other texts."""
+    return mask_secrets(docs, read_reviewed(spark, sf_dir))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
