@@ -75,27 +75,26 @@ def _blocks(fingerprint: Column) -> Column:
     return F.explode(F.array(*parts))
 
 
-def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """doc_id, item_id, start_word, distance and similarity of benchmark text found.
+def _content(text: Column) -> Column:
+    """Fingerprint by which equal texts are examined once."""
+    return F.xxhash64(text)
 
-    docs has doc_id and text, items has item_id and text. One row per document and
-    item, for the most similar stretch of the document, by equal weights or with less
-    weight for shingles that several items hold. Words are compared without case and
-    punctuation. Items of fewer than SHINGLE words are too short to recognise and
-    match nothing.
-    """
-    items = _once(items.select("item_id", F.col("text").alias("item_text")).where("item_id is not null"), words=_words(F.col("item_text")))
-    items = items.select("item_id", F.size("words").alias("n_words"), F.posexplode(_shingles(F.col("words"))).alias("place", "shingle"))
+
+def _matches(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stretches of texts that match an item, and the documents by content."""
+    items = items.select("item_id", F.col("text").alias("item_text")).distinct()
+    items = _once(items, item=F.xxhash64("item_id", "item_text"), words=_words(F.col("item_text")))
+    items = items.select("item", "item_id", F.size("words").alias("n_words"), F.posexplode(_shingles(F.col("words"))).alias("place", "shingle"))
     items = stored(items, "benchmark-shingles")
-    weights = items.groupBy("shingle").agg((1 / F.countDistinct("item_id")).alias("weight"))
-    bags = items.groupBy("item_id", "shingle").agg(F.count("*").alias("times")).join(weights, "shingle")
+    weights = items.groupBy("shingle").agg((1 / F.countDistinct("item")).alias("weight"))
+    bags = items.groupBy("item", "shingle").agg(F.count("*").alias("times")).join(weights, "shingle")
     item_rows = _both_ways(bags, F.col("weight")).withColumn("weight", F.col("each") * F.col("times"))
-    indexed = _simhash(item_rows, ["item_id", "equal"]).withColumnRenamed("fingerprint", "item_fingerprint")
-    sizes = item_rows.groupBy("item_id", "equal").agg(F.sum("weight").alias("item_weight"))
+    indexed = _simhash(item_rows, ["item", "equal"]).withColumnRenamed("fingerprint", "item_fingerprint")
+    sizes = item_rows.groupBy("item", "equal").agg(F.sum("weight").alias("item_weight"))
 
     parts = weights.count() // SHINGLES_AT_ONCE + 1
-    texts = _once(docs.select("doc_id", "text"), words=_words(F.col("text"))).select("doc_id", "words")
-    texts = _once(texts, shingles=_shingles(F.col("words"))).select("doc_id", "shingles")
+    texts = _once(docs.select("doc_id", "text"), content=_content(F.col("text")), words=_words(F.col("text"))).select("doc_id", "content", "words")
+    texts = _once(texts, shingles=_shingles(F.col("words"))).select("doc_id", "content", "shingles")
     found = None
     for part in range(parts):
         wanted = weights.where(F.pmod(F.xxhash64("shingle"), F.lit(parts)) == part).select("shingle")
@@ -105,36 +104,52 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         found = hits if found is None else found.union(hits)
     suspects = stored(found, "suspects")
 
-    touched = suspects.select("doc_id", F.explode("places").alias("at"), "shingles").select("doc_id", "at", F.get("shingles", "at").alias("shingle"))
+    touched = suspects.select("content", F.explode("places").alias("at"), "shingles").select("content", "at", F.get("shingles", "at").alias("shingle"))
     windows = touched.join(items, "shingle").select(
-        "doc_id", "item_id", (F.col("n_words") - SHINGLE + 1).alias("length"), F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start_word")
+        "content", "item", (F.col("n_words") - SHINGLE + 1).alias("length"), F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start_word")
     ).distinct()
     shingles = (
-        windows.join(suspects.select("doc_id", "shingles").distinct(), "doc_id")
-        .select("doc_id", "item_id", "start_word", F.explode(F.slice("shingles", F.col("start_word") + 1, F.col("length"))).alias("shingle"))
-        .groupBy("doc_id", "item_id", "start_word", "shingle").agg(F.count("*").alias("times"))
+        windows.join(suspects.select("content", "shingles").distinct(), "content")
+        .select("content", "item", "start_word", F.explode(F.slice("shingles", F.col("start_word") + 1, F.col("length"))).alias("shingle"))
+        .groupBy("content", "item", "start_word", "shingle").agg(F.count("*").alias("times"))
         .join(weights, "shingle", "left")
     )
     shingles = _both_ways(stored(shingles, "window-shingles"), F.coalesce("weight", F.lit(1.0)))
     shingles = shingles.withColumn("weight", F.col("each") * F.col("times"))
-    window = ["doc_id", "item_id", "start_word", "equal"]
+    window = ["content", "item", "start_word", "equal"]
     fingerprints = _simhash(shingles, window)
     near = (
         fingerprints.select("*", _blocks(F.col("fingerprint"))).select("*", "col.*")
-        .join(indexed.select("*", _blocks(F.col("item_fingerprint"))).select("*", "col.*").drop("col"), ["item_id", "equal", "block", "bits"])
+        .join(indexed.select("*", _blocks(F.col("item_fingerprint"))).select("*", "col.*").drop("col"), ["item", "equal", "block", "bits"])
         .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))))
         .where(F.col("distance") <= RADIUS).select(*window, "distance").distinct()
     )
-    common = bags.select("item_id", "shingle", F.col("times").alias("item_times"))
-    overlap = shingles.join(common, ["item_id", "shingle"], "left").groupBy(*window).agg(
+    common = bags.select("item", "shingle", F.col("times").alias("item_times"))
+    overlap = shingles.join(common, ["item", "shingle"], "left").groupBy(*window).agg(
         F.sum("weight").alias("window_weight"),
         F.sum(F.col("each") * F.least("times", F.coalesce("item_times", F.lit(0)))).alias("both"),
     )
     similarity = F.col("both") / (F.col("window_weight") + F.col("item_weight") - F.col("both"))
+    matches = near.join(overlap, window).join(sizes, ["item", "equal"]).withColumn("similarity", similarity)
+    named = items.select("item", "item_id").distinct()
+    return matches.where(F.col("similarity") >= LEAST_SIMILARITY).join(named, "item"), suspects.select("doc_id", "content").distinct()
+
+
+def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """doc_id, item_id, start_word, distance and similarity of benchmark text found.
+
+    docs has doc_id and text, items has item_id and text. One row per document and
+    item, for the most similar stretch of the document, by equal weights or with less
+    weight for shingles that several items hold. Words are compared without case and
+    punctuation. Items of fewer than SHINGLE words are too short to recognise and
+    match nothing. Repeated rows count once; documents without an id share their rows,
+    and so do items without one.
+    """
+    matches, documents = _matches(docs, items)
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("back"), "distance")).alias("best")
     return (
-        near.join(overlap, window).join(sizes, ["item_id", "equal"]).withColumn("similarity", similarity)
-        .where(F.col("similarity") >= LEAST_SIMILARITY).groupBy("doc_id", "item_id").agg(best)
+        matches.groupBy("content", "item_id").agg(best).join(documents, "content")
+        .groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
         .select("doc_id", "item_id", (-F.col("best.back")).alias("start_word"), "best.distance", "best.similarity")
     )
 
@@ -145,5 +160,6 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item was found."""
-    return docs.join(find_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents in which no benchmark item was found, with or without an id."""
+    found = _matches(docs, items)[0].select("content").distinct()
+    return docs.join(found, _content(docs["text"]) == found["content"], "left_anti")

@@ -50,8 +50,6 @@ def in_training(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 7 != 2, F.lit(True))
 
 
-
-
 def count_words(docs: DataFrame) -> DataFrame:
     """key, word, n_train and n_all of every distinct word, A-Z lower-cased."""
 
@@ -152,7 +150,8 @@ def score_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame
 
     doc_id, held_out, n_tokens (words and one end), n_known (tokens seen in
     training), train_tokens, base_score (an add-one word model, for comparison)
-    and score. A NULL text is an empty one.
+    and score. A NULL text is an empty one, a document without an id is a training
+document, and a row that occurs several times is returned as often.
     """
     docs = docs.select("doc_id", "text")
     words = stored(count_words(docs), "word-counts")
@@ -171,17 +170,17 @@ def score_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame
 
     def add_up(batches):
         keys, seen, scores = frequent.value
-        names = ["doc_id", "key", "rare", "n_tokens", "n_known", "seen", "score"]
+        names = ["doc_id", "text_hash", "key", "rare", "n_tokens", "n_known", "seen", "score"]
         for batch in batches:
             for at, to, w in word_slices(batch.column(1), fold_case=True):
                 hashes, texts = w.hashes.view(np.int64), to - at
-                ids = batch.column(0).slice(at, texts)
+                ids, content = batch.column(0).slice(at, texts), batch.column(2).slice(at, texts)
                 place = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
                 found = keys[place] == hashes if len(keys) else np.zeros(len(hashes), bool)
                 text, place, rest = w.text_of, place[found], np.flatnonzero(~found)
                 total = lambda x: np.bincount(text[found], x, texts) if len(place) else np.zeros(texts)
                 yield pa.RecordBatch.from_arrays([
-                    ids, pa.array(mix(np.arange(texts, dtype=np.uint64) + w.first[:-1].astype(np.uint64)).view(np.int64)),
+                    ids, content, pa.array(mix(np.arange(texts, dtype=np.uint64) + w.first[:-1].astype(np.uint64)).view(np.int64)),
                     pa.array(np.zeros(texts, bool)), pa.array(w.counts + 1, pa.int64()),
                     pa.array(total(seen[place] > 0).astype(np.int64) + (ends > 0)),
                     pa.array(total(np.log10(seen[place] + 1)) + end_seen), pa.array(total(scores[place]) + end_score),
@@ -189,21 +188,28 @@ def score_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame
                 if len(rest):
                     none = np.zeros(len(rest))
                     yield pa.RecordBatch.from_arrays([
-                        ids.take(pa.array(text[rest])), pa.array(hashes[rest]), pa.array(np.ones(len(rest), bool)),
+                        ids.take(pa.array(text[rest])), content.take(pa.array(text[rest])), pa.array(hashes[rest]), pa.array(np.ones(len(rest), bool)),
                         pa.array(none.astype(np.int64)), pa.array(none.astype(np.int64)), pa.array(none), pa.array(none),
                     ], names)
 
-    parts = docs.mapInArrow(
-        add_up, "doc_id bigint, key bigint, rare boolean, n_tokens bigint, n_known bigint, seen double, score double"
+    parts = docs.select("*", F.hash("text").alias("text_hash")).mapInArrow(
+        add_up, "doc_id bigint, text_hash int, key bigint, rare boolean, n_tokens bigint, n_known bigint, seen double, score double"
     )
     rare = scored.select(F.col("key").alias("word_key"), F.col("n_train"), F.col("score").alias("word_score"))
     joined = parts.join(rare, F.col("key") == F.col("word_key"), "left")
-    sums = joined.groupBy("doc_id").agg(
+    # Repeated rows meet in one group, with one row that is not rare for each copy.
+    sums = joined.groupBy("doc_id", "text_hash").agg(
+        F.count_if(~F.col("rare")).cast("int").alias("copies"),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.when(F.col("rare"), (F.col("n_train") > 0).cast("bigint")).otherwise(F.col("n_known"))).alias("n_known"),
         F.sum(F.when(F.col("rare"), F.log10(F.col("n_train") + 1)).otherwise(F.col("seen"))).alias("seen"),
         F.sum(F.when(F.col("rare"), F.col("word_score")).otherwise(F.col("score"))).alias("score"),
     )
+    of_one = lambda name, kind: (F.col(name) / F.col("copies")).cast(kind).alias(name)
+    sums = sums.select(
+        "doc_id", of_one("n_tokens", "bigint"), of_one("n_known", "bigint"), of_one("seen", "double"), of_one("score", "double"),
+        F.explode(F.array_repeat(F.lit(0), F.col("copies"))),
+    )
     per_token = float(np.log10(tokens + distinct + 1))
     return sums.select(
         "doc_id", (~in_training(F.col("doc_id"))).alias("held_out"), "n_tokens", "n_known",
