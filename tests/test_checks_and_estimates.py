@@ -91,3 +91,16 @@ def test_revenue_needs_no_vehicles(spark, data_dir, scratch_dir):
         spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
     assert sorted(reports.revenue_by_route_day(spark, scratch_dir).collect()) == sorted(
         marts.revenue_by_route_day(TransitModel(spark, source).star).collect())
+
+
+def test_a_key_and_all_its_references_are_checked_in_one_aggregation(spark):
+    tables = {
+        "dim": spark.createDataFrame([(1,), (1,), (2,), (None,)], "sk long"),
+        "fact": spark.createDataFrame([(1, 3), (1, None), (4, 3), (None, 2)], "a long, b long"),
+    }
+    report = checks.violations_of_key(tables, "dim", "sk", [("fact", "a"), ("fact", "b")])
+    assert {r.check_name: r.violations for r in report.collect()} == {
+        "dim.sk unique": 2, "fact.a references dim.sk": 1, "fact.b references dim.sk": 2,
+    }
+    stored = {name: spark.createDataFrame([], schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
+    assert "Join" not in checks.integrity_report(stored)._jdf.queryExecution().analyzed().toString()

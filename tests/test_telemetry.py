@@ -93,3 +93,8 @@ def test_sessions_match_brute_force(spark):
         for r in telemetry.service_sessions(events).where("vehicle_id = 101").collect()
     )
     assert got == _brute_sessions(times, 600)
+
+
+def test_fields_of_a_message_are_read_in_one_go(spark):
+    plan = messages.typed_messages(_raw(spark, ["{}"]))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("try_variant_get") == 1

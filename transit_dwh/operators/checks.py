@@ -207,33 +207,30 @@ def violations_not_null(df: DataFrame, cols: Sequence[str], table: str) -> list[
     return [counts.select(F.inline(F.array(*named)))]
 
 
-def violations_foreign_keys(
-    child: DataFrame, table: str, references: Sequence[tuple[str, str, str]], parents: dict[str, DataFrame]
+def violations_of_key(
+    parents: dict[str, DataFrame], table: str, column: str, references: Sequence[tuple[str, str]]
 ) -> DataFrame:
-    """Per reference (column, parent table, parent column), child rows whose value no parent row has.
+    """Repeats of a surrogate key, and per reference (child table, column) the child rows whose value it lacks.
 
-    The child is read once for all references, and comes down to one row per
-    reference and value before it meets the parents. Keys are whole numbers.
+    Keys are whole numbers. Parent and children meet in one aggregation by value,
+    which combines repeated values before they are shuffled; a NULL child passes.
     """
-    number = lambda i, value: F.struct(F.lit(i).alias("ref"), F.col(value).cast("long").alias("value"))
-    held = child.select(F.inline(F.array(*[number(i, col) for i, (col, _, _) in enumerate(references)])))
-    held = held.where("value is not null").groupBy("ref", "value").agg(F.count(F.lit(1)).alias("rows"))
-    # A parent that several columns refer to is read once.
-    refs: dict[tuple[str, str], list[int]] = {}
-    for i, (_, parent, column) in enumerate(references):
-        refs.setdefault((parent, column), []).append(i)
-    known = _union([
-        parents[parent].select(F.explode(F.array(*map(F.lit, which))).alias("ref"), F.col(column).cast("long").alias("value"))
-        for (parent, column), which in refs.items()
-    ])
-    orphans = held.join(known, ["ref", "value"], "left_anti")
-    found = orphans.agg(*[F.sum(F.when(F.col("ref") == i, F.col("rows"))).alias(f"n{i}") for i in range(len(references))])
+    names = ["held", *[f"n{i}" for i in range(len(references))]]
+    one = lambda value, name: F.struct(value.cast("long").alias("value"), *[F.lit(int(n == name)).cast("long").alias(n) for n in names])
+    rows = [parents[table].select(F.inline(F.array(one(F.col(column), "held"))))]
+    for child in dict.fromkeys(child for child, _ in references):
+        columns = [(name, col) for name, (of, col) in zip(names[1:], references) if of == child]
+        held = parents[child].select(F.inline(F.array(*[one(F.col(col), name) for name, col in columns])))
+        rows.append(held.where("value is not null"))
+    values = _union(rows).groupBy("value").agg(*[F.sum(n).alias(n) for n in names])
+    found = values.agg(
+        F.sum(F.when(F.col("held") > 1, F.col("held"))).alias("held"),
+        *[F.sum(F.when(F.col("held") == 0, F.col(n))).alias(n) for n in names[1:]],
+    )
+    checks = [f"{table}.{column} unique", *[f"{child}.{col} references {table}.{column}" for child, col in references]]
     return found.select(F.inline(F.array(*[
-        F.struct(
-            F.lit(f"{table}.{col} references {parent}.{column}").alias("check_name"),
-            F.coalesce(f"n{i}", F.lit(0)).cast("long").alias("violations"),
-        )
-        for i, (col, parent, column) in enumerate(references)
+        F.struct(F.lit(check).alias("check_name"), F.coalesce(n, F.lit(0)).cast("long").alias("violations"))
+        for check, n in zip(checks, names)
     ])))
 
 
@@ -242,36 +239,31 @@ def integrity_report(wh: dict[str, DataFrame]) -> DataFrame:
     from transit_dwh.schemas import WAREHOUSE_SCHEMAS, required_columns
 
     frames = [
-        violations_unique(wh["dim_datetime"], ["time_sk"], "dim_datetime.time_sk unique"),
         violations_unique(wh["dim_datetime"], ["ts"], "dim_datetime.ts unique"),
-        violations_unique(wh["dim_user"], ["user_sk"], "dim_user.user_sk unique"),
         violations_unique(wh["dim_user"], ["user_id_nk"], "dim_user.user_id_nk unique"),
-        violations_unique(wh["dim_route"], ["route_sk"], "dim_route.route_sk unique"),
-        violations_unique(wh["dim_vehicle"], ["vehicle_sk"], "dim_vehicle.vehicle_sk unique"),
         violations_unique(wh["dim_vehicle"], ["vehicle_id_nk"], "dim_vehicle.vehicle_id_nk unique"),
         violations_unique(wh["fact_ride"], ["ride_id_nk"], "fact_ride.ride_id_nk unique"),
         violations_unique(wh["fact_payment"], ["payment_id_nk"], "fact_payment.payment_id_nk unique"),
+        violations_of_key(wh, "dim_datetime", "time_sk", [
+            ("fact_ride", "start_time_sk"), ("fact_ride", "end_time_sk"), ("fact_payment", "time_sk"),
+        ]),
+        violations_of_key(wh, "dim_user", "user_sk", [("fact_ride", "user_sk"), ("fact_payment", "user_sk")]),
+        violations_of_key(wh, "dim_route", "route_sk", [("fact_ride", "route_sk")]),
+        violations_of_key(wh, "dim_vehicle", "vehicle_sk", [("fact_ride", "vehicle_sk")]),
     ]
     for table in ["dim_datetime", "dim_user", "dim_route", "dim_vehicle", "fact_ride", "fact_payment"]:
         frames.extend(violations_not_null(wh[table], required_columns(WAREHOUSE_SCHEMAS[table]), table))
-    time = ("dim_datetime", "time_sk")
-    frames.append(violations_foreign_keys(wh["fact_ride"], "fact_ride", [
-        ("user_sk", "dim_user", "user_sk"), ("route_sk", "dim_route", "route_sk"), ("vehicle_sk", "dim_vehicle", "vehicle_sk"),
-        ("start_time_sk", *time), ("end_time_sk", *time),
-    ], wh))
-    frames.append(violations_foreign_keys(
-        wh["fact_payment"], "fact_payment", [("user_sk", "dim_user", "user_sk"), ("time_sk", *time)], wh
-    ))
     return _union(frames)
 
 
 def table_changes(name: str, before: DataFrame, after: DataFrame, key: Sequence[str], ignore: Sequence[str] = ("load_dt",)) -> DataFrame:
     """How many rows of a table were added, removed and changed between two loads, matched by ``key``.
 
-    NULL equals NULL, as always between rows compared as a whole.
+    NULL equals NULL. Two 64-bit hashes stand for the columns outside the key, so
+    only keys and hashes are shuffled.
     """
     rest = [c for c in before.columns if c not in key and c not in ignore]
-    row = F.struct(F.lit(True).alias("_there"), *rest)
+    row = F.struct(row_hash(rest, 1), row_hash(rest, 2))
     old, new = before.select(*key, row.alias("_old")), after.select(*key, row.alias("_new"))
     both = old.join(new, list(key), "full_outer")
     was, stays = F.col("_old").isNotNull(), F.col("_new").isNotNull()

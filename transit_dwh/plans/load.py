@@ -3,12 +3,12 @@
 Steps, each a distributed DataFrame job:
 
 1. read and clean the five batch extracts (declared schemas, try-cast, dedup);
-2. append calendar instants not stored yet (stored rows never change);
-3. type 1 rider and vehicle dimensions with stable surrogate keys (a member
+2. type 1 rider and vehicle dimensions with stable surrogate keys (a member
    keeps its key, new members get keys above the highest ever issued);
-4. type 2 route dimension from the monthly extracts not applied yet, in
+3. type 2 route dimension from the monthly extracts not applied yet, in
    extract order (set-based, see :mod:`transit_dwh.operators.scd`); an extract
    that would change the history already applied fails the load;
+4. calendar instants not stored yet are appended (stored rows never change);
 5. ride and payment facts keyed against the dimensions just written;
    unkeyable rows go to quarantine tables (or fail the load on request); days
    whose rows are those of the previous run keep their folders;
@@ -37,6 +37,8 @@ QUARANTINE_SCHEMAS = {
     "payment_quarantine": PAYMENT_QUARANTINE,
     "movement_quarantine": MOVEMENT_QUARANTINE,
 }
+# What the ride fact takes from the dimensions.
+RIDE_KEYS = ["user_sk", "route_sk", "vehicle_sk"]
 PUBLISHED_TABLES = [
     "dim_datetime", "dim_user", "dim_route", "dim_vehicle", "fact_ride", "fact_payment",
     "ride_quarantine", "payment_quarantine",
@@ -79,15 +81,6 @@ def run_batch_load(
     marks = dict(prev.marks)
     paths: dict[str, list[str]] = {}
 
-    # calendar: append unseen instants only
-    stored_cal = wh.read("dim_datetime", prev)
-    instants = calendar.observed_instants(model.riders, model.rides, model.payments)
-    delta = calendar.new_calendar_rows(stored_cal, instants).persist()
-    paths["dim_datetime"] = list(prev.paths["dim_datetime"])
-    if not delta.isEmpty():
-        paths["dim_datetime"].append(wh.write("dim_datetime", delta, run_id))
-    delta.unpersist()
-
     # type 1 dimensions
     prev_user = wh.read("dim_user", prev)
     user_floor = max(_mark(marks, "user_sk"), int(prev_user.agg(F.max("user_sk")).first()[0] or 0))
@@ -128,7 +121,7 @@ def run_batch_load(
     # facts keyed against the dimensions as written
     written = PendingTables(wh, paths)
     d_user, d_route, d_vehicle = written("dim_user"), written("dim_route"), written("dim_vehicle")
-    keyed = facts.key_rides(model.rides, d_user, d_route, d_vehicle).persist()
+    keyed = facts.key_rides(model.rides, d_user, d_route, d_vehicle).select(*model.rides.columns, *RIDE_KEYS).persist()
     keyed_pay = facts.key_payments(model.payments, d_user).persist()
     try:
         ride_q = facts.ride_quarantine(keyed)
@@ -137,6 +130,13 @@ def run_batch_load(
             bad = ride_q.limit(1).count() + pay_q.limit(1).count()
             if bad:
                 raise OrphanRowsError("rides or payments reference unknown riders or routes")
+        # calendar: append unseen instants only; every clean ride and payment is among the keyed ones
+        instants = calendar.all_instants(model.riders, keyed, keyed_pay)
+        fresh = calendar.new_instants(wh.read("dim_datetime", prev), instants).persist()
+        paths["dim_datetime"] = list(prev.paths["dim_datetime"])
+        if not fresh.isEmpty():
+            paths["dim_datetime"].append(wh.write("dim_datetime", calendar.calendar_rows(fresh), run_id))
+        fresh.unpersist()
         paths["fact_ride"], ride_days = wh.replace_changed_days("fact_ride", facts.ride_fact(keyed, run_ts), prev, run_id)
         paths["fact_payment"], paid_days = wh.replace_changed_days(
             "fact_payment", facts.payment_fact(keyed_pay, run_ts), prev, run_id

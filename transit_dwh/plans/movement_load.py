@@ -51,9 +51,9 @@ def publish_dimensions(model: TransitModel, wh: Warehouse) -> None:
 
 def append_instants(wh: Warehouse, instants: DataFrame, stored: list[str], run_id: int) -> list[str]:
     """Folders of the calendar after adding the instants it lacks; none is written for nothing."""
-    fresh = calendar.new_calendar_rows(wh.read_paths("dim_datetime", stored), instants).persist()
+    fresh = calendar.new_instants(wh.read_paths("dim_datetime", stored), instants).persist()
     try:
-        return stored if fresh.isEmpty() else [*stored, wh.write("dim_datetime", fresh, run_id)]
+        return stored if fresh.isEmpty() else [*stored, wh.write("dim_datetime", calendar.calendar_rows(fresh), run_id)]
     finally:
         fresh.unpersist()
 
