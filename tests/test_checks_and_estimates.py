@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import types as T
 
-from transit_dwh.functions.columns import END_OF_TIME
+from transit_dwh.functions.columns import END_OF_TIME, rows_mark
 from transit_dwh.operators import checks, dimensions, marts
 from transit_dwh.plans import reports
 from transit_dwh.plans.model import TransitModel
@@ -104,3 +104,11 @@ def test_a_key_and_all_its_references_are_checked_in_one_aggregation(spark):
     }
     stored = {name: spark.createDataFrame([], schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
     assert "Join" not in checks.integrity_report(stored)._jdf.queryExecution().analyzed().toString()
+
+
+def test_marks_tell_rows_apart_by_sums_of_whole_numbers(spark):
+    mark = lambda values: spark.createDataFrame([(v,) for v in values], "v long").agg(rows_mark(["v"]))
+    text = lambda values: mark(values).first()[0]
+    assert text([1, 2, None]) == text([None, 2, 1])
+    assert len({text(v) for v in ([1, 2], [1, 2, 2], [1, 3], [None, 2], [])}) == 5
+    assert "decimal" not in mark([1])._jdf.queryExecution().analyzed().toString()
