@@ -1,8 +1,12 @@
 """The scan of staff texts against reviewers' labels. All texts and credentials are made up for the tests."""
 
 import random
+import re
 
-from transit_dwh.llm.secret_review import found_stretches, judged_candidates, possible_credentials, reviewed_stretches, scan_quality
+from transit_dwh.llm.secret_review import (
+    described_candidates, found_stretches, judged_candidates, labelled_findings, possible_credentials, reviewed_stretches, scan_quality,
+)
+from transit_dwh.llm.secrets import longest_word
 
 
 def test_candidates_are_counted_in_code_points(spark):
@@ -32,3 +36,30 @@ def test_labels_tell_look_alikes_apart(spark):
     assert sum(a == b for a, b in known) > 0.95 * len(known)
     quality = scan_quality(findings, stretches).first()
     assert quality.precision > 0.95 and quality.recall > 0.95 and quality.false_alarms == 0
+
+
+def test_texts_are_spread_over_tasks_before_the_search(spark):
+    texts = spark.createDataFrame([(i, f"the token: a{i}b2c3d4 end") for i in range(50)], "text_id long, text string").coalesce(1)
+    found = described_candidates(texts)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()  # the last step comes first
+    assert plan.index("regexp_extract_all") < plan.index("RepartitionByExpression")
+    assert sorted((r.text_id, r.candidate) for r in found.collect()) == [(i, f"a{i}b2c3d4") for i in range(50)]
+
+
+def test_longest_dictionary_word_is_taken():
+    words = ["the", "then", "them", "or", "order", "ten"]
+    assert re.sub(longest_word(words), "_", "thenorderthe or tente themtho") == "___ _ _te _tho"
+    assert longest_word([]) == ""
+
+
+def test_quality_is_logged_and_false_alarms_are_listed(spark, scratch_dir, caplog):
+    texts = [(i, f"the token: {'a1b2c3d4' if i % 2 else 'abcdefgh'} end") for i in range(60)]
+    labels = [(i, 11, 19, i % 2 == 1) for i in range(59)]  # nobody marked the last text's credential
+    spark.createDataFrame(texts, "text_id long, text string").write.parquet(f"{scratch_dir}/reviewed_texts.parquet")
+    spark.createDataFrame(labels, "text_id long, start_char int, end_char int, is_credential boolean").write.parquet(f"{scratch_dir}/secret_labels.parquet")
+    with caplog.at_level("INFO", "transit_dwh"):
+        rows = labelled_findings(spark, scratch_dir).collect()
+    assert {(r.text_id, r.start_char, r.end_char, r.found) for r in rows} == set(labels)
+    said = caplog.messages[-1]
+    assert f"precision {29 / 30}, recall 1.0, 1 false alarms" in said
+    assert [r[:3] for r in spark.read.parquet(said.split()[-1]).collect()] == [(59, 11, 19)]
